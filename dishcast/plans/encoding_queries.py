@@ -19,7 +19,7 @@ from dishcast.operators.encoding import (
 from dishcast.operators.shaping import split_by_day
 from dishcast.operators.sizing import materialize
 from dishcast.plans.history_queries import SERIES
-from dishcast.plans.sql_parts import VALID_DISH_ROWS, trimmed
+from dishcast.plans.sql_parts import VALID_DISH_ROWS, index_joins, vocab_sql as _vocab_sql
 from dishcast.tables import read_table
 
 CUTOFF = dt.date(2019, 8, 1)
@@ -69,19 +69,6 @@ def category_fit_apply(spark: SparkSession, folder: str, cutoff: dt.date = CUTOF
         *SERIES, "day", *INDEX_COLUMNS)
 
 
-def _unpivot_sql(source: str, keys: str) -> str:
-    parts = [f"SELECT {keys}'{c}' AS column_name, {trimmed(c)} AS label FROM {source}" for c in LABEL_COLUMNS]
-    return "\nUNION ALL ".join(parts)
-
-
-def _vocab_sql(source: str, keys: str) -> str:
-    part = f"PARTITION BY {keys}column_name" if keys else "PARTITION BY column_name"
-    return f"""(SELECT *, CAST(ROW_NUMBER() OVER ({part} ORDER BY label_count DESC, label) - 1 AS INTEGER)
-            AS label_index FROM (
-  SELECT {keys}column_name, label, COUNT(*) AS label_count
-  FROM ({_unpivot_sql(source, keys)}) WHERE label IS NOT NULL GROUP BY ALL))"""
-
-
 CATEGORY_VOCABULARY_SQL = f"""WITH {VALID_DISH_ROWS}
 SELECT column_name, label, label_count, label_index FROM {_vocab_sql('valid', '')}"""
 
@@ -91,14 +78,8 @@ FROM {_vocab_sql('valid', 'store_id, dish_id, ')}"""
 
 
 def _index_sql(vocab: str, rows: str, keyed: bool) -> str:
-    on_keys = "AND {a}.store_id = r.store_id AND {a}.dish_id = r.dish_id" if keyed else ""
-    joins, cols = [], []
-    for i, c in enumerate(LABEL_COLUMNS):
-        a = f"v{i}"
-        joins.append(f"LEFT JOIN {vocab} {a} ON {a}.column_name = '{c}' AND {a}.label = {trimmed('r.' + c)} "
-                     + on_keys.format(a=a))
-        cols.append(f"CAST({a}.label_index AS DOUBLE) AS {c}_idx")
-    return f"SELECT r.store_id, r.dish_id, r.day, {', '.join(cols)} FROM {rows} r " + " ".join(joins)
+    cols, joins = index_joins(vocab, ("store_id", "dish_id") if keyed else ())
+    return f"SELECT r.store_id, r.dish_id, r.day, {cols} FROM {rows} r {joins}"
 
 
 CATEGORY_INDEX_SQL = f"""WITH {VALID_DISH_ROWS}, vocab AS {_vocab_sql('valid', '')}

@@ -83,3 +83,32 @@ stats AS (
          f.sum_3d, f.mean_3d, f.sum_7d, f.mean_7d, f.sum_15d, f.mean_15d
   FROM valid v JOIN feats f USING (store_id, dish_id, day)
   WHERE f.r3 > 0)"""
+
+
+# Label columns indexed by frequency.
+LABEL_COLUMNS = ("day_weather", "night_weather", "wind", "is_workday", "is_holiday")
+
+
+def unpivot_labels_sql(source: str, keys: str) -> str:
+    parts = [f"SELECT {keys}'{c}' AS column_name, {trimmed(c)} AS label FROM {source}" for c in LABEL_COLUMNS]
+    return "\nUNION ALL ".join(parts)
+
+
+def vocab_sql(source: str, keys: str) -> str:
+    part = f"PARTITION BY {keys}column_name" if keys else "PARTITION BY column_name"
+    return f"""(SELECT *, CAST(ROW_NUMBER() OVER ({part} ORDER BY label_count DESC, label) - 1 AS INTEGER)
+            AS label_index FROM (
+  SELECT {keys}column_name, label, COUNT(*) AS label_count
+  FROM ({unpivot_labels_sql(source, keys)}) WHERE label IS NOT NULL GROUP BY ALL))"""
+
+
+def index_joins(vocab: str, keys: tuple[str, ...] = (), rows_alias: str = "r") -> tuple[str, str]:
+    """Select list of the five ``*_idx`` columns and the joins that look them up."""
+    joins, cols = [], []
+    for i, c in enumerate(LABEL_COLUMNS):
+        a = f"v{i}"
+        on = " ".join(f"AND {a}.{k} = {rows_alias}.{k}" for k in keys)
+        joins.append(f"LEFT JOIN {vocab} {a} ON {a}.column_name = '{c}' "
+                     f"AND {a}.label = {trimmed(rows_alias + '.' + c)} {on}")
+        cols.append(f"CAST({a}.label_index AS DOUBLE) AS {c}_idx")
+    return ", ".join(cols), " ".join(joins)

@@ -76,12 +76,15 @@ def _context(df: DataFrame) -> list:
     ]
 
 
-def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame, DataFrame]:
+def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF,
+                    fit_on_train_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(rows, vocabulary)`` of the pooled training table from raw wide rows.
 
     ``wide`` has ``store_id`` and the 14 file columns. Rows without an item or
-    a valid day are dropped, as are rows whose 3-day frame is empty; the label
-    vocabulary is fitted over the kept rows of both splits and materialized.
+    a valid day are dropped, as are rows whose 3-day frame is empty. The label
+    vocabulary is fitted over the kept rows of both splits, or with
+    ``fit_on_train_only`` over the training days alone (evaluation labels it
+    has not seen then index to null), and materialized.
     """
     pairs = unpivot_pairs(drop_header_rows(wide), keep=("store_id", "date_text", "day_temp", "night_temp",
                                                          *LABEL_COLUMNS))
@@ -91,7 +94,8 @@ def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFram
     ).where(F.col("item").isNotNull() & F.col("day").isNotNull())
     rows = with_calendar(rows)
     feats = trailing_stats(rows, POOLED_KEYS, "day", "amount")
-    vocab = materialize(fit_vocabulary(feats, LABEL_COLUMNS))
+    fit_rows = split_by_day(feats, cutoff)[0] if fit_on_train_only else feats
+    vocab = materialize(fit_vocabulary(fit_rows, LABEL_COLUMNS))
     indexed = apply_vocabulary(feats, vocab, LABEL_COLUMNS)
     out = label_split(indexed, cutoff).select(
         *[F.col(c).cast("int") if c in ("month0", "weekday0") else F.col(c) for c in POOLED_COLUMNS])

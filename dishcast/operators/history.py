@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_HORIZONS = (3, 7, 15)
 
-_S, _C, _R, _DN = "_sum", "_nonnull", "_rows", "_daynum"
+# Columns of a daily totals table: sum, non-null count and row count of the value.
+DAILY_SUM, DAILY_NONNULL, DAILY_ROWS = "_sum", "_nonnull", "_rows"
+_S, _C, _R, _DN = DAILY_SUM, DAILY_NONNULL, DAILY_ROWS, "_daynum"
 
 
 def daily_totals(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:

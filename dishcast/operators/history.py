@@ -159,11 +159,11 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], day: str = "day", value
         valid = valid.where(F.col(k).isNotNull())
     daily = daily_totals(valid, keys, day, value)
     offsets = F.array(*[
-        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("k"))
+        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"))
         for n in sorted(horizons) for k in range(n)
     ])
     fanned = daily.select(*keys, day, _S, _C, _R, F.inline(offsets)).withColumn(
-        "window_start", F.date_sub(F.col(day), F.col("k"))
+        "window_start", F.date_sub(F.col(day), F.col("_offset"))
     )
     agg = fanned.groupBy(*keys, "n_days", "window_start").agg(
         F.sum(_R).alias("rows"), F.sum(_S).alias("total"), F.sum(_C).alias("_n"),

@@ -44,3 +44,12 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+def pytest_configure(config):
+    """Let tests import their helper module by name."""
+    import sys
+
+    here = os.path.dirname(__file__)
+    if here not in sys.path:
+        sys.path.insert(0, here)

@@ -25,8 +25,9 @@ from dishcast.operators.sizing import broadcast_if_small
 UNSEEN_MODES = ("null", "keep", "skip", "error")
 # Largest pooled vocabulary (all columns together) sent whole to every task.
 POOLED_BROADCAST_ROWS = 1_000_000
-# Largest number of series whose label maps are sent whole to every task.
-SERIES_BROADCAST_ROWS = 50_000
+# Largest number of series whose label maps are sent whole to every task
+# (a map row holds one entry per distinct label of the series, about 1 KB).
+SERIES_BROADCAST_ROWS = 20_000
 
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS,

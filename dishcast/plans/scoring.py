@@ -208,10 +208,15 @@ def recursive_gbt_forecast(spark: SparkSession, folder: str, steps: int = 14) ->
             cols[f"sum_{n}d"] = F.when(F.size(vals) > 0, total)
             cols[f"mean_{n}d"] = F.when(F.size(vals) > 0, total / F.size(vals))
         feats = state.withColumns(cols)
-        preds = predict(model, feats, DISH_MODEL_FEATURES).select(*SERIES, "prediction")
-        stepped = feats.join(preds, list(SERIES), "left").withColumn(
-            "prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
-        state = materialize(stepped.select(
+        # Score every series in one narrow pass: rows with a missing feature are
+        # scored on zeros and their prediction is then masked to null.
+        complete = F.lit(True)
+        for c in DISH_MODEL_FEATURES:
+            complete = complete & F.col(c).isNotNull()
+        filled = feats.withColumn("_complete", complete).fillna(0.0, subset=list(DISH_MODEL_FEATURES))
+        scored = model.transform(filled).withColumn(
+            "prediction", F.when(F.col("_complete"), F.greatest(F.col("prediction"), F.lit(0.0))))
+        state = materialize(scored.select(
             *SERIES, "_last",
             F.concat("_hist", F.array("prediction")).alias("_hist"),
             F.concat("_path", F.array("prediction")).alias("_path"),

@@ -93,7 +93,8 @@ def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF,
         *_context(pairs), "amount",
     ).where(F.col("item").isNotNull() & F.col("day").isNotNull())
     rows = with_calendar(rows)
-    feats = trailing_stats(rows, POOLED_KEYS, "day", "amount")
+    # Written once: both the vocabulary fit and the indexed output read it.
+    feats = materialize(trailing_stats(rows, POOLED_KEYS, "day", "amount"))
     fit_rows = split_by_day(feats, cutoff)[0] if fit_on_train_only else feats
     vocab = materialize(fit_vocabulary(fit_rows, LABEL_COLUMNS))
     indexed = apply_vocabulary(feats, vocab, LABEL_COLUMNS)
@@ -111,7 +112,8 @@ def per_dish_features(dish_rows: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[D
     """
     valid = valid_dish_rows(drop_header_rows(dish_rows))
     rows = with_calendar(valid.select(*SERIES, "day", *_context(valid), "amount"))
-    feats = trailing_stats(rows, SERIES, "day", "amount")
+    # Written once: both the vocabulary fit and the indexed output read it.
+    feats = materialize(trailing_stats(rows, SERIES, "day", "amount"))
     vocab = materialize(fit_vocabulary(feats, LABEL_COLUMNS, keys=SERIES))
     indexed = apply_series_vocabulary(feats, vocab, SERIES, LABEL_COLUMNS)
     out = label_split(indexed, cutoff).select(

@@ -175,3 +175,22 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], day: str = "day", value
         "rows", "total",
         F.try_divide(F.col("total").cast("double"), F.col("_n")).alias("mean"),
     )
+
+
+def attach_window_totals(rows: DataFrame, windows: DataFrame, keys: Sequence[str], day: str = "day",
+                         horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Attach sliding-window totals (see :func:`sliding_totals`) to rows by equi-joins.
+
+    For each horizon N the window whose ``feature_day`` is the row's day is
+    joined on (keys, day): its total and mean become ``sum_Nd`` and
+    ``mean_Nd``. The joins are inner, so a row without a non-empty 3-day
+    window is dropped, and longer windows always exist when the shortest does.
+    This is the join form of :func:`trailing_stats` and returns the same rows.
+    """
+    out = rows
+    for n in sorted(horizons):
+        w = windows.where(F.col("n_days") == n).select(
+            *keys, F.col("feature_day").alias(day),
+            F.col("total").alias(f"sum_{n}d"), F.col("mean").alias(f"mean_{n}d"))
+        out = out.join(w, [*keys, day], "inner")
+    return out

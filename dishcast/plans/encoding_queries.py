@@ -20,7 +20,7 @@ from dishcast.operators.shaping import split_by_day
 from dishcast.operators.sizing import materialize
 from dishcast.plans.history_queries import SERIES
 from dishcast.plans.sql_parts import VALID_DISH_ROWS, index_joins, vocab_sql as _vocab_sql
-from dishcast.tables import read_table
+from dishcast.tables import fresh_dir, read_table
 
 CUTOFF = dt.date(2019, 8, 1)
 INDEX_COLUMNS = [f"{c}_idx" for c in LABEL_COLUMNS]
@@ -60,11 +60,14 @@ def category_fit_apply(spark: SparkSession, folder: str, cutoff: dt.date = CUTOF
                        on_unseen: str = "null") -> DataFrame:
     """Vocabularies fitted on training days only, applied to evaluation rows.
 
-    The fitted vocabulary is materialized once, so later batches can be
-    indexed with the same table; evaluation rows never change it.
+    The fitted vocabulary is saved as a table in the shared work folder, so
+    later batches are indexed with the same labels; evaluation rows never
+    change it.
     """
     train, evaluation = split_by_day(_rows(spark, folder), cutoff)
-    vocab = materialize(fit_vocabulary(train, LABEL_COLUMNS))
+    path = fresh_dir(spark, "label-vocabulary")
+    fit_vocabulary(train, LABEL_COLUMNS).write.mode("errorifexists").parquet(path)
+    vocab = spark.read.parquet(path)
     return apply_vocabulary(evaluation, vocab, LABEL_COLUMNS, on_unseen=on_unseen).select(
         *SERIES, "day", *INDEX_COLUMNS)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dishcast.operators.cleaning import valid_dish_rows
 from dishcast.operators.history import (
+    attach_window_totals,
     next_day_features,
     sliding_totals,
     stat_columns,
@@ -99,6 +100,43 @@ SLIDING_KEYED_SQL = _SLIDING_SQL.format(valid=VALID_DISH_ROWS, keys="store_id, d
 SLIDING_UNKEYED_SQL = _SLIDING_SQL.format(valid=VALID_DISH_ROWS, keys="")
 
 
+def attach_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-dish lagged statistics in join form: window totals per series joined to each row.
+
+    Same result as :func:`trailing_stats`, computed the way a sliding-window
+    aggregation plus equi-joins would; kept to show the two forms agree.
+    """
+    rows = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")
+    windows = sliding_totals(rows, SERIES, "day", "amount")
+    return attach_window_totals(rows, windows, SERIES).select(*SERIES, "day", "amount", *STATS)
+
+
+ATTACH_KEYED_SQL = TRAILING_STATS_SQL
+
+
+def attach_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dish row with the lagged statistics of all dishes' sales together, joined on the day."""
+    rows = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")
+    windows = sliding_totals(rows, (), "day", "amount")
+    return attach_window_totals(rows, windows, ()).select(*SERIES, "day", "amount", *STATS)
+
+
+ATTACH_UNKEYED_SQL = f"""WITH {VALID_DISH_ROWS},
+daily AS (SELECT day, SUM(amount) AS s, COUNT(amount) AS c, COUNT(*) AS r FROM valid GROUP BY day),
+f AS (
+  SELECT day,
+    SUM(s) OVER w3 AS sum_3d, SUM(s) OVER w3 / NULLIF(SUM(c) OVER w3, 0) AS mean_3d,
+    SUM(s) OVER w7 AS sum_7d, SUM(s) OVER w7 / NULLIF(SUM(c) OVER w7, 0) AS mean_7d,
+    SUM(s) OVER w15 AS sum_15d, SUM(s) OVER w15 / NULLIF(SUM(c) OVER w15, 0) AS mean_15d,
+    SUM(r) OVER w3 AS r3
+  FROM daily
+  WINDOW w3 AS (ORDER BY day RANGE BETWEEN INTERVAL 4 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+         w7 AS (ORDER BY day RANGE BETWEEN INTERVAL 8 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+         w15 AS (ORDER BY day RANGE BETWEEN INTERVAL 16 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING))
+SELECT v.store_id, v.dish_id, v.day, v.amount, f.sum_3d, f.mean_3d, f.sum_7d, f.mean_7d, f.sum_15d, f.mean_15d
+FROM valid v JOIN f USING (day) WHERE f.r3 > 0"""
+
+
 def next_day_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows for the two days after each series' last day, for forecasting."""
     rows = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")

@@ -22,8 +22,10 @@ from dishcast.operators.tickets import (
     price_values,
     tag_set,
 )
+from dishcast.operators.cleaning import valid_dish_rows
+from dishcast.operators.upsert import latest_daily_rows
 from dishcast.plans.history_queries import DIMENSION_BROADCAST_ROWS, STATS
-from dishcast.plans.sql_parts import ticket_time, trimmed
+from dishcast.plans.sql_parts import VALID_DISH_ROWS, ticket_time, trimmed
 from dishcast.tables import fresh_dir, read_table
 
 # Largest allowed gap between a receipt total and its prices less discount.
@@ -289,3 +291,31 @@ u AS (SELECT store_id, CAST(date_trunc('month', {ticket_time('opened')}) AS DATE
              UNNEST({_pieces_sql('items')}) AS x FROM t WHERE items IS NOT NULL)
 SELECT store_id, month, COUNT(DISTINCT TRY_CAST(x AS BIGINT)) AS dishes FROM u
 WHERE month IS NOT NULL AND regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL GROUP BY ALL"""
+
+
+def export_vs_receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, dish and day: the exported daily amount next to the units counted from receipts.
+
+    The export side is the current daily row (latest export wins); the receipt
+    side is :func:`dishcast.operators.tickets.daily_units`. A full outer join
+    keeps days present on one side only; ``difference`` is export minus
+    receipts when both are known.
+    """
+    exported = latest_daily_rows(valid_dish_rows(read_table(spark, folder, "dish_days"))).select(
+        "store_id", "dish_id", "day", F.col("amount").alias("export_amount"))
+    counted = daily_units(read_table(spark, folder, "tickets")).select(
+        "store_id", "dish_id", "day", F.col("units").alias("receipt_units"))
+    both = exported.join(counted, ["store_id", "dish_id", "day"], "full_outer")
+    return both.select("store_id", "dish_id", "day", "export_amount", "receipt_units",
+                       (F.col("export_amount") - F.col("receipt_units")).alias("difference"))
+
+
+EXPORT_VS_RECEIPT_RECONCILIATION_SQL = f"""WITH {VALID_DISH_ROWS},
+ex AS (SELECT store_id, dish_id, day, amount AS export_amount FROM valid
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY store_id, dish_id, day
+                                  ORDER BY exported_at DESC, amount DESC NULLS LAST) = 1),
+{_DAILY_UNITS}
+SELECT COALESCE(ex.store_id, daily.store_id) AS store_id, COALESCE(ex.dish_id, daily.dish_id) AS dish_id,
+       COALESCE(ex.day, daily.day) AS day, ex.export_amount, daily.units AS receipt_units,
+       ex.export_amount - daily.units AS difference
+FROM ex FULL OUTER JOIN daily ON ex.store_id = daily.store_id AND ex.dish_id = daily.dish_id AND ex.day = daily.day"""

@@ -231,3 +231,24 @@ def test_decode_columns_types_a_text_table(spark):
     decoded = decode_columns(spark.createDataFrame([("1",)], "a string"), parse_spec(
         '{"type": "hdfs", "separator": ",", "cols": [{"type": "int", "name": "a"}]}'))
     assert decoded.first().a == 1
+
+
+def test_daily_table_merges_batches_idempotently(spark, small_dir, tmp_path):
+    from dishcast.plans import cleaning_queries
+    from dishcast.sinks.daily_table import current_daily_table, merge_batch
+
+    valid = valid_dish_rows(read_table(spark, small_dir, "dish_days"))
+    path = str(tmp_path / "daily")
+    bounds = [dt.datetime(2019, 5, 1), dt.datetime(2019, 10, 1)]
+    early = valid.where(F.col("exported_at") < F.lit(bounds[0]).cast("timestamp_ntz"))
+    middle = valid.where(F.col("exported_at").between(F.lit(bounds[0]).cast("timestamp_ntz"),
+                                                      F.lit(bounds[1]).cast("timestamp_ntz")))
+    late = valid.where(F.col("exported_at") > F.lit(bounds[1]).cast("timestamp_ntz"))
+    assert current_daily_table(spark, path) is None
+    merge_batch(spark, path, late, "late")
+    merge_batch(spark, path, early, "early")
+    merge_batch(spark, path, late, "late")  # re-delivered batch: no change
+    merge_batch(spark, path, middle, "middle")
+    table = current_daily_table(spark, path)
+    expect = cleaning_queries.daily_upsert_latest(spark, small_dir)
+    assert normalized_rows(table.collect()) == normalized_rows(expect.collect())

@@ -194,3 +194,23 @@ def attach_window_totals(rows: DataFrame, windows: DataFrame, keys: Sequence[str
             F.col("total").alias(f"sum_{n}d"), F.col("mean").alias(f"mean_{n}d"))
         out = out.join(w, [*keys, day], "inner")
     return out
+
+
+def recent_history(daily: DataFrame, keys: Sequence[str], span: int, day: str = "day",
+                   value: str = "amount") -> DataFrame:
+    """Each series' values of its last ``span`` days as an array, oldest first.
+
+    ``daily`` has one row per (keys, day). Returns ``keys``, ``_last`` (the
+    series' last day) and ``_hist``: slot i holds the value of day
+    ``_last - span + 1 + i``, null for a missing day or a null value. The
+    last day comes from a window over each series, so the daily rows are
+    shuffled once by series and the grouping reuses that partitioning; each
+    series keeps at most ``span`` entries.
+    """
+    last = F.max(day).over(Window.partitionBy(*keys)) if keys else F.max(day).over(Window.partitionBy())
+    recent = daily.withColumn("_last", last).where(F.col(day) > F.date_sub("_last", span))
+    by_slot = recent.groupBy(*keys, "_last").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.datediff(F.col(day), F.col("_last")) + (span - 1), F.col(value).cast("double")
+    ))).alias("_by_slot"))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(span - 1)), lambda i: F.try_element_at("_by_slot", i))
+    return by_slot.select(*keys, "_last", slots.alias("_hist"))

@@ -14,6 +14,7 @@ from dishcast.operators.cleaning import valid_dish_rows
 from dishcast.operators.history import (
     attach_window_totals,
     next_day_features,
+    recent_history,
     sliding_totals,
     stat_columns,
     trailing_stats_by_day,
@@ -249,23 +250,14 @@ def recursive_mean(daily: DataFrame, keys, steps: int = 14, lags: int = 7, gap_d
                    day: str = "day", value: str = "amount") -> DataFrame:
     """Recursive lagged-mean forecast from a table with one row per (keys, day).
 
-    The history slots hold the values of days L-lags+1 … L (null for missing
-    days or null amounts). Step k appends its forecast, so step k reads the
-    slots for days L+k-lags-gap … L+k-1-gap.
+    The history slots hold the values of days L-lags-gap+1 … L (null for
+    missing days or null amounts); step k appends its forecast for day L+k,
+    which averages the non-null slots for days L+k-lags-gap … L+k-1-gap.
     """
     span = lags + gap_days  # slots needed to look back from the newest forecast
-    last = daily.groupBy(*keys).agg(F.max(day).alias("_last"))
-    recent = daily.join(last, list(keys)).where(
-        F.col(day) > F.date_sub("_last", span)
-    )
-    # Slot i (0-based) holds day L - span + 1 + i.
-    hist = recent.groupBy(*keys, "_last").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            F.datediff(F.col(day), F.col("_last")) + (span - 1), F.col(value).cast("double")
-        ))).alias("_by_slot")
-    )
-    base = F.transform(F.sequence(F.lit(0), F.lit(span - 1)),
-                       lambda i: F.try_element_at("_by_slot", i))
+    hist = recent_history(daily, keys, span, day, value)
+    base = F.col("_hist")
+
     # Fold the steps: each appends the mean of the window ending gap_days before it.
     def step(acc, _k):
         vals = F.filter(F.slice(acc, F.size(acc) - F.lit(span - 1), F.lit(lags)), lambda x: x.isNotNull())

@@ -23,7 +23,7 @@ from dishcast.model.demand import (
     predict,
 )
 from dishcast.operators.cleaning import valid_dish_rows
-from dishcast.operators.history import next_day_features
+from dishcast.operators.history import next_day_features, recent_history
 from dishcast.operators.shaping import label_split, split_by_day
 from dishcast.operators.sizing import materialize
 from dishcast.operators.upsert import latest_daily_rows
@@ -190,15 +190,8 @@ def recursive_gbt_forecast(spark: SparkSession, folder: str, steps: int = 14) ->
     model = fit_demand_model(train, DISH_MODEL_FEATURES, "amount")
     daily = latest_daily_rows(valid_dish_rows(read_table(spark, folder, "dish_days")))
     span = max(HORIZONS) + 1
-    last = daily.groupBy(*SERIES).agg(F.max("day").alias("_last"))
-    recent = daily.join(last, list(SERIES)).where(F.col("day") > F.date_sub("_last", span))
-    hist = recent.groupBy(*SERIES, "_last").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.datediff("day", "_last") + (span - 1), F.col("amount").cast("double")))).alias("_by_slot"))
-    state = materialize(hist.select(
-        *SERIES, "_last",
-        F.transform(F.sequence(F.lit(0), F.lit(span - 1)), lambda i: F.try_element_at("_by_slot", i)).alias("_hist"),
-        F.array().cast("array<double>").alias("_path"),
-    ))
+    state = materialize(recent_history(daily, SERIES, span).select(
+        *SERIES, "_last", "_hist", F.array().cast("array<double>").alias("_path")))
     for k in range(1, steps + 1):
         day = F.date_add("_last", k)
         cols = {"day": day, "month0": month0(day), "weekday0": weekday0(day), "step": F.lit(k)}

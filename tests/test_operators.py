@@ -205,3 +205,24 @@ def test_latest_export_wins_and_merge_is_order_free(spark):
     b = latest_daily_rows(df.where(F.col("exported_at") == t1))
     merged = merge_latest(b, a).first()
     assert (merged.amount, merged.versions) == (12.0, 3)
+
+
+def test_range_frames_equal_window_joins_for_any_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from dishcast.operators.history import attach_window_totals
+
+    row = st.tuples(st.integers(1, 3), st.integers(0, 30),
+                    st.one_of(st.none(), st.integers(0, 99).map(float)))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 6))
+    def check(rows, parts):
+        data = [(k, D(2021, 1, 1) + dt.timedelta(days=d), a) for k, d, a in rows]
+        df = spark.createDataFrame(data, "k int, day date, amount double").repartition(parts)
+        frames = trailing_stats(df, ["k"])
+        joins = attach_window_totals(df, sliding_totals(df, ["k"]), ["k"]).select(*frames.columns)
+        assert sorted(map(tuple, frames.collect()), key=repr) == sorted(map(tuple, joins.collect()), key=repr)
+
+    check()

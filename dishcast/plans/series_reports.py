@@ -191,18 +191,37 @@ s AS (SELECT store_id, COUNT(*) FILTER (WHERE hol) AS holiday_days,
 SELECT *, CASE WHEN ordinary_mean <> 0 THEN holiday_mean / ordinary_mean END AS uplift FROM s"""
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, identity: list[str]) -> DataFrame:
+# Copies of one row whose draws are evaluated by one task.
+SAMPLE_CHUNK = 100_000
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably.
 
-    A row's draw is a hash of the seed, its ``identity`` columns and its
-    occurrence number among identical rows, so the sample depends neither on
-    partitioning nor on task order, and repeated rows are drawn separately.
+    Identical rows are first counted together (map-side, so a row delivered
+    millions of times is one aggregate row per task). Copy ``i`` of a row is
+    kept when a hash of the seed, the row and ``i`` falls below
+    ``fraction``; the copies of one row are split into chunks of
+    ``SAMPLE_CHUNK`` draws that are spread over tasks, so no task draws for an
+    unbounded group. The sample depends neither on partitioning nor on task
+    order, and a row is kept at most as often as it occurs.
     """
-    w = Window.partitionBy(*identity).orderBy(*identity)
-    numbered = df.withColumn("_occ", F.row_number().over(w))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity], F.col("_occ"))
-    u = F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
-    return numbered.where(u < fraction).drop("_occ")
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK).cast("long"))))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    first = F.col("_chunk") * SAMPLE_CHUNK + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * SAMPLE_CHUNK)
+
+    def kept_if_drawn(acc, i):
+        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], i)
+        u = F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
+        return acc + F.when(u < fraction, F.lit(1)).otherwise(F.lit(0))
+
+    kept = F.aggregate(F.sequence(first, last), F.lit(0), kept_if_drawn)
+    drawn = spread.withColumn("_kept", kept).where(F.col("_kept") > 0)
+    return drawn.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_kept"))).alias("_copy")).drop("_copy")
 
 
 def sampled_training_rows(spark: SparkSession, folder: str, fraction: float = 0.1,
@@ -213,4 +232,4 @@ def sampled_training_rows(spark: SparkSession, folder: str, fraction: float = 0.
     is sampled separately at the same rate (stratified by series).
     """
     feats = dish_feature_rows(read_table(spark, folder, "dish_days"))
-    return sample_rows(feats, fraction, seed, [*SERIES, "day", "amount"])
+    return sample_rows(feats, fraction, seed)

@@ -47,8 +47,15 @@ def test_sample_is_repeatable_and_within_bounds(spark, small_dir):
     a = normalized_rows(series_reports.sampled_training_rows(spark, small_dir).collect())
     b = normalized_rows(series_reports.sampled_training_rows(spark, small_dir).collect())
     assert a == b
-    population = history_queries.trailing_stats(spark, small_dir).count()
-    assert abs(len(a) - 0.1 * population) <= 4 * math.sqrt(0.09 * population) + 1
+    population = history_queries.trailing_stats(spark, small_dir)
+    n = population.count()
+    assert abs(len(a) - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+    sizes = {(r.store_id, r.dish_id): r["count"] for r in population.groupBy("store_id", "dish_id").count().collect()}
+    kept = {}
+    for r in a:
+        kept[r[:2]] = kept.get(r[:2], 0) + 1
+    for key, size in sizes.items():
+        assert abs(kept.get(key, 0) - 0.1 * size) <= 4 * math.sqrt(0.09 * size) + 1
 
 
 def test_recursive_mean_matches_step_by_step(spark, small_dir):

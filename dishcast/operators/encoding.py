@@ -73,11 +73,13 @@ def apply_vocabulary(rows: DataFrame, vocab: DataFrame, columns: Sequence[str] =
                      suffix: str = "_idx", on_unseen: str = "null") -> DataFrame:
     """Add ``<column>_idx`` (DOUBLE) for each label column from a pooled vocabulary.
 
-    Null labels give null. The vocabulary is joined once per column; it is
-    broadcast when its measured size allows, else joined by shuffle.
+    Null labels give null. ``vocab`` is a saved or materialized vocabulary
+    table (as :func:`fit_vocabulary` output written once). It is joined once
+    per column, broadcast when its counted size allows, else by shuffle.
     """
     _check_unseen(on_unseen)
-    small = broadcast_if_small(vocab.select("column_name", "label", "label_index"), POOLED_BROADCAST_ROWS)
+    small = broadcast_if_small(vocab.select("column_name", "label", "label_index"), POOLED_BROADCAST_ROWS,
+                               stored=True)
     out = rows.withColumns({f"_lbl_{c}": trim_label(c) for c in columns})
     sizes = {}
     for c in columns:
@@ -119,11 +121,12 @@ def apply_series_vocabulary(rows: DataFrame, vocab: DataFrame, keys: Sequence[st
                             on_unseen: str = "null") -> DataFrame:
     """Add ``<column>_idx`` from each row's own series vocabulary.
 
-    The per-series vocabularies are folded into one small map row per series
-    and joined once on the series key; each index is then a map lookup.
+    The per-series vocabularies (a saved or materialized table) are folded
+    into one small map row per series and joined once on the series key;
+    each index is then a map lookup.
     """
     _check_unseen(on_unseen)
-    maps = broadcast_if_small(series_label_maps(vocab, keys), SERIES_BROADCAST_ROWS)
+    maps = broadcast_if_small(series_label_maps(vocab, keys), SERIES_BROADCAST_ROWS, stored=True)
     out = rows.withColumns({f"_lbl_{c}": trim_label(c) for c in columns}).join(maps, on=list(keys), how="left")
     cols, sizes = {}, {}
     for c in columns:

@@ -22,9 +22,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialize ``df``; mark it for broadcast when it has at most ``max_rows`` rows."""
-    saved = materialize(df)
+def broadcast_if_small(df: DataFrame, max_rows: int, stored: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``df`` is materialized first unless ``stored`` says it is already a saved
+    table (or cheap to derive from one), so counting it does not compute it
+    a second time.
+    """
+    saved = df if stored else materialize(df)
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     return saved

@@ -214,8 +214,8 @@ def features_with_names(spark: SparkSession, folder: str) -> DataFrame:
     cities = read_table(spark, folder, "cities").select("city_id", "city_name")
     store_attrs = stores.join(cities, "city_id", "left").select("store_id", "format", "city_name")
     out = (
-        feats.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS), "dish_id", "left")
-        .join(broadcast_if_small(store_attrs, DIMENSION_BROADCAST_ROWS), "store_id", "left")
+        feats.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS, stored=True), "dish_id", "left")
+        .join(broadcast_if_small(store_attrs, DIMENSION_BROADCAST_ROWS, stored=True), "store_id", "left")
     )
     return out.select(*SERIES, "day", "amount", "sum_7d", "mean_7d", "dish_name", "category",
                       "format", "city_name")

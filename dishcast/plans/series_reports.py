@@ -84,7 +84,7 @@ def series_catalog(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("amount").alias("total"),
     )
     menu = read_table(spark, folder, "menu").select("dish_id", "dish_name", "category")
-    out = per_series.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS), "dish_id", "left")
+    out = per_series.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS, stored=True), "dish_id", "left")
     return out.select(*SERIES, "dish_name", "category", "rows", "first_day", "last_day", "total")
 
 
@@ -106,7 +106,7 @@ def top_dishes_per_store(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     w = Window.partitionBy("store_id").orderBy(F.desc("total"), F.asc("dish_id"))
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     menu = read_table(spark, folder, "menu").select("dish_id", "dish_name")
-    out = ranked.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS), "dish_id", "left")
+    out = ranked.join(broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS, stored=True), "dish_id", "left")
     return out.select("store_id", "rank", "dish_id", "dish_name", "total")
 
 

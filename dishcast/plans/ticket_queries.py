@@ -252,7 +252,7 @@ def unknown_dish_report(spark: SparkSession, folder: str) -> DataFrame:
         "store_id", "ticket_id", F.explode(F.array_distinct(item_ids_lenient("items"))).alias("dish_id"))
     per_dish = t.groupBy("store_id", "dish_id").agg(F.count(F.lit(1)).alias("tickets"))
     menu = read_table(spark, folder, "menu").select("dish_id", "store_id")
-    menu_small = broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS)
+    menu_small = broadcast_if_small(menu, DIMENSION_BROADCAST_ROWS, stored=True)
     unknown = per_dish.join(menu_small, ["store_id", "dish_id"], "left_anti")
     listed = menu_small.select("dish_id").distinct().withColumn("on_other_menu", F.lit(True))
     return unknown.join(listed, "dish_id", "left").select(

@@ -68,7 +68,8 @@ PER_DISH_COLUMNS = ("store_id", "dish_id", "day", *PER_DISH_LAYOUT[:4], *STATS,
 MODEL_FEATURES = ("is_workday_idx", "is_holiday_idx", *STATS)
 
 
-def _context(df: DataFrame) -> list:
+def _context() -> list:
+    """Typed temperatures and the label columns, as they go into the feature rows."""
     return [
         parse_signed_int("day_temp").alias("day_temp"),
         parse_signed_int("night_temp").alias("night_temp"),
@@ -90,7 +91,7 @@ def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF,
                                                          *LABEL_COLUMNS))
     rows = pairs.select(
         "store_id", trim_label("dish").alias("item"), parse_cn_date("date_text").alias("day"),
-        *_context(pairs), "amount",
+        *_context(), "amount",
     ).where(F.col("item").isNotNull() & F.col("day").isNotNull())
     rows = with_calendar(rows)
     # Written once: both the vocabulary fit and the indexed output read it.
@@ -111,7 +112,7 @@ def per_dish_features(dish_rows: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[D
     vocabulary, fitted over its kept rows.
     """
     valid = valid_dish_rows(drop_header_rows(dish_rows))
-    rows = with_calendar(valid.select(*SERIES, "day", *_context(valid), "amount"))
+    rows = with_calendar(valid.select(*SERIES, "day", *_context(), "amount"))
     # Written once: both the vocabulary fit and the indexed output read it.
     feats = materialize(trailing_stats(rows, SERIES, "day", "amount"))
     vocab = materialize(fit_vocabulary(feats, LABEL_COLUMNS, keys=SERIES))

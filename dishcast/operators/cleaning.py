@@ -41,10 +41,15 @@ def valid_dish_rows(dish_days: DataFrame) -> DataFrame:
 
     Header lines read as data carry ``date`` as their date text and so never
     have a day; they drop out here together with null and malformed dates.
+
+    The key and the day are produced by a one-row generator: a filter on a
+    plain projection would be pushed below it with the parsing inlined, and
+    every row would be parsed twice (once to filter, once to project).
     """
-    return with_series_key(dish_days).where(
-        F.col("day").isNotNull() & F.col("dish_id").isNotNull() & F.col("store_id").isNotNull()
-    )
+    parsed = F.struct(dish_id_from_path("file_name").alias("dish_id"), parse_cn_date("date_text").alias("day"))
+    keyed = dish_days.drop(*[c for c in ("dish_id", "day") if c in dish_days.columns]).select(
+        "*", F.inline(F.array(parsed)))
+    return keyed.where(F.col("day").isNotNull() & F.col("dish_id").isNotNull() & F.col("store_id").isNotNull())
 
 
 def trimmed_labels(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishcast.functions.parsing import parse_cn_date
-from dishcast.operators.cleaning import trimmed_labels, typed_temperatures, with_series_key
+from dishcast.operators.cleaning import trimmed_labels, typed_temperatures, valid_dish_rows, with_series_key
 from dishcast.operators.history import DEFAULT_HORIZONS, stat_columns
 from dishcast.operators.tickets import item_ids_strict, opened_at
 
@@ -114,8 +114,7 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
     than the lateness bound is evicted by the watermark.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
-    valid = with_series_key(src).where(F.col("day").isNotNull() & F.col("dish_id").isNotNull())
-    rows = valid.select(*SERIES, "day", "amount")
+    rows = valid_dish_rows(src).select(*SERIES, "day", "amount")
     contrib = _feature_contributions(rows, SERIES, horizons, gap_days)
     frames = (
         contrib.withWatermark("feature_ts", FEATURE_STATE_RETENTION)

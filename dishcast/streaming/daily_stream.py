@@ -92,11 +92,11 @@ def ingest_daily_files(spark: SparkSession, landing: str, schema: T.StructType,
 def _feature_contributions(rows: DataFrame, keys: Sequence[str], horizons: Sequence[int], gap_days: int) -> DataFrame:
     """Fan each row out to the feature days whose frames contain it: D+gap+1 … D+gap+N."""
     pairs = F.array(*[
-        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("k"))
+        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"))
         for n in sorted(horizons) for k in range(1 + gap_days, n + gap_days + 1)
     ])
     fanned = rows.select(*keys, "day", "amount", F.inline(pairs))
-    feature_day = F.date_add("day", F.col("k"))
+    feature_day = F.date_add("day", F.col("_offset"))
     return fanned.select(*keys, "n_days", "amount", F.to_timestamp(feature_day).alias("feature_ts"))
 
 

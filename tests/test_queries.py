@@ -259,3 +259,36 @@ def test_daily_table_merges_batches_idempotently(spark, small_dir, tmp_path):
     table = current_daily_table(spark, path)
     expect = cleaning_queries.daily_upsert_latest(spark, small_dir)
     assert normalized_rows(table.collect()) == normalized_rows(expect.collect())
+
+
+def _dish_lines(start: dt.date, days: int, weather: str) -> list[str]:
+    out = []
+    for i in range(days):
+        d = start + dt.timedelta(days=i)
+        out.append(f"{d.year}年{d.month}月{d.day}日,{weather},阴,{i % 30}℃,-1℃,<3级,工作日,否,{i % 7}")
+    return out
+
+
+def test_training_jobs_read_files_and_refuse_existing_output(spark, tmp_path):
+    from dishcast.plans.training import run_per_dish_job, run_pooled_job
+
+    root = str(tmp_path / "exports")
+    # Made up for the test: two dish files of one store and one wide store file.
+    _write(root, "dishes/store_id=3/dish_11.csv", _dish_lines(dt.date(2019, 7, 20), 30, "晴"))
+    _write(root, "dishes/store_id=3/dish_12.csv", _dish_lines(dt.date(2019, 7, 25), 20, "多云"))
+    wide = ["date,dayWeather,nightWeather,dayTemp,nightTemp,wind,isWorkday,isHoliday,dish1,amount1,dish2,amount2,dish3,amount3"]
+    for i in range(25):
+        d = dt.date(2019, 7, 20) + dt.timedelta(days=i)
+        wide.append(f'{d.year}年{d.month}月{d.day}日,晴,阴,5℃,1℃,<3级,工作日,否,面,"1,{i:03d}",饭,{i},汤,{2 * i}')
+    _write(root, "wide/store_id=3/daily.csv", wide)
+    out = str(tmp_path / "out")
+    paths = run_per_dish_job(spark, os.path.join(root, "dishes"), os.path.join(out, "per_dish"))
+    train = spark.read.parquet(paths["train"])
+    assert train.where("dish_id = 11").count() == 10  # 2019-07-22 … 2019-07-31
+    assert spark.read.parquet(paths["eval"]).where("store_id = 3 AND dish_id = 12").count() == 13
+    pooled = run_pooled_job(spark, os.path.join(root, "wide"), os.path.join(out, "pooled"))
+    rows = spark.read.parquet(pooled["train"]).collect()
+    assert {r.item for r in rows} == {"面", "饭", "汤"} and len(rows) == 3 * 10
+    assert spark.read.parquet(pooled["vocabulary"]).count() > 0
+    with pytest.raises(Exception):
+        run_pooled_job(spark, os.path.join(root, "wide"), os.path.join(out, "pooled"))

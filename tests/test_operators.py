@@ -102,6 +102,7 @@ def test_next_day_features_after_last_day(spark):
 
 
 def test_localized_dates(spark):
+    # Made up for the test: valid, padded, impossible and deliberately malformed date texts.
     df = spark.createDataFrame([("2021年3月7日",), ("2021年03月07日",), ("2021年11月23日",), ("2021年2月30日",),
                                 ("x",), ("２０２１年３月７日",), ("2021-03-07",), (" 2021年3月7日",), (None,)], "t string")
     got = [r.d for r in df.select(parse_cn_date("t").alias("d")).collect()]
@@ -111,6 +112,7 @@ def test_localized_dates(spark):
 
 
 def test_units_and_grouped_amounts(spark):
+    # Made up for the test: well-formed and deliberately malformed cells.
     temps = spark.createDataFrame([("-4℃",), ("4.5℃",), ("12°C",), ("12 ℃",), ("--",), ("99999999999℃",)], "t string")
     assert [r.v for r in temps.select(parse_signed_int("t").alias("v")).collect()] == [-4, None, None, None, None, None]
     amounts = spark.createDataFrame([("1,234",), ("1,2,34",), ("n/a",), ("",)], "t string")

@@ -129,6 +129,21 @@ def test_models_beat_a_constant_forecast(spark, small_dir):
     assert model_err < const_err
     nxt = scoring.forecast_next_day(spark, small_dir).collect()
     assert nxt and all(math.isfinite(r.prediction) and r.prediction >= 0 for r in nxt)
+    rows, _ = training.pooled_features(read_table(spark, small_dir, "wide_days"), training.CUTOFF,
+                                       fit_on_train_only=True)
+    rows = rows.dropna(subset=[*training.MODEL_FEATURES, "amount"])
+    train_mean = rows.where("split = 'train'").agg(F.avg("amount")).first()[0]
+    constant = rows.where("split = 'eval' AND amount <> 0").agg(
+        F.avg(F.abs(F.col("amount") - train_mean) / F.abs("amount"))).first()[0]
+    scores = {r.split: r.mape for r in scoring.forecast_and_score(spark, small_dir).collect()}
+    assert scores["eval"] < constant
+    held = scoring.eval_holdout_forecast(spark, small_dir).where("amount <> 0")
+    assert held.count() > 0
+    err = held.agg(F.avg(F.abs(F.col("amount") - F.col("prediction")) / F.abs("amount"))).first()[0]
+    dish_train = scoring._dish_model_rows(spark, small_dir).dropna().where(F.col("day") < training.CUTOFF)
+    dish_mean = dish_train.agg(F.avg("amount")).first()[0]
+    dish_constant = held.agg(F.avg(F.abs(F.col("amount") - dish_mean) / F.abs("amount"))).first()[0]
+    assert err < dish_constant
 
 
 def test_recursive_model_forecast_has_every_step(spark, small_dir):

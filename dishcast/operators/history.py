@@ -152,12 +152,16 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], day: str = "day", value
     included, since they feed forecasts of days after the data ends.
 
     Each daily total is fanned out to the N windows that contain it and summed
-    per window in one aggregation, so all horizons share one shuffle.
+    per window. The daily totals are first hash-partitioned by series, so the
+    fanned-out rows (N per daily total) are summed where they are made and
+    never shuffled; a series holds at most one daily row per calendar day.
     """
     valid = rows
     for k in [*keys, day]:
         valid = valid.where(F.col(k).isNotNull())
     daily = daily_totals(valid, keys, day, value)
+    if keys:
+        daily = daily.repartition(*keys)
     offsets = F.array(*[
         F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"))
         for n in sorted(horizons) for k in range(n)

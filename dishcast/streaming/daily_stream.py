@@ -71,8 +71,10 @@ def ingest_daily_files(spark: SparkSession, landing: str, schema: T.StructType,
     """Stream landed per-dish rows into a typed daily table and a quarantine table.
 
     Rows that are header lines or have no valid day go to ``quarantine`` with
-    their reason; all others go, typed, to ``output``. Both sinks are file
-    sinks with their own checkpoints, so each row is written exactly once.
+    their reason; all others go, typed, to ``output``. Each micro-batch is
+    read once and written to both tables under a folder named after its batch
+    id, replacing that folder if the batch is replayed after a failure, so
+    every row lands exactly once. Read the tables with :func:`read_ingested`.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
     reason = (
@@ -80,11 +82,23 @@ def ingest_daily_files(spark: SparkSession, landing: str, schema: T.StructType,
         .when(F.col("date_text").isNull(), F.lit("day_null"))
         .when(parse_cn_date("date_text").isNull(), F.lit("day_malformed"))
     )
-    tagged = src.withColumn("reason", reason)
-    good = typed_daily_rows(tagged.where(F.col("reason").isNull()))
-    bad = tagged.where(F.col("reason").isNotNull())
-    _run(good.writeStream.format("parquet").option("path", output), os.path.join(checkpoint, "valid"))
-    _run(bad.writeStream.format("parquet").option("path", quarantine), os.path.join(checkpoint, "rejected"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("reason", reason).persist()
+        try:
+            good = typed_daily_rows(tagged.where(F.col("reason").isNull()))
+            good.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+            bad = tagged.where(F.col("reason").isNotNull())
+            bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
+        finally:
+            tagged.unpersist()
+
+    _run(src.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`ingest_daily_files`, without its batch folders' ids."""
+    return spark.read.parquet(path).drop("batch_id")
 
 
 # Lagged features kept up to date ---------------------------------------------

@@ -13,6 +13,7 @@ from dishcast.streaming.daily_stream import (
     current_lagged_features,
     daily_units_view,
     ingest_daily_files,
+    read_ingested,
     stream_lagged_features,
     stream_ticket_units,
 )
@@ -73,8 +74,8 @@ def test_ingest_is_exactly_once_with_quarantine(spark, tmp_path):
         total += rows
         ingest_daily_files(spark, os.path.join(landing, "*"), schema, out, bad, ckpt)
         ingest_daily_files(spark, os.path.join(landing, "*"), schema, out, bad, ckpt)
-    assert spark.read.parquet(out).count() == len(total) - 1
-    rejected = spark.read.parquet(bad).collect()
+    assert read_ingested(spark, out).count() == len(total) - 1
+    rejected = read_ingested(spark, bad).collect()
     assert [r.reason for r in rejected] == ["header"]
 
 

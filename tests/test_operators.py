@@ -228,3 +228,19 @@ def test_range_frames_equal_window_joins_for_any_rows(spark):
         assert sorted(map(tuple, frames.collect()), key=repr) == sorted(map(tuple, joins.collect()), key=repr)
 
     check()
+
+
+def test_one_series_vocabulary_equals_pooled(spark):
+    rows = [(1, w) for w in ["晴", "晴", "雨", "阴", "阴", "晴 ", None, "雪"]]
+    df = spark.createDataFrame(rows, "s int, day_weather string")
+    per_series = fit_vocabulary(df, ["day_weather"], keys=["s"]).select("label", "label_count", "label_index")
+    pooled = fit_vocabulary(df, ["day_weather"]).select("label", "label_count", "label_index")
+    assert sorted(map(tuple, per_series.collect())) == sorted(map(tuple, pooled.collect()))
+    assert {r.label: r.label_index for r in pooled.collect()} == {"晴": 0, "阴": 1, "雨": 2, "雪": 3}
+
+
+def test_original_layouts(spark):
+    from dishcast.operators.shaping import PER_DISH_LAYOUT, POOLED_LAYOUT
+
+    assert len(PER_DISH_LAYOUT) == 16 and len(POOLED_LAYOUT) == 17
+    assert PER_DISH_LAYOUT[-1] == "amount" and POOLED_LAYOUT[0] == "day"

@@ -98,6 +98,23 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], day: str = "day", value
     return valid.join(feats, on=[*keys, day], how=how)
 
 
+def lagged_unique_days(daily: DataFrame, keys: Sequence[str], day: str = "day", value: str = "amount",
+                       horizons: Sequence[int] = DEFAULT_HORIZONS, gap_days: int = 1) -> DataFrame:
+    """Lagged stats of a table that already has one row per (keys, day).
+
+    Each row keeps its columns and gains ``sum_Nd``/``mean_Nd``; rows whose
+    shortest frame holds no row are dropped. No aggregation or join is
+    needed: the table is its own daily totals, so the plan is one window.
+    """
+    valid = daily
+    for k in [*keys, day]:
+        valid = valid.where(F.col(k).isNotNull())
+    totals = valid.withColumns({
+        _S: F.col(value), _C: F.col(value).isNotNull().cast("bigint"), _R: F.lit(1).cast("bigint"),
+    })
+    return lagged_from_daily(totals, keys, day, horizons, gap_days).drop(_S, _C, _R)
+
+
 def trailing_stats_by_day(rows: DataFrame, keys: Sequence[str], day: str = "day",
                           value: str = "amount", horizons: Sequence[int] = DEFAULT_HORIZONS,
                           gap_days: int = 1) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dishcast.operators.cleaning import valid_dish_rows
 from dishcast.operators.history import (
     attach_window_totals,
+    lagged_unique_days,
     next_day_features,
     recent_history,
     sliding_totals,
@@ -165,7 +166,7 @@ def store_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """Daily dish sales totalled per store, with lagged statistics of those totals."""
     rows = valid_dish_rows(read_table(spark, folder, "dish_days"))
     daily = rows.groupBy("store_id", "day").agg(F.sum("amount").alias("amount"))
-    out = add_trailing_stats(daily, ("store_id",), "day", "amount")
+    out = lagged_unique_days(daily, ("store_id",), "day", "amount")
     return out.select("store_id", "day", "amount", *STATS)
 
 
@@ -276,3 +277,35 @@ def recursive_mean(daily: DataFrame, keys, steps: int = 14, lags: int = 7, gap_d
         F.date_add("_last", F.col("_i") + 1).alias(day),
         "forecast",
     )
+
+
+def brand_trailing_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily quantity shipped per part brand, with its lagged 3-, 7- and 15-day sums and means.
+
+    The same lagged statistics applied to order lines: lines join their part
+    (a dimension broadcast after a row count), are totalled per brand and
+    ship day, and the daily series gets one window with all range frames.
+    """
+    lines = read_table(spark, folder, "lineitem").select("l_partkey", "l_quantity", "l_shipdate")
+    parts = read_table(spark, folder, "part").select("p_partkey", "p_brand")
+    joined = lines.join(broadcast_if_small(parts, DIMENSION_BROADCAST_ROWS, stored=True),
+                        lines.l_partkey == parts.p_partkey)
+    daily = joined.groupBy(F.col("p_brand").alias("item"), F.to_date("l_shipdate").alias("day")).agg(
+        F.sum("l_quantity").cast("bigint").alias("amount"))
+    out = lagged_unique_days(daily, ("item",), "day", "amount")
+    return out.select("item", "day", "amount", *STATS)
+
+
+BRAND_TRAILING_STATS_SQL = """WITH daily AS (
+  SELECT p_brand AS item, CAST(l_shipdate AS DATE) AS day, CAST(SUM(l_quantity) AS BIGINT) AS amount
+  FROM lineitem JOIN part ON l_partkey = p_partkey
+  GROUP BY 1, 2)
+SELECT item, day, amount,
+       CAST(SUM(amount) OVER w3 AS BIGINT) AS sum_3d, AVG(amount) OVER w3 AS mean_3d,
+       CAST(SUM(amount) OVER w7 AS BIGINT) AS sum_7d, AVG(amount) OVER w7 AS mean_7d,
+       CAST(SUM(amount) OVER w15 AS BIGINT) AS sum_15d, AVG(amount) OVER w15 AS mean_15d
+FROM daily
+WINDOW w3 AS (PARTITION BY item ORDER BY day RANGE BETWEEN INTERVAL 4 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+       w7 AS (PARTITION BY item ORDER BY day RANGE BETWEEN INTERVAL 8 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+       w15 AS (PARTITION BY item ORDER BY day RANGE BETWEEN INTERVAL 16 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING)
+QUALIFY COUNT(*) OVER w3 > 0"""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("dish_days", "wide_days", "tickets", "menu", "stores", "cities", "dataset_specs")
+TABLES = ("dish_days", "wide_days", "tickets", "menu", "stores", "cities", "dataset_specs", "lineitem", "part")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -284,21 +284,24 @@ def brand_trailing_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     The same lagged statistics applied to order lines: lines join their part
     (a dimension broadcast after a row count), are totalled per brand and
-    ship day, and the daily series gets one window with all range frames.
+    ship day (rounded to whole units), and the daily series gets one window
+    with all range frames. Lines without a brand or a ship day belong to no
+    series and are left out.
     """
     lines = read_table(spark, folder, "lineitem").select("l_partkey", "l_quantity", "l_shipdate")
     parts = read_table(spark, folder, "part").select("p_partkey", "p_brand")
     joined = lines.join(broadcast_if_small(parts, DIMENSION_BROADCAST_ROWS, stored=True),
                         lines.l_partkey == parts.p_partkey)
     daily = joined.groupBy(F.col("p_brand").alias("item"), F.to_date("l_shipdate").alias("day")).agg(
-        F.sum("l_quantity").cast("bigint").alias("amount"))
+        F.round(F.sum("l_quantity")).cast("bigint").alias("amount"))
     out = lagged_unique_days(daily, ("item",), "day", "amount")
     return out.select("item", "day", "amount", *STATS)
 
 
 BRAND_TRAILING_STATS_SQL = """WITH daily AS (
-  SELECT p_brand AS item, CAST(l_shipdate AS DATE) AS day, CAST(SUM(l_quantity) AS BIGINT) AS amount
+  SELECT p_brand AS item, CAST(l_shipdate AS DATE) AS day, CAST(ROUND(SUM(l_quantity)) AS BIGINT) AS amount
   FROM lineitem JOIN part ON l_partkey = p_partkey
+  WHERE p_brand IS NOT NULL AND l_shipdate IS NOT NULL
   GROUP BY 1, 2)
 SELECT item, day, amount,
        CAST(SUM(amount) OVER w3 AS BIGINT) AS sum_3d, AVG(amount) OVER w3 AS mean_3d,

@@ -244,3 +244,15 @@ def test_original_layouts(spark):
 
     assert len(PER_DISH_LAYOUT) == 16 and len(POOLED_LAYOUT) == 17
     assert PER_DISH_LAYOUT[-1] == "amount" and POOLED_LAYOUT[0] == "day"
+
+
+def test_partitioned_write_replaces_only_written_partitions(spark, tmp_path):
+    from dishcast.sinks.tables import write_partitioned
+
+    path = str(tmp_path / "t")
+    write_partitioned(spark.createDataFrame([("train", 1, 1.0), ("train", 2, 2.0), ("eval", 1, 3.0)],
+                                            "split string, store_id int, v double"), path, ["split", "store_id"])
+    write_partitioned(spark.createDataFrame([("train", 1, 9.0), ("train", 1, 8.0)],
+                                            "split string, store_id int, v double"), path, ["split", "store_id"])
+    got = sorted((r.split, r.store_id, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [("eval", 1, 3.0), ("train", 1, 8.0), ("train", 1, 9.0), ("train", 2, 2.0)]

@@ -223,6 +223,16 @@ def run_per_dish_job(spark: SparkSession, input_root: str, output: str,
     return {"train": paths[0], "eval": paths[1], "vocabulary": vocab_path}
 
 
+def read_series(spark: SparkSession, output: str, store_id: int, dish_id: int, split: str = "train") -> DataFrame:
+    """One series' rows of one split from a per-dish job's output.
+
+    The output is partitioned by store and dish, so the filter prunes the
+    scan to that series' folder.
+    """
+    rows = spark.read.parquet(os.path.join(output, split))
+    return rows.where((F.col("store_id") == store_id) & (F.col("dish_id") == dish_id))
+
+
 def main(argv: list[str] | None = None) -> None:
     """``python -m dishcast.plans.training {pooled|per-dish} INPUT OUTPUT [--cutoff DAY]``."""
     import argparse

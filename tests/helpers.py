@@ -67,3 +67,14 @@ def assert_same(df, con, sql: str) -> int:
     for i, (a, b) in enumerate(zip(got, exp)):
         assert a == b, f"row {i}: {a} != {b}"
     return len(got)
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()

@@ -22,7 +22,7 @@ from dishcast.sources.described import (
 )
 from dishcast.sources.delimited import scan_dish_files, scan_wide_files
 from dishcast.tables import read_table
-from helpers import normalized_rows
+from helpers import normalized_rows, plan_text
 
 
 def test_approx_quantiles_are_values_within_rank_error(spark, small_dir):
@@ -245,8 +245,8 @@ def test_scans_honour_header_flag_and_keep_cells(spark, tmp_path):
 
 def test_queries_plan_without_python_udfs(spark, small_dir):
     for fn in (history_queries.trailing_stats, training.pooled_training_set, ticket_queries.ticket_item_lines):
-        plan = fn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        plan = plan_text(fn(spark, small_dir))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Scan " in plan
 
 
 def test_decode_columns_types_a_text_table(spark):
@@ -285,7 +285,7 @@ def _dish_lines(start: dt.date, days: int, weather: str) -> list[str]:
 
 
 def test_training_jobs_read_files_and_refuse_existing_output(spark, tmp_path):
-    from dishcast.plans.training import run_per_dish_job, run_pooled_job
+    from dishcast.plans.training import read_series, run_per_dish_job, run_pooled_job
 
     root = str(tmp_path / "exports")
     # Made up for the test: two dish files of one store and one wide store file.
@@ -301,6 +301,9 @@ def test_training_jobs_read_files_and_refuse_existing_output(spark, tmp_path):
     train = spark.read.parquet(paths["train"])
     assert train.where("dish_id = 11").count() == 10  # 2019-07-22 … 2019-07-31
     assert spark.read.parquet(paths["eval"]).where("store_id = 3 AND dish_id = 12").count() == 13
+    one = read_series(spark, os.path.join(out, "per_dish"), 3, 11)
+    assert one.count() == 10
+    assert "PartitionFilters: [isnotnull(store_id" in plan_text(one)
     pooled = run_pooled_job(spark, os.path.join(root, "wide"), os.path.join(out, "pooled"))
     rows = spark.read.parquet(pooled["train"]).collect()
     assert {r.item for r in rows} == {"面", "饭", "汤"} and len(rows) == 3 * 10

@@ -310,3 +310,10 @@ def test_training_jobs_read_files_and_refuse_existing_output(spark, tmp_path):
     assert spark.read.parquet(pooled["vocabulary"]).count() > 0
     with pytest.raises(Exception):
         run_pooled_job(spark, os.path.join(root, "wide"), os.path.join(out, "pooled"))
+
+
+def test_lagged_statistics_use_one_window_for_all_horizons(spark, small_dir):
+    plan = plan_text(history_queries.trailing_stats(spark, small_dir))
+    assert plan.count("Window [") == 1 and "Expand" not in plan
+    sliding = plan_text(history_queries.sliding_keyed(spark, small_dir))
+    assert sliding.count("Exchange hashpartitioning") == 2  # daily totals, then series; fan-out not shuffled

@@ -36,7 +36,7 @@ def with_series_key(dish_days: DataFrame) -> DataFrame:
     })
 
 
-def valid_dish_rows(dish_days: DataFrame) -> DataFrame:
+def valid_dish_rows(dish_days: DataFrame, on_error: str = "null") -> DataFrame:
     """Per-dish rows with a real calendar day and a series key (store_id, dish_id).
 
     Header lines read as data carry ``date`` as their date text and so never
@@ -45,8 +45,11 @@ def valid_dish_rows(dish_days: DataFrame) -> DataFrame:
     The key and the day are produced by a one-row generator: a filter on a
     plain projection would be pushed below it with the parsing inlined, and
     every row would be parsed twice (once to filter, once to project).
+    With ``on_error='raise'`` a malformed, non-null date fails the job instead
+    (drop header lines first).
     """
-    parsed = F.struct(dish_id_from_path("file_name").alias("dish_id"), parse_cn_date("date_text").alias("day"))
+    parsed = F.struct(dish_id_from_path("file_name").alias("dish_id"),
+                      parse_cn_date("date_text", on_error=on_error).alias("day"))
     keyed = dish_days.drop(*[c for c in ("dish_id", "day") if c in dish_days.columns]).select(
         "*", F.inline(F.array(parsed)))
     return keyed.where(F.col("day").isNotNull() & F.col("dish_id").isNotNull() & F.col("store_id").isNotNull())

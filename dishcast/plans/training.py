@@ -68,30 +68,32 @@ PER_DISH_COLUMNS = ("store_id", "dish_id", "day", *PER_DISH_LAYOUT[:4], *STATS,
 MODEL_FEATURES = ("is_workday_idx", "is_holiday_idx", *STATS)
 
 
-def _context() -> list:
+def _context(on_error: str = "null") -> list:
     """Typed temperatures and the label columns, as they go into the feature rows."""
     return [
-        parse_signed_int("day_temp").alias("day_temp"),
-        parse_signed_int("night_temp").alias("night_temp"),
+        parse_signed_int("day_temp", on_error=on_error).alias("day_temp"),
+        parse_signed_int("night_temp", on_error=on_error).alias("night_temp"),
         *[F.col(c) for c in LABEL_COLUMNS],
     ]
 
 
-def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF,
-                    fit_on_train_only: bool = False) -> tuple[DataFrame, DataFrame]:
+def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF, fit_on_train_only: bool = False,
+                    on_error: str = "null") -> tuple[DataFrame, DataFrame]:
     """``(rows, vocabulary)`` of the pooled training table from raw wide rows.
 
     ``wide`` has ``store_id`` and the 14 file columns. Rows without an item or
     a valid day are dropped, as are rows whose 3-day frame is empty. The label
     vocabulary is fitted over the kept rows of both splits, or with
     ``fit_on_train_only`` over the training days alone (evaluation labels it
-    has not seen then index to null), and materialized.
+    has not seen then index to null), and materialized. Malformed dates,
+    temperatures and amounts become null, or fail the job with
+    ``on_error='raise'``.
     """
     pairs = unpivot_pairs(drop_header_rows(wide), keep=("store_id", "date_text", "day_temp", "night_temp",
-                                                         *LABEL_COLUMNS))
+                                                         *LABEL_COLUMNS), on_error=on_error)
     rows = pairs.select(
-        "store_id", trim_label("dish").alias("item"), parse_cn_date("date_text").alias("day"),
-        *_context(), "amount",
+        "store_id", trim_label("dish").alias("item"), parse_cn_date("date_text", on_error=on_error).alias("day"),
+        *_context(on_error), "amount",
     ).where(F.col("item").isNotNull() & F.col("day").isNotNull())
     rows = with_calendar(rows)
     # Written once: both the vocabulary fit and the indexed output read it.
@@ -104,15 +106,17 @@ def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF,
     return out, vocab
 
 
-def per_dish_features(dish_rows: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame, DataFrame]:
+def per_dish_features(dish_rows: DataFrame, cutoff: dt.date = CUTOFF,
+                      on_error: str = "null") -> tuple[DataFrame, DataFrame]:
     """``(rows, vocabulary)`` of the per-dish training tables from raw per-dish rows.
 
     ``dish_rows`` has ``file_name``, ``store_id`` and the 9 file columns; the
     dish comes from the file path. Labels are indexed with each series' own
-    vocabulary, fitted over its kept rows.
+    vocabulary, fitted over its kept rows. Malformed dates and temperatures
+    become null, or fail the job with ``on_error='raise'``.
     """
-    valid = valid_dish_rows(drop_header_rows(dish_rows))
-    rows = with_calendar(valid.select(*SERIES, "day", *_context(), "amount"))
+    valid = valid_dish_rows(drop_header_rows(dish_rows), on_error=on_error)
+    rows = with_calendar(valid.select(*SERIES, "day", *_context(on_error), "amount"))
     # Written once: both the vocabulary fit and the indexed output read it.
     feats = materialize(trailing_stats(rows, SERIES, "day", "amount"))
     vocab = materialize(fit_vocabulary(feats, LABEL_COLUMNS, keys=SERIES))
@@ -190,7 +194,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pooled_job(spark: SparkSession, input_root: str, output: str, cutoff: dt.date = CUTOFF,
-                   header: bool = True) -> dict[str, str]:
+                   header: bool = True, on_error: str = "null") -> dict[str, str]:
     """Read wide store files below ``input_root``; write train, eval and vocabulary tables.
 
     Fails if an output table already exists. The store id comes from the
@@ -198,7 +202,7 @@ def run_pooled_job(spark: SparkSession, input_root: str, output: str, cutoff: dt
     """
     wide = scan_wide_files(spark, input_root, header=header)
     wide = wide.withColumn("store_id", store_id_from_path("file_name"))
-    rows, vocab = pooled_features(wide, cutoff)
+    rows, vocab = pooled_features(wide, cutoff, on_error=on_error)
     train, evaluation = split_by_day(rows.drop("split"), cutoff)
     paths = write_split(train, evaluation, output)
     vocab_path = os.path.join(output, "vocabulary")
@@ -207,7 +211,7 @@ def run_pooled_job(spark: SparkSession, input_root: str, output: str, cutoff: dt
 
 
 def run_per_dish_job(spark: SparkSession, input_root: str, output: str,
-                     cutoff: dt.date = CUTOFF) -> dict[str, str]:
+                     cutoff: dt.date = CUTOFF, on_error: str = "null") -> dict[str, str]:
     """Read all per-dish files below ``input_root`` in one scan; write per-series tables.
 
     Train and eval rows are written partitioned by ``store_id`` and
@@ -215,7 +219,7 @@ def run_per_dish_job(spark: SparkSession, input_root: str, output: str,
     """
     scanned = scan_dish_files(spark, input_root)
     rows = scanned.withColumn("store_id", store_id_from_path("file_name"))
-    feats, vocab = per_dish_features(rows, cutoff)
+    feats, vocab = per_dish_features(rows, cutoff, on_error=on_error)
     train, evaluation = split_by_day(feats.drop("split"), cutoff)
     paths = write_split(train, evaluation, output, partition_by=SERIES)
     vocab_path = os.path.join(output, "vocabulary")
@@ -243,13 +247,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output", help="folder to create for the output tables")
     p.add_argument("--cutoff", default=str(CUTOFF), help="first evaluation day, YYYY-MM-DD")
     p.add_argument("--no-header", action="store_true", help="wide files have no header line")
+    p.add_argument("--strict", action="store_true", help="fail on malformed dates, temperatures and amounts")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"dishcast-{a.job}").getOrCreate()
     cutoff = dt.date.fromisoformat(a.cutoff)
+    on_error = "raise" if a.strict else "null"
     if a.job == "pooled":
-        out = run_pooled_job(spark, a.input, a.output, cutoff, header=not a.no_header)
+        out = run_pooled_job(spark, a.input, a.output, cutoff, header=not a.no_header, on_error=on_error)
     else:
-        out = run_per_dish_job(spark, a.input, a.output, cutoff)
+        out = run_per_dish_job(spark, a.input, a.output, cutoff, on_error=on_error)
     for name, path in out.items():
         print(f"{name}\t{path}")
 

@@ -317,3 +317,15 @@ def test_lagged_statistics_use_one_window_for_all_horizons(spark, small_dir):
     assert plan.count("Window [") == 1 and "Expand" not in plan
     sliding = plan_text(history_queries.sliding_keyed(spark, small_dir))
     assert sliding.count("Exchange hashpartitioning") == 2  # daily totals, then series; fan-out not shuffled
+
+
+def test_strict_training_job_fails_on_malformed_cells(spark, tmp_path):
+    from dishcast.plans.training import run_per_dish_job
+
+    root = str(tmp_path / "exports")
+    # Made up for the test: one dish file with a deliberately impossible date.
+    _write(root, "store_id=3/dish_11.csv", _dish_lines(dt.date(2019, 7, 20), 10, "晴")
+           + ["2019年2月30日,晴,阴,1℃,-1℃,<3级,工作日,否,3"])
+    assert spark.read.parquet(run_per_dish_job(spark, root, str(tmp_path / "lenient"))["train"]).count() == 8
+    with pytest.raises(Exception):
+        run_per_dish_job(spark, root, str(tmp_path / "strict"), on_error="raise")

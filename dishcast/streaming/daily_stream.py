@@ -111,7 +111,10 @@ def _feature_contributions(rows: DataFrame, keys: Sequence[str], horizons: Seque
     ])
     fanned = rows.select(*keys, "day", "amount", F.inline(pairs))
     feature_day = F.date_add("day", F.col("_offset"))
-    return fanned.select(*keys, "n_days", "amount", F.to_timestamp(feature_day).alias("feature_ts"))
+    # The timestamp only drives the watermark; the DATE is what readers use,
+    # so results do not depend on the session time zone.
+    return fanned.select(*keys, "n_days", "amount", feature_day.alias("feature_day"),
+                         F.to_timestamp(feature_day).alias("feature_ts"))
 
 
 def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructType, output: str,
@@ -132,7 +135,7 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
     contrib = _feature_contributions(rows, SERIES, horizons, gap_days)
     frames = (
         contrib.withWatermark("feature_ts", FEATURE_STATE_RETENTION)
-        .groupBy(*SERIES, "n_days", "feature_ts")
+        .groupBy(*SERIES, "n_days", "feature_ts", "feature_day")
         .agg(F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows"))
     )
     _run(rows.writeStream.format("parquet").option("path", os.path.join(output, "rows")),
@@ -149,10 +152,10 @@ def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence
     are left out, as in the batch computation.
     """
     frames = spark.read.parquet(os.path.join(output, "frames"))
-    latest = frames.groupBy(*SERIES, "n_days", "feature_ts").agg(
+    latest = frames.groupBy(*SERIES, "n_days", "feature_day").agg(
         F.max_by(F.struct("total", "nonnull", "rows"), "batch_id").alias("v"))
     shortest = min(horizons)
-    wide = latest.groupBy(*SERIES, F.to_date("feature_ts").alias("day")).agg(*[
+    wide = latest.groupBy(*SERIES, F.col("feature_day").alias("day")).agg(*[
         agg for n in sorted(horizons) for agg in (
             F.max(F.when(F.col("n_days") == n, F.col("v.total"))).alias(f"sum_{n}d"),
             F.max(F.when(F.col("n_days") == n, F.try_divide(F.col("v.total"), F.col("v.nonnull")))).alias(f"mean_{n}d"),

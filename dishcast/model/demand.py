@@ -86,3 +86,24 @@ def mape_by(rows: DataFrame, group: Sequence[str], label: str = "amount",
         F.count_if(~known).alias("rows_unscored"),
         F.avg(F.when(scored, F.abs(y - p) / F.abs(y))).alias("mape"),
     )
+
+
+def compare_errors(rows: DataFrame, group: Sequence[str], label: str = "amount",
+                   prediction: str = "prediction", baseline: str = "mean_7d") -> DataFrame:
+    """Model error next to a baseline's error per group, on the same rows.
+
+    A row is scored when its label, prediction and baseline are all non-null
+    and the label is not 0, so both errors average over exactly the same
+    rows. ``model_mape`` and ``baseline_mape`` are means of
+    |label - forecast| / |label|; ``mape_gain`` is baseline minus model
+    (positive where the model is better). One partial aggregation per group.
+    """
+    y = F.col(label).cast("double")
+    p, b = F.col(prediction).cast("double"), F.col(baseline).cast("double")
+    scored = y.isNotNull() & p.isNotNull() & b.isNotNull() & (y != 0)
+    out = rows.groupBy(*group).agg(
+        F.count_if(scored).alias("rows_scored"),
+        F.avg(F.when(scored, F.abs(y - p) / F.abs(y))).alias("model_mape"),
+        F.avg(F.when(scored, F.abs(y - b) / F.abs(y))).alias("baseline_mape"),
+    )
+    return out.withColumn("mape_gain", F.col("baseline_mape") - F.col("model_mape"))

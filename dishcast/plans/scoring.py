@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from dishcast.functions.parsing import month0, weekday0
 from dishcast.model.demand import (
+    compare_errors,
     feature_importances,
     fit_demand_model,
     mape_by,
@@ -140,6 +141,24 @@ def eval_holdout_forecast(spark: SparkSession, folder: str, cutoff: dt.date = CU
     return predict(model, evaluation, DISH_MODEL_FEATURES).select(*SERIES, "day", "amount", "prediction")
 
 
+def per_series_gbt_scores(spark: SparkSession, folder: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Hold-out error of the boosted per-dish model per series, next to the 7-day-mean baseline.
+
+    One model is fitted on the training days of all series (as in
+    :func:`eval_holdout_forecast`) and scored on every evaluation day; each
+    series' mean absolute percentage error is then set beside that of the
+    trailing 7-day mean on the same rows, to find series where the model
+    loses to the baseline (``mape_gain`` below 0). Series with evaluation
+    rows but none scorable keep a row with null errors.
+    """
+    rows = materialize(non_null_rows(_dish_model_rows(spark, folder), [*DISH_MODEL_FEATURES, "amount"]))
+    train, evaluation = split_by_day(rows, cutoff)
+    model = fit_demand_model(train, DISH_MODEL_FEATURES, "amount")
+    scored = predict(model, evaluation, DISH_MODEL_FEATURES)
+    return compare_errors(scored, SERIES, "amount", "prediction", "mean_7d").select(
+        *SERIES, "rows_scored", "model_mape", "baseline_mape", "mape_gain")
+
+
 def _next_day_rows(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")
     nxt = next_day_features(valid, SERIES, "day", "amount", days_ahead=(1, 2))

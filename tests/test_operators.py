@@ -19,7 +19,7 @@ from dishcast.functions.parsing import (
     trim_label,
     weekday0,
 )
-from dishcast.model.demand import mape_by
+from dishcast.model.demand import compare_errors, mape_by
 from dishcast.operators.encoding import apply_series_vocabulary, apply_vocabulary, fit_vocabulary
 from dishcast.operators.history import next_day_features, sliding_totals, trailing_stats
 from dishcast.operators.shaping import split_by_day, unpivot_pairs
@@ -190,6 +190,20 @@ def test_mape_example(spark):
     assert r.mape == pytest.approx(0.15)
 
 
+def test_compare_errors_scores_both_forecasts_on_the_same_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, 100.0, 110.0, 120.0), (1, 50.0, 40.0, 50.0), (1, 0.0, 5.0, 1.0), (1, 20.0, 10.0, None),
+         (2, None, 1.0, 1.0), (2, 0.0, 1.0, 1.0)],
+        "s INT, amount DOUBLE, prediction DOUBLE, mean_7d DOUBLE")
+    got = {r.s: r for r in compare_errors(rows, ["s"]).collect()}
+    # Series 1: only the first two rows carry a label, both forecasts and a non-zero label.
+    assert got[1].rows_scored == 2
+    assert got[1].model_mape == pytest.approx((0.1 + 0.2) / 2)
+    assert got[1].baseline_mape == pytest.approx((0.2 + 0.0) / 2)
+    assert got[1].mape_gain == pytest.approx(0.1 - 0.15)
+    assert got[2].rows_scored == 0 and got[2].model_mape is None and got[2].mape_gain is None
+
+
 def test_latest_export_wins_and_merge_is_order_free(spark):
     schema = T.StructType([T.StructField(n, t) for n, t in [
         ("store_id", T.LongType()), ("dish_id", T.LongType()), ("day", T.DateType()),

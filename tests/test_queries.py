@@ -146,6 +146,17 @@ def test_models_beat_a_constant_forecast(spark, small_dir):
     assert err < dish_constant
 
 
+def test_per_series_model_scores_cover_every_evaluated_series(spark, small_dir):
+    got = {(r.store_id, r.dish_id): r for r in scoring.per_series_gbt_scores(spark, small_dir).collect()}
+    held = scoring.eval_holdout_forecast(spark, small_dir)
+    assert set(got) == {(r.store_id, r.dish_id) for r in held.select("store_id", "dish_id").distinct().collect()}
+    assert sum(r.rows_scored for r in got.values()) == held.where("amount <> 0").count()
+    for r in got.values():
+        if r.rows_scored:
+            assert math.isfinite(r.model_mape) and math.isfinite(r.baseline_mape)
+            assert r.mape_gain == pytest.approx(r.baseline_mape - r.model_mape)
+
+
 def test_recursive_model_forecast_has_every_step(spark, small_dir):
     out = scoring.recursive_gbt_forecast(spark, small_dir, steps=3)
     series = valid_dish_rows(read_table(spark, small_dir, "dish_days")).select("store_id", "dish_id").distinct()

@@ -38,10 +38,40 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS,
     counts = long.where(F.col("label").isNotNull()).groupBy(*keys, "column_name", "label").agg(
         F.count(F.lit(1)).alias("label_count")
     )
+    return rank_labels(counts, keys)
+
+
+def rank_labels(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``label_index`` to (keys, column_name, label, label_count) rows.
+
+    Ranks by count descending, ties by the label's code points ascending,
+    from 0 within each column (and series). The window runs over one row per
+    distinct label, so its partitions stay small however many rows were counted.
+    """
     w = Window.partitionBy(*keys, "column_name").orderBy(F.desc("label_count"), F.asc("label"))
     return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
 
 
+def update_vocabulary(vocab: DataFrame, added: DataFrame, removed: DataFrame,
+                      columns: Sequence[str] = LABEL_COLUMNS, keys: Sequence[str] = ()) -> DataFrame:
+    """The vocabulary of a row set after rows were added to it and removed from it.
+
+    ``vocab`` was fitted on the old rows (:func:`fit_vocabulary` output);
+    ``added`` and ``removed`` hold the rows that changed. Counts are updated
+    by the label counts of the changed rows alone and then re-ranked, which
+    equals fitting again over the new row set without reading it.
+    """
+    def counts(rows: DataFrame, sign: int) -> DataFrame:
+        fitted = fit_vocabulary(rows, columns, keys)
+        return fitted.select(*keys, "column_name", "label", (F.col("label_count") * sign).alias("label_count"))
+
+    delta = counts(added, 1).unionByName(counts(removed, -1))
+    old = vocab.select(*keys, "column_name", "label", "label_count")
+    merged = old.unionByName(delta).groupBy(*keys, "column_name", "label").agg(
+        F.sum("label_count").alias("label_count"))
+    return rank_labels(merged.where(F.col("label_count") > 0), keys)
+
+
 def _check_unseen(on_unseen: str) -> None:
     if on_unseen not in UNSEEN_MODES:
         raise ValueError(f"on_unseen must be one of {UNSEEN_MODES}, got {on_unseen!r}")

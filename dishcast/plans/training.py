@@ -89,21 +89,34 @@ def pooled_features(wide: DataFrame, cutoff: dt.date = CUTOFF, fit_on_train_only
     temperatures and amounts become null, or fail the job with
     ``on_error='raise'``.
     """
+    rows = pooled_rows(wide, on_error)
+    # Written once: both the vocabulary fit and the indexed output read it.
+    feats = materialize(trailing_stats(rows, POOLED_KEYS, "day", "amount"))
+    fit_rows = split_by_day(feats, cutoff)[0] if fit_on_train_only else feats
+    vocab = materialize(fit_vocabulary(fit_rows, LABEL_COLUMNS))
+    return pooled_output(feats, vocab, cutoff), vocab
+
+
+def pooled_rows(wide: DataFrame, on_error: str = "null") -> DataFrame:
+    """Cleaned (store, item, day) rows of raw wide rows, before lagged statistics.
+
+    Header rows are skipped, each row yields its three (dish, amount) slots,
+    and slots without an item or a valid day are dropped. Repeated rows stay.
+    """
     pairs = unpivot_pairs(drop_header_rows(wide), keep=("store_id", "date_text", "day_temp", "night_temp",
                                                          *LABEL_COLUMNS), on_error=on_error)
     rows = pairs.select(
         "store_id", trim_label("dish").alias("item"), parse_cn_date("date_text", on_error=on_error).alias("day"),
         *_context(on_error), "amount",
     ).where(F.col("item").isNotNull() & F.col("day").isNotNull())
-    rows = with_calendar(rows)
-    # Written once: both the vocabulary fit and the indexed output read it.
-    feats = materialize(trailing_stats(rows, POOLED_KEYS, "day", "amount"))
-    fit_rows = split_by_day(feats, cutoff)[0] if fit_on_train_only else feats
-    vocab = materialize(fit_vocabulary(fit_rows, LABEL_COLUMNS))
+    return with_calendar(rows)
+
+
+def pooled_output(feats: DataFrame, vocab: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Pooled feature rows with label indexes from ``vocab`` and the split, in the table's layout."""
     indexed = apply_vocabulary(feats, vocab, LABEL_COLUMNS)
-    out = label_split(indexed, cutoff).select(
+    return label_split(indexed, cutoff).select(
         *[F.col(c).cast("int") if c in ("month0", "weekday0") else F.col(c) for c in POOLED_COLUMNS])
-    return out, vocab
 
 
 def per_dish_features(dish_rows: DataFrame, cutoff: dt.date = CUTOFF,

@@ -20,7 +20,12 @@ from dishcast.functions.parsing import (
     weekday0,
 )
 from dishcast.model.demand import compare_errors, mape_by
-from dishcast.operators.encoding import apply_series_vocabulary, apply_vocabulary, fit_vocabulary
+from dishcast.operators.encoding import (
+    apply_series_vocabulary,
+    apply_vocabulary,
+    fit_vocabulary,
+    update_vocabulary,
+)
 from dishcast.operators.history import next_day_features, sliding_totals, trailing_stats
 from dishcast.operators.shaping import split_by_day, unpivot_pairs
 from dishcast.operators.upsert import latest_daily_rows, merge_latest
@@ -165,6 +170,21 @@ def test_vocabulary_ties_by_code_points(spark):
     assert got == {"z": 0, "a": 1, "b": 2, "阴": 3, "雨": 4}
 
 
+def test_updated_vocabulary_equals_refit(spark):
+    schema = "k INT, a STRING, b STRING"
+    old = [(1, "x", "p"), (1, "x", None), (2, " y", "q"), (2, "z", "q"), (3, "z", "p")]
+    removed = [(2, " y", "q"), (3, "z", "p")]
+    added = [(4, "y\u3000", "r"), (4, "w", "r"), (5, "w", None), (5, "w", "r")]
+    new = [r for r in old if r not in removed] + added
+    cols = ["a", "b"]
+    for keys in ((), ("k",)):
+        vocab = fit_vocabulary(spark.createDataFrame(old, schema), cols, keys)
+        got = update_vocabulary(vocab, spark.createDataFrame(added, schema), spark.createDataFrame(removed, schema),
+                                cols, keys)
+        want = fit_vocabulary(spark.createDataFrame(new, schema), cols, keys)
+        assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
 def test_per_series_vocabulary_and_unseen_modes(spark):
     rows = [(1, "x"), (1, "x"), (1, "y"), (2, "y"), (2, "y"), (2, "x")]
     df = spark.createDataFrame(rows, "s int, day_weather string")

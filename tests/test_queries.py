@@ -87,6 +87,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     assert refreshed.where("changed").count() > 0
 
 
+def test_pooled_refresh_equals_full_rebuild(spark, small_dir):
+    refreshed = exports.pooled_feature_refresh(spark, small_dir)
+    rebuilt = training.pooled_training_set(spark, small_dir)
+    assert refreshed.schema == rebuilt.schema
+    assert normalized_rows(refreshed.collect()) == normalized_rows(rebuilt.collect())
+
+
 def test_day_overwrite_keeps_other_days(spark, small_dir):
     rows = exports.idempotent_day_overwrite(spark, small_dir)
     expect = history_queries.trailing_stats(spark, small_dir).where(

@@ -15,20 +15,25 @@ Each parser accepts ``on_error``:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (the very end of the text): $ would also match before a
+# final line break, letting "12\n" pass as a number.
 # Localized day text: four-digit year, 年, one- or two-digit month, 月,
 # one- or two-digit day, 日, ASCII digits only.
-CN_DATE_PATTERN = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日$"
+CN_DATE_PATTERN = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日\z"
 # Receipt open time: yyyy/MM/dd HH:mm with two-digit fields.
-TICKET_TIME_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+TICKET_TIME_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 # ISO calendar day used by member visit lists.
-ISO_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Signed whole number in ASCII digits.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Decimal number as written in price lists.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_BODY = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = f"^{DECIMAL_BODY}\\z"
 # Temperature unit sign removed before the number is read.
 CELSIUS = "℃"
 # White space stripped from labels: ASCII white space and the ideographic space.
@@ -124,16 +129,17 @@ def parse_ticket_time(text: Column | str, on_error: str = "null") -> Column:
     """``yyyy/MM/dd HH:mm`` with two-digit fields → TIMESTAMP_NTZ (wall clock).
 
     Built from the parsed fields, so the value never moves with the session
-    time zone and impossible date-times become null.
+    time zone and impossible date-times become null. Once the pattern has
+    matched, every field sits at a fixed position and is cut out directly.
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TICKET_TIME_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
     parsed = F.when(
         t.rlike(TICKET_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
     return _strict(t, parsed, on_error, "time")
 
@@ -158,14 +164,49 @@ def split_pieces(text: Column | str, separator_regex: str) -> Column:
     return F.slice(pieces, F.lit(1), keep)
 
 
-def is_id_list(pieces: Column) -> Column:
-    """True when every piece is ASCII digits forming a 64-bit id."""
-    return F.forall(pieces, lambda p: p.rlike(r"^[0-9]+$") & p.try_cast("bigint").isNotNull())
+def list_pieces(text: Column | str, separator: str = ";") -> tuple[Column, Column]:
+    """``(stripped, pieces)`` of a list packed in text with a one-character ``separator``.
+
+    ``stripped`` is the text without trailing separators; ``pieces`` splits
+    it, so trailing empty pieces are dropped and leading or inner ones kept
+    (``a;;b;;`` → [a, "", b], ``;;`` → []). Unlike :func:`split_pieces` this
+    uses no lambda functions, so it stays inside generated code; the
+    stripped text lets a caller check the whole list with one pattern.
+    """
+    t = _col(text)
+    sep = re.escape(separator)
+    stripped = F.regexp_replace(t, f"(?:{sep})+\\z", "")
+    pieces = F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, sep, -1))
+    return stripped, pieces
+
 
+def id_list(text: Column | str, separator: str = ";") -> Column:
+    """The ids of a packed id list, or null unless every piece is ASCII digits forming a 64-bit id.
 
-def ids_of(pieces: Column) -> Column:
-    """Cast every piece of an id list to BIGINT."""
-    return F.transform(pieces, lambda p: p.try_cast("bigint"))
+    An empty list gives an empty array. The list is checked with one pattern
+    and cast as a whole; a piece beyond the 64-bit range casts to null and
+    fails the list.
+    """
+    stripped, pieces = list_pieces(text, separator)
+    sep = re.escape(separator)
+    ids = pieces.try_cast("array<bigint>")
+    whole = stripped.rlike(f"^[0-9]+(?:{sep}[0-9]+)*\\z") & (F.size(F.array_compact(ids)) == F.size(pieces))
+    return F.when((stripped == F.lit("")) | whole, ids)
+
+
+def ids_in_list(text: Column | str, separator: str = ";") -> Column:
+    """The pieces of a packed list that are ASCII-digit 64-bit ids, in order; other pieces are skipped."""
+    stripped, _ = list_pieces(text, separator)
+    sep = re.escape(separator)
+    found = F.regexp_extract_all(stripped, F.lit(f"(?:^|{sep})([0-9]+)(?={sep}|\\z)"), 1)
+    return F.array_compact(found.try_cast("array<bigint>"))
+
+
+def decimal_list(text: Column | str, separator: str = ";") -> Column:
+    """A packed list of decimal numbers as DOUBLE; null when the list is null, empty or has a bad piece."""
+    stripped, pieces = list_pieces(text, separator)
+    sep = re.escape(separator)
+    return F.when(stripped.rlike(f"^{DECIMAL_BODY}(?:{sep}{DECIMAL_BODY})*\\z"), pieces.try_cast("array<double>"))
 
 
 def parse_decimal(text: Column | str) -> Column:

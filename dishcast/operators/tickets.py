@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishcast.functions.parsing import (
-    ids_of,
-    is_id_list,
-    parse_decimal,
+    decimal_list,
+    id_list,
+    ids_in_list,
+    list_pieces,
     parse_ticket_time,
-    split_pieces,
     trim_label,
 )
 
@@ -39,26 +39,22 @@ def one_per_ticket(tickets: DataFrame) -> DataFrame:
 
 def item_pieces(items: Column | str = "items") -> Column:
     """Item list pieces, trailing empty pieces dropped."""
-    return split_pieces(items, ITEM_SEPARATOR)
+    return list_pieces(items, ITEM_SEPARATOR)[1]
 
 
 def item_ids_strict(items: Column | str = "items") -> Column:
     """Dish ids of a receipt, or null unless every piece is an ASCII-digit 64-bit id."""
-    pieces = item_pieces(items)
-    return F.when(is_id_list(pieces), ids_of(pieces))
+    return id_list(items, ITEM_SEPARATOR)
 
 
 def item_ids_lenient(items: Column | str = "items") -> Column:
     """Dish ids of a receipt, ignoring pieces that are not ASCII-digit 64-bit ids."""
-    pieces = F.filter(item_pieces(items), lambda p: p.rlike(r"^[0-9]+$") & p.try_cast("bigint").isNotNull())
-    return ids_of(pieces)
+    return ids_in_list(items, ITEM_SEPARATOR)
 
 
 def price_values(prices: Column | str = "prices") -> Column:
     """Unit prices as DOUBLE; null when the list is null, empty or has a bad piece."""
-    pieces = split_pieces(prices, ITEM_SEPARATOR)
-    values = F.transform(pieces, parse_decimal)
-    return F.when((F.size(pieces) > 0) & F.forall(values, lambda v: v.isNotNull()), values)
+    return decimal_list(prices, ITEM_SEPARATOR)
 
 
 def opened_at(opened: Column | str = "opened") -> Column:
@@ -74,8 +70,8 @@ def normalized_channel(channel: Column | str = "channel") -> Column:
 
 def tag_set(tags: Column | str = "tags") -> Column:
     """Distinct non-empty tags of a receipt, compared exactly."""
-    return F.array_distinct(F.filter(F.split(tags if isinstance(tags, Column) else F.col(tags), TAG_SEPARATOR, -1),
-                                     lambda t: t != F.lit("")))
+    pieces = F.split(tags if isinstance(tags, Column) else F.col(tags), TAG_SEPARATOR, -1)
+    return F.array_distinct(F.array_remove(pieces, F.lit("")))
 
 
 def daily_units(tickets: DataFrame) -> DataFrame:

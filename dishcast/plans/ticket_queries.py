@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishcast.functions.parsing import parse_iso_day, split_pieces
+from dishcast.functions.parsing import list_pieces, parse_decimal, parse_iso_day
 from dishcast.operators.history import trailing_stats as add_trailing_stats
 from dishcast.operators.sizing import broadcast_if_small
 from dishcast.operators.tickets import (
     daily_units,
     item_ids_lenient,
     item_ids_strict,
+    item_pieces,
     normalized_channel,
     one_per_ticket,
     opened_at,
@@ -50,14 +51,13 @@ def ticket_item_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sold unit of each receipt: line number, dish id and unit price."""
     t = _tickets(spark, folder).select(
         "ticket_id", "store_id", item_ids_strict("items").alias("_ids"),
-        split_pieces("prices", ";").alias("_prices"),
+        item_pieces("prices").alias("_prices"),
     ).where(F.col("_ids").isNotNull())
     lines = t.select("ticket_id", "store_id", "_prices", F.posexplode("_ids").alias("_pos", "dish_id"))
     price = F.try_element_at("_prices", F.col("_pos") + 1)
     return lines.select(
         "ticket_id", "store_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "dish_id",
-        F.when(price.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"),
-               price.try_cast("double")).alias("unit_price"),
+        parse_decimal(price).alias("unit_price"),
     )
 
 
@@ -89,7 +89,7 @@ def member_visit_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Member receipts: number of earlier visits and days since the latest one."""
     t = _tickets(spark, folder).where(F.col("visits").isNotNull()).select(
         "ticket_id", "store_id", F.to_date(opened_at("opened")).alias("_day"),
-        F.transform(split_pieces("visits", ";"), parse_iso_day).alias("_visits"),
+        F.transform(list_pieces("visits", ";")[1], parse_iso_day).alias("_visits"),
     )
     ok = t.where(F.col("_day").isNotNull() & (F.size("_visits") > 0)
                  & F.forall("_visits", lambda v: v.isNotNull()))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishcast.functions.parsing import (
+    decimal_list,
+    id_list,
+    ids_in_list,
     month0,
     parse_cn_date,
     parse_grouped_long,
@@ -135,6 +138,22 @@ def test_split_pieces_drop_trailing_empties(spark):
         ["a", "", "b"], ["", "a"], [], None]
 
 
+def test_packed_lists_without_lambdas(spark):
+    texts = ["4;9;;", ";;", "", ";4", "4;;9", "4;99999999999999999999", "4\n", "12;x;7", None, "007;5"]
+    df = spark.createDataFrame([(t,) for t in texts], "s STRING")
+    got = df.select("s", id_list("s").alias("strict"), ids_in_list("s").alias("lenient")).collect()
+    strict = {r.s: r.strict for r in got}
+    lenient = {r.s: r.lenient for r in got}
+    assert strict == {"4;9;;": [4, 9], ";;": [], "": [], ";4": None, "4;;9": None, "4;99999999999999999999": None,
+                      "4\n": None, "12;x;7": None, None: None, "007;5": [7, 5]}
+    assert lenient == {"4;9;;": [4, 9], ";;": [], "": [], ";4": [4], "4;;9": [4, 9], "4;99999999999999999999": [4],
+                       "4\n": [], "12;x;7": [12, 7], None: None, "007;5": [7, 5]}
+    prices = spark.createDataFrame([("2.5;3;;",), (";;",), ("2.5;;3",), ("1e2;.5;+1",), ("2.5\n",), (None,)], "p STRING")
+    assert [r[0] for r in prices.select(decimal_list("p")).collect()] == [[2.5, 3.0], None, None, [100.0, 0.5, 1.0],
+                                                                          None, None]
+    assert "lambda" not in df.select(id_list("s"), ids_in_list("s"))._jdf.queryExecution().analyzed().toString()
+
+
 def test_ticket_time_wall_clock(spark):
     df = spark.createDataFrame([("2021/03/07 18:30",), ("2021/02/30 10:00",), ("2021/3/07 18:30",)], "t string")
     assert [r.v for r in df.select(parse_ticket_time("t").alias("v")).collect()] == [

@@ -209,6 +209,19 @@ def decimal_list(text: Column | str, separator: str = ";") -> Column:
     return F.when(stripped.rlike(f"^{DECIMAL_BODY}(?:{sep}{DECIMAL_BODY})*\\z"), pieces.try_cast("array<double>"))
 
 
+def day_list(text: Column | str, separator: str = ";") -> Column:
+    """A packed list of ``yyyy-MM-dd`` days as DATE; null when the list is null or a piece is not a real day.
+
+    An empty list gives an empty array.
+    """
+    stripped, pieces = list_pieces(text, separator)
+    sep = re.escape(separator)
+    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    days = pieces.try_cast("array<date>")
+    whole = stripped.rlike(f"^{day}(?:{sep}{day})*\\z") & (F.size(F.array_compact(days)) == F.size(pieces))
+    return F.when((stripped == F.lit("")) | whole, days)
+
+
 def parse_decimal(text: Column | str) -> Column:
     """A decimal number such as ``2.5`` or ``3`` → DOUBLE, else null."""
     t = _col(text)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishcast.functions.parsing import list_pieces, parse_decimal, parse_iso_day
+from dishcast.functions.parsing import day_list, parse_decimal
 from dishcast.operators.history import trailing_stats as add_trailing_stats
 from dishcast.operators.sizing import broadcast_if_small
 from dishcast.operators.tickets import (
@@ -89,10 +89,9 @@ def member_visit_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Member receipts: number of earlier visits and days since the latest one."""
     t = _tickets(spark, folder).where(F.col("visits").isNotNull()).select(
         "ticket_id", "store_id", F.to_date(opened_at("opened")).alias("_day"),
-        F.transform(list_pieces("visits", ";")[1], parse_iso_day).alias("_visits"),
+        day_list("visits", ";").alias("_visits"),
     )
-    ok = t.where(F.col("_day").isNotNull() & (F.size("_visits") > 0)
-                 & F.forall("_visits", lambda v: v.isNotNull()))
+    ok = t.where(F.col("_day").isNotNull() & (F.size("_visits") > 0))
     return ok.select(
         "ticket_id", "store_id", F.size("_visits").cast("int").alias("visit_count"),
         F.array_max("_visits").alias("last_visit"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishcast.functions.parsing import (
+    day_list,
     decimal_list,
     id_list,
     ids_in_list,
@@ -152,6 +153,10 @@ def test_packed_lists_without_lambdas(spark):
     assert [r[0] for r in prices.select(decimal_list("p")).collect()] == [[2.5, 3.0], None, None, [100.0, 0.5, 1.0],
                                                                           None, None]
     assert "lambda" not in df.select(id_list("s"), ids_in_list("s"))._jdf.queryExecution().analyzed().toString()
+    visits = spark.createDataFrame([("2019-07-01;2019-07-03;",), ("2019-02-30",), ("2019-7-01",), (";;",),
+                                    ("2019-07-01;;2019-07-02",), (None,)], "v STRING")
+    assert [r[0] for r in visits.select(day_list("v")).collect()] == [[D(2019, 7, 1), D(2019, 7, 3)], None, None, [],
+                                                                      None, None]
 
 
 def test_ticket_time_wall_clock(spark):

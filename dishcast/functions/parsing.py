@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 CN_DATE_PATTERN = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日\z"
 # Receipt open time: yyyy/MM/dd HH:mm with two-digit fields.
 TICKET_TIME_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
-# ISO calendar day used by member visit lists.
-ISO_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Signed whole number in ASCII digits.
 SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Decimal number as written in price lists.
@@ -144,12 +142,6 @@ def parse_ticket_time(text: Column | str, on_error: str = "null") -> Column:
     return _strict(t, parsed, on_error, "time")
 
 
-def parse_iso_day(text: Column | str) -> Column:
-    """``yyyy-MM-dd`` with two-digit month and day → DATE, else null."""
-    t = _col(text)
-    return F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-
-
 def split_pieces(text: Column | str, separator_regex: str) -> Column:
     """Split on a regular expression and drop trailing empty pieces.
 
@@ -216,7 +208,7 @@ def day_list(text: Column | str, separator: str = ";") -> Column:
     """
     stripped, pieces = list_pieces(text, separator)
     sep = re.escape(separator)
-    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"  # ISO calendar day, two-digit month and day
     days = pieces.try_cast("array<date>")
     whole = stripped.rlike(f"^{day}(?:{sep}{day})*\\z") & (F.size(F.array_compact(days)) == F.size(pieces))
     return F.when((stripped == F.lit("")) | whole, days)

@@ -15,6 +15,8 @@ from dishcast.operators.upsert import latest_daily_rows
 from dishcast.plans import exports, history_queries, scoring, series_reports, ticket_queries, training
 from dishcast.plans.exports import features_of_daily
 from dishcast.sources.described import (
+    ColumnSpec,
+    decode_column,
     decode_columns,
     load_train_eval,
     parse_spec,
@@ -218,6 +220,17 @@ def test_described_load_decodes_ten_kinds(spark, tmp_path):
         load_train_eval(spark, spec, root, on_error="raise")[0].collect()
 
 
+def test_plain_separator_lists_decode_like_pattern_separators(spark):
+    # Made-up list cells: signs, fractions, overflow, empty and leading pieces, a trailing line break.
+    cells = ["4;9;;", ";;", "", ";4", "4;;9", "+4;-9", "1.5;.5;2e3", "4;99999999999999999999", "4\n", "x;1", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c STRING")
+    for kind in ("multi-long", "multi-double", "multi-string"):
+        plain = decode_column(F.col("c"), ColumnSpec("v", kind, separator=";"))
+        pattern = decode_column(F.col("c"), ColumnSpec("v", kind, separator="[;]"))
+        got = df.select("c", plain.alias("plain"), pattern.alias("pattern")).collect()
+        assert all(r.plain == r.pattern for r in got), [r for r in got if r.plain != r.pattern]
+
+
 def test_spec_checks(spark):
     specs = spark.createDataFrame([
         ("ok", SPEC),

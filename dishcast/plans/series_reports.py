@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dishcast.functions.parsing import trim_label
+from dishcast.functions.parsing import trim_label, weekday0
 from dishcast.operators.cleaning import valid_dish_rows
 from dishcast.operators.sizing import broadcast_if_small
 from dishcast.plans.history_queries import DIMENSION_BROADCAST_ROWS, SERIES, dish_feature_rows
@@ -161,6 +161,37 @@ SELECT tot.store_id, dl.label AS day_weather, COUNT(*) AS days, AVG(total) AS me
 FROM tot JOIN dl USING (store_id, day) GROUP BY tot.store_id, dl.label"""
 
 
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily dish sales per store and weekday, and each weekday's ratio to the store's daily mean.
+
+    Store days are (store, day) totals of non-null amounts; ``weekday0``
+    counts from Sunday = 0, as in the feature rows. ``ratio`` is the
+    weekday's mean over the mean of all the store's days (null when that is
+    null or 0). The store mean is summed from the at most seven weekday rows
+    of a store with a window, so no join is needed.
+    """
+    rows = valid_dish_rows(read_table(spark, folder, "dish_days"))
+    days = _store_days(rows).withColumn("weekday0", weekday0("day").cast("int"))
+    by_weekday = days.groupBy("store_id", "weekday0").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("total").alias("_sum"), F.count("total").alias("_n"))
+    store = Window.partitionBy("store_id")
+    store_mean = F.try_divide(F.sum("_sum").over(store).cast("double"), F.sum("_n").over(store))
+    mean_total = F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
+    return by_weekday.select(
+        "store_id", "weekday0", "days", mean_total.alias("mean_total"),
+        F.when(store_mean != 0, mean_total / store_mean).alias("ratio"))
+
+
+WEEKDAY_PROFILE_SQL = f"""WITH {VALID_DISH_ROWS},
+d AS (SELECT store_id, day, CAST(dayofweek(day) AS INTEGER) AS weekday0, SUM(amount) AS total
+      FROM valid GROUP BY store_id, day),
+s AS (SELECT store_id, AVG(total) AS store_mean FROM d GROUP BY store_id),
+w AS (SELECT store_id, weekday0, COUNT(*) AS days, AVG(total) AS mean_total FROM d GROUP BY ALL)
+SELECT w.store_id, weekday0, days, mean_total,
+       CASE WHEN store_mean <> 0 THEN mean_total / store_mean END AS ratio
+FROM w JOIN s USING (store_id)"""
+
+
 def holiday_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: mean daily dish sales on holidays versus other days, and their ratio."""
     rows = valid_dish_rows(read_table(spark, folder, "dish_days"))

@@ -79,6 +79,48 @@ SELECT store_id, dish_id, split,
 FROM s GROUP BY ALL"""
 
 
+def series_forecastability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dish series: how often it sells nothing, how much it varies, and the baseline's error.
+
+    ``zero_share`` is the share of valid rows with a known amount that sold
+    0; ``cv`` is the population standard deviation of those amounts over
+    their mean (null when the mean is null or 0); ``rows_scored`` and
+    ``baseline_mape`` score the trailing 7-day mean over all feature rows
+    of the series. Series with many zero days or a high ``cv`` and a high
+    baseline error are the ones a model has to earn its keep on. Both sides
+    are one row per series, grouped by the same key, so the join needs no
+    further shuffle of the rows.
+    """
+    dish_days = read_table(spark, folder, "dish_days")
+    rows = valid_dish_rows(dish_days).select(*SERIES, "amount")
+    spread = rows.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.try_divide(F.count_if(F.col("amount") == 0).cast("double"), F.count("amount")).alias("zero_share"),
+        F.stddev_pop("amount").alias("_sd"), F.avg("amount").alias("_mean"))
+    baseline = mape_by(dish_feature_rows(dish_days), SERIES, "amount", "mean_7d")
+    out = spread.join(baseline, list(SERIES), "left")
+    return out.select(
+        *SERIES, "rows", "zero_share",
+        F.when(F.col("_mean") != 0, F.col("_sd") / F.col("_mean")).alias("cv"),
+        F.coalesce(F.col("rows_scored"), F.lit(0)).alias("rows_scored"),
+        F.col("mape").alias("baseline_mape"))
+
+
+SERIES_FORECASTABILITY_SQL = f"""{_STATS_WITH_SPLIT},
+spread AS (SELECT store_id, dish_id, COUNT(*) AS rows,
+                  CAST(COUNT(*) FILTER (WHERE amount = 0) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS zero_share,
+                  STDDEV_POP(amount) AS sd, AVG(amount) AS m
+           FROM valid GROUP BY ALL),
+base AS (SELECT store_id, dish_id,
+           COUNT(*) FILTER (WHERE amount IS NOT NULL AND mean_7d IS NOT NULL AND amount <> 0) AS rows_scored,
+           AVG(abs(amount - mean_7d) / abs(amount))
+             FILTER (WHERE amount IS NOT NULL AND mean_7d IS NOT NULL AND amount <> 0) AS baseline_mape
+         FROM s GROUP BY ALL)
+SELECT spread.store_id, spread.dish_id, rows, zero_share, CASE WHEN m <> 0 THEN sd / m END AS cv,
+       COALESCE(rows_scored, 0) AS rows_scored, baseline_mape
+FROM spread LEFT JOIN base USING (store_id, dish_id)"""
+
+
 def mape_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the 3-, 7- and 15-day trailing-mean forecasts per split."""
     rows = _dish_stats(spark, folder)

@@ -185,6 +185,45 @@ f AS (
 SELECT * EXCLUDE (r3) FROM f WHERE r3 > 0"""
 
 
+def city_daily_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily dish sales totalled per city, with lagged statistics of those totals.
+
+    Rows are first totalled per (store, day), so a hot store is reduced
+    map-side before anything is joined; the store-day totals then take their
+    city from the stores table (broadcast after a row count) and are summed
+    per (city, day). A city day's amount is the sum of its non-null amounts,
+    null when there are none; days whose 3-day frame holds no city day are
+    left out, as for stores. Sales of stores missing from the stores table
+    belong to no city and are left out.
+    """
+    rows = valid_dish_rows(read_table(spark, folder, "dish_days"))
+    store_days = rows.groupBy("store_id", "day").agg(F.sum("amount").alias("amount"))
+    stores = read_table(spark, folder, "stores").select("store_id", "city_id")
+    city_days = store_days.join(broadcast_if_small(stores, DIMENSION_BROADCAST_ROWS, stored=True), "store_id").groupBy(
+        "city_id", "day").agg(F.sum("amount").alias("amount"))
+    feats = lagged_unique_days(city_days, ("city_id",), "day", "amount")
+    cities = read_table(spark, folder, "cities").select("city_id", "city_name")
+    out = feats.join(broadcast_if_small(cities, DIMENSION_BROADCAST_ROWS, stored=True), "city_id", "left")
+    return out.select("city_id", "city_name", "day", "amount", *STATS)
+
+
+CITY_DAILY_FEATURES_SQL = f"""WITH {VALID_DISH_ROWS},
+sd AS (SELECT store_id, day, SUM(amount) AS amount FROM valid GROUP BY ALL),
+cd AS (SELECT st.city_id, sd.day, SUM(sd.amount) AS amount FROM sd JOIN stores st USING (store_id) GROUP BY ALL),
+f AS (
+  SELECT city_id, day, amount,
+    SUM(amount) OVER w3 AS sum_3d, AVG(amount) OVER w3 AS mean_3d,
+    SUM(amount) OVER w7 AS sum_7d, AVG(amount) OVER w7 AS mean_7d,
+    SUM(amount) OVER w15 AS sum_15d, AVG(amount) OVER w15 AS mean_15d,
+    COUNT(*) OVER w3 AS r3
+  FROM cd
+  WINDOW w3 AS (PARTITION BY city_id ORDER BY day RANGE BETWEEN INTERVAL 4 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+         w7 AS (PARTITION BY city_id ORDER BY day RANGE BETWEEN INTERVAL 8 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING),
+         w15 AS (PARTITION BY city_id ORDER BY day RANGE BETWEEN INTERVAL 16 DAYS PRECEDING AND INTERVAL 2 DAYS PRECEDING))
+SELECT f.city_id, c.city_name, f.day, f.amount, sum_3d, mean_3d, sum_7d, mean_7d, sum_15d, mean_15d
+FROM f LEFT JOIN cities c USING (city_id) WHERE r3 > 0"""
+
+
 def latest_features_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' most recent day that has lagged features, with those features."""
     feats = dish_feature_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", *STATS)

@@ -267,6 +267,41 @@ SELECT c.store_id, c.dish_id, EXISTS (SELECT 1 FROM menu m WHERE m.dish_id = c.d
 FROM c WHERE NOT EXISTS (SELECT 1 FROM menu m WHERE m.dish_id = c.dish_id AND m.store_id = c.store_id)"""
 
 
+def menu_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (store, dish) on a menu, in the per-dish exports or on receipts, with where it appears.
+
+    ``on_menu``, ``exported`` and ``sold`` tell whether the store's menu lists
+    the dish, whether the store exports a daily series for it (a valid
+    per-dish row) and whether its receipts sell it (ids on receipts, each
+    receipt once). Rows with a false flag point at menu items without a
+    demand series or demand without a menu entry. The three sources are
+    tagged, stacked and reduced to one row per pair with partial
+    aggregation, so no join is needed and a hot store is reduced map-side.
+    """
+    menu = read_table(spark, folder, "menu").select("store_id", "dish_id", F.lit(1).alias("_src"))
+    exported = valid_dish_rows(read_table(spark, folder, "dish_days")).select(
+        "store_id", "dish_id", F.lit(2).alias("_src"))
+    sold = _tickets(spark, folder).select(
+        "store_id", F.explode(item_ids_lenient("items")).alias("dish_id"), F.lit(3).alias("_src"))
+    tagged = menu.unionByName(exported).unionByName(sold).where(
+        F.col("store_id").isNotNull() & F.col("dish_id").isNotNull())
+    return tagged.groupBy("store_id", "dish_id").agg(
+        F.bool_or(F.col("_src") == 1).alias("on_menu"),
+        F.bool_or(F.col("_src") == 2).alias("exported"),
+        F.bool_or(F.col("_src") == 3).alias("sold"),
+    )
+
+
+MENU_COVERAGE_SQL = f"""WITH {VALID_DISH_ROWS}, {DEDUPED_TICKETS},
+s AS (SELECT store_id, TRY_CAST(x AS BIGINT) AS dish_id
+      FROM (SELECT store_id, UNNEST({_pieces_sql('items')}) AS x FROM t WHERE items IS NOT NULL)
+      WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL),
+a AS (SELECT store_id, dish_id, 1 AS src FROM menu UNION ALL SELECT store_id, dish_id, 2 FROM valid
+      UNION ALL SELECT store_id, dish_id, 3 FROM s)
+SELECT store_id, dish_id, BOOL_OR(src = 1) AS on_menu, BOOL_OR(src = 2) AS exported, BOOL_OR(src = 3) AS sold
+FROM a WHERE store_id IS NOT NULL AND dish_id IS NOT NULL GROUP BY ALL"""
+
+
 def approx_distinct_dishes(spark: SparkSession, folder: str, relative_error: float | None = None) -> DataFrame:
     """Distinct dishes sold per store and month from receipts.
 

@@ -288,6 +288,36 @@ def test_range_frames_equal_window_joins_for_any_rows(spark):
     check()
 
 
+def test_pooled_refresh_equals_rebuild_for_any_batch(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from dishcast.plans.exports import refresh_pooled
+
+    # Made-up pooled rows: series key, day offset, amount, one label column, and the batch they arrive in.
+    row = st.tuples(st.integers(1, 2), st.integers(0, 40), st.one_of(st.none(), st.integers(0, 9).map(float)),
+                    st.sampled_from([None, "晴", "雨", " 晴"]), st.booleans())
+
+    def features(rows):
+        return trailing_stats(rows, ["k"])
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=50))
+    def check(rows):
+        data = [(k, D(2021, 1, 1) + dt.timedelta(days=d), a, w, late) for k, d, a, w, late in rows]
+        df = spark.createDataFrame(data, "k int, day date, amount double, w string, late boolean")
+        before, batch = df.where(~F.col("late")).drop("late"), df.where("late").drop("late")
+        feats = features(before)
+        _, refreshed, vocab = refresh_pooled(before, feats, fit_vocabulary(feats, ["w"]), batch, ("k",), ["w"])
+        full = features(df.drop("late"))
+        assert sorted(map(tuple, refreshed.select(*full.columns).collect()), key=repr) == sorted(
+            map(tuple, full.collect()), key=repr)
+        want = fit_vocabulary(full, ["w"])
+        assert sorted(vocab.select(*want.columns).collect()) == sorted(want.collect())
+
+    check()
+
+
 def test_one_series_vocabulary_equals_pooled(spark):
     rows = [(1, w) for w in ["晴", "晴", "雨", "阴", "阴", "晴 ", None, "雪"]]
     df = spark.createDataFrame(rows, "s int, day_weather string")

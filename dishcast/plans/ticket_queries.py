@@ -272,16 +272,18 @@ def menu_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
     ``on_menu``, ``exported`` and ``sold`` tell whether the store's menu lists
     the dish, whether the store exports a daily series for it (a valid
-    per-dish row) and whether its receipts sell it (ids on receipts, each
-    receipt once). Rows with a false flag point at menu items without a
-    demand series or demand without a menu entry. The three sources are
-    tagged, stacked and reduced to one row per pair with partial
-    aggregation, so no join is needed and a hot store is reduced map-side.
+    per-dish row) and whether its receipts sell it (its id on a receipt row
+    of the store). A flag is an existence test, so re-delivered receipt
+    copies add nothing and the receipts need no deduplication shuffle. Rows
+    with a false flag point at menu items without a demand series or demand
+    without a menu entry. The three sources are tagged, stacked and reduced
+    to one row per pair with partial aggregation, so no join is needed and a
+    hot store is reduced map-side.
     """
     menu = read_table(spark, folder, "menu").select("store_id", "dish_id", F.lit(1).alias("_src"))
     exported = valid_dish_rows(read_table(spark, folder, "dish_days")).select(
         "store_id", "dish_id", F.lit(2).alias("_src"))
-    sold = _tickets(spark, folder).select(
+    sold = read_table(spark, folder, "tickets").select(
         "store_id", F.explode(item_ids_lenient("items")).alias("dish_id"), F.lit(3).alias("_src"))
     tagged = menu.unionByName(exported).unionByName(sold).where(
         F.col("store_id").isNotNull() & F.col("dish_id").isNotNull())
@@ -292,9 +294,9 @@ def menu_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-MENU_COVERAGE_SQL = f"""WITH {VALID_DISH_ROWS}, {DEDUPED_TICKETS},
+MENU_COVERAGE_SQL = f"""WITH {VALID_DISH_ROWS},
 s AS (SELECT store_id, TRY_CAST(x AS BIGINT) AS dish_id
-      FROM (SELECT store_id, UNNEST({_pieces_sql('items')}) AS x FROM t WHERE items IS NOT NULL)
+      FROM (SELECT store_id, UNNEST({_pieces_sql('items')}) AS x FROM tickets WHERE items IS NOT NULL)
       WHERE regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL),
 a AS (SELECT store_id, dish_id, 1 AS src FROM menu UNION ALL SELECT store_id, dish_id, 2 FROM valid
       UNION ALL SELECT store_id, dish_id, 3 FROM s)

@@ -309,10 +309,11 @@ def approx_distinct_dishes(spark: SparkSession, folder: str, relative_error: flo
 
     By default the count is exact: (store, month, dish) triples are
     deduplicated map-side and counted, which is cheap because the key space is
-    bounded by the menus. With ``relative_error`` it is a HyperLogLog++
+    bounded by the menus. A re-delivered receipt adds no new triple, so the
+    receipts are read as they are, without a deduplication shuffle. With ``relative_error`` it is a HyperLogLog++
     estimate (``approx_count_distinct``), for dish spaces too large to count.
     """
-    t = _tickets(spark, folder).select(
+    t = read_table(spark, folder, "tickets").select(
         "store_id", F.trunc(opened_at("opened"), "month").alias("month"),
         F.explode(item_ids_lenient("items")).alias("dish_id"),
     ).where(F.col("month").isNotNull())
@@ -322,9 +323,9 @@ def approx_distinct_dishes(spark: SparkSession, folder: str, relative_error: flo
     return t.distinct().groupBy("store_id", "month").agg(F.count(F.lit(1)).alias("dishes"))
 
 
-APPROX_DISTINCT_DISHES_SQL = f"""WITH {DEDUPED_TICKETS},
+APPROX_DISTINCT_DISHES_SQL = f"""WITH
 u AS (SELECT store_id, CAST(date_trunc('month', {ticket_time('opened')}) AS DATE) AS month,
-             UNNEST({_pieces_sql('items')}) AS x FROM t WHERE items IS NOT NULL)
+             UNNEST({_pieces_sql('items')}) AS x FROM tickets WHERE items IS NOT NULL)
 SELECT store_id, month, COUNT(DISTINCT TRY_CAST(x AS BIGINT)) AS dishes FROM u
 WHERE month IS NOT NULL AND regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL GROUP BY ALL"""
 

@@ -10,9 +10,14 @@ the result does not depend on how documents are dealt to batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishcast.llm.words import NOT_SPACE, find_words, slices
 from dishcast.operators.sizing import broadcast_if_small
 from dishcast.tables import fresh_dir
 
@@ -21,15 +26,28 @@ RUNS_PER_LEVEL = 2
 BATCHES = 4
 #: Frequent keys (16 bytes each) that are broadcast at most; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _KEY = ["h1", "h2"]
+_NOT_BREAK = np.arange(256) != 10
+
 
+def line_keys(data: np.ndarray, offsets: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
+    """Text number, line number and two hashes of every line key of ``min_length`` characters or more.
 
-def line_key(line: Column) -> Column:
-    """A line without ASCII white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
-    plain = F.length(bare) == F.octet_length(bare)  # ASCII alone: the fast function does the same
-    return F.when(plain, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
+    A key is the line without ASCII white space at its ends and with A-Z in
+    lower case. Empty keys never come out.
+    """
+    lines = find_words(data, offsets, _NOT_BREAK)
+    breaks = np.flatnonzero(data == 10)
+    text = np.repeat(np.arange(len(offsets) - 1), lines.counts())
+    place = np.searchsorted(breaks, lines.starts) - np.searchsorted(breaks, offsets)[text]
+    for edge, step, at in ((lines.starts, 1, 0), (lines.ends, -1, -1)):
+        rest = np.arange(len(edge))
+        while len(rest := rest[(lines.starts[rest] < lines.ends[rest]) & ~NOT_SPACE[lines.data[edge[rest] + at]]]):
+            edge[rest] += step
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    kept = np.flatnonzero(characters[lines.ends] - characters[lines.starts] >= max(min_length, 1))
+    lines.starts, lines.ends = lines.starts[kept], lines.ends[kept]
+    return text[kept], place[kept], lines.hashes(), lines.hashes(seed=1)
 
 
 class LineRuns:
@@ -88,18 +106,23 @@ def drop_frequent_lines(documents: DataFrame, *, min_documents: int = 10, min_le
     folder = fresh_dir(spark, "line-runs")
     rows = documents.drop("n_lines", "n_dropped").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     row_key = F.xxhash64("doc_id", "text")  # equal rows lose the same lines
-    lines = rows.select(
-        row_key.alias("row_key"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line")
-    ).select("row_key", "doc_id", "at", line_key(F.col("line")).alias("key"))
-    lines.where(F.length("key") >= min_length).select(
-        "row_key",
-        "doc_id",
-        "at",
-        F.xxhash64("key").alias("h1"),
-        F.xxhash64(F.lit(1), "key").alias("h2"),
-        F.pmod("row_key", F.lit(batches)).alias("batch"),
-    ).write.partitionBy("batch").parquet(f"{folder}/lines")
-    stored = spark.read.schema("row_key bigint, at int, h1 bigint, h2 bigint, batch bigint, doc_id " + documents.schema["doc_id"].dataType.simpleString()).parquet(f"{folder}/lines")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in slices(batch["text"]):
+                text, place, *hashes = line_keys(data, offsets, min_length)
+                owner = [batch[name].take(pa.array(text + row)) for name in ("row_key", "doc_id")]
+                yield pa.record_batch(
+                    [*owner, pa.array(place.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
+                    ["row_key", "doc_id", "at", *_KEY],
+                )
+
+    lines = rows.select(row_key.alias("row_key"), "doc_id", "text").mapInArrow(
+        keys, f"row_key bigint, doc_id {kind}, at int, h1 bigint, h2 bigint"
+    )
+    lines.withColumn("batch", F.pmod("row_key", F.lit(batches))).write.partitionBy("batch").parquet(f"{folder}/lines")
+    stored = spark.read.schema("row_key bigint, at int, h1 bigint, h2 bigint, batch bigint, doc_id " + kind).parquet(f"{folder}/lines")
 
     runs = LineRuns(spark, folder, min_documents)
     for batch in range(batches):
@@ -134,7 +157,7 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 KEPT_LINES_SQL = r"""
 WITH lines AS (
   SELECT doc_id, UNNEST(string_split(COALESCE(text, ''), chr(10))) AS line,
-         UNNEST(range(len(string_split(COALESCE(text, ''), chr(10))))) AS at
+         UNNEST(range(len(string_split(COALESCE(text, ''), chr(10))))) AS place
   FROM documents),
 keyed AS (
   SELECT *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
@@ -143,6 +166,6 @@ keyed AS (
 frequent AS (
   SELECT key FROM keyed WHERE length(key) >= 1 GROUP BY key HAVING COUNT(DISTINCT doc_id) >= 10)
 SELECT doc_id, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE key IN (SELECT key FROM frequent)) AS n_dropped,
-       sha256(COALESCE(string_agg(line, chr(10) ORDER BY at) FILTER (WHERE key NOT IN (SELECT key FROM frequent)), '')) AS kept_sha256
+       sha256(COALESCE(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE key NOT IN (SELECT key FROM frequent)), '')) AS kept_sha256
 FROM keyed GROUP BY doc_id
 """

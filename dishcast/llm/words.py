@@ -64,13 +64,13 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self, most: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``most`` bytes."""
+    def hashes(self, most: int | None = None, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``most`` bytes; each seed gives another hash."""
         lengths = self.ends - self.starts
         if most is not None:
             lengths = np.minimum(lengths, most)
         blocks = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
-        out = mix(lengths.astype(np.uint64) * _MIX)
+        out = mix(lengths.astype(np.uint64) * _MIX + np.uint64(seed))
         rest, at, left = None, self.starts, lengths
         while len(left):
             take = np.minimum(left, 8).astype(np.uint64)
@@ -85,7 +85,7 @@ class Words:
                 rest, at, left = rest[more], at[more] + 8, left[more] - 8
         for i in np.flatnonzero(lengths > LONG_WORD):
             word = self.data[self.starts[i] : self.starts[i] + lengths[i]].tobytes()
-            out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+            out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8, salt=bytes([seed])).digest(), "little")
         return out
 
 

@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SMALL_GROUP = 32
 BLOCK_SETS = 256
-BUCKET_BITS = 20
+BUCKET_BITS = 19
 #: Ids of candidate documents that are broadcast at most to fetch their texts.
 BROADCAST_IDS = 2_000_000
 
@@ -80,9 +80,9 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
                 hashes, _ = shingle_sets(data, offsets)
                 for order in (0, 1):
                     total[order] += np.bincount(buckets(hashes, order), minlength=1 << BUCKET_BITS)
-        yield pa.record_batch([pa.array([total.astype("<i8").tobytes()], pa.binary())], ["counts"])
+        yield pa.record_batch([pa.array([total.astype("<u4").tobytes()], pa.binary())], ["counts"])
 
-    arrays = texts.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], "<i8"))
+    arrays = texts.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], "<u4"))
     if arrays.getNumPartitions() == 0:
         return np.zeros((2, 1 << BUCKET_BITS), np.int64)
     return arrays.treeReduce(lambda a, b: a + b, 2).reshape(2, -1)
@@ -223,7 +223,7 @@ def similar_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFr
                 yield pa.record_batch([batch["node"].slice(row, end - row), pa.array(lists, pa.binary())], ["node", "shingles"])
 
     found = texts.join(broadcast_if_small(sources, BROADCAST_IDS), "doc_id").select("node", "text").mapInArrow(sets, "node bigint, shingles binary")
-    found.dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    found.write.parquet(f"{folder}/sets")
     found = spark.read.parquet(f"{folder}/sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

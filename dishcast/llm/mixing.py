@@ -1,10 +1,14 @@
 """Mixing documents to target weights of domains they belong to in part.
 
-A naive Bayes classifier learns domains from a labelled table and gives every
-document its membership in each. Projected-gradient least squares then finds a
-rate for each document so that the expected tokens of each domain match the
-targets. A step needs one sum for each domain over all documents, so only those
-sums reach the driver. Everything runs as DataFrame expressions.
+A Gaussian naive Bayes classifier learns domains from a labelled table by how
+often a text uses some common characters, and gives every document its
+membership in each. Projected-gradient least squares then finds a rate for each
+document so that the expected tokens of each domain match the targets. A step
+needs one sum for each domain over all documents, so only those sums reach the
+driver.
+
+Memberships and rates are plain column expressions of a row: nothing is
+shuffled but sums, and equal rows get equal rates.
 """
 
 from __future__ import annotations
@@ -18,85 +22,85 @@ from dishcast.operators.sizing import materialize
 
 #: Labelled documents that the classifier learns from at most.
 LABELLED_ROWS = 10_000
-#: Words that the classifier uses at most, those that tell domains apart most often.
-VOCABULARY = 4096
-#: Words of a text are not independent, so each counts only in part.
+#: Characters whose shares in a text tell domains apart: punctuation, and common letters of either case.
+CHARACTERS = " ,.!|*#%EAeaot"
+#: Shares of characters are not independent, so each counts only in part.
 EVIDENCE = 0.25
+#: Least spread of a share's logarithm within a domain.
+LEAST_SPREAD = 0.1
 ROUNDS = 30
 CLOSE_ENOUGH = 0.002
-_MARK = "\u0001"  # stands for the document itself among its words
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ", -1))
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def word_weights(documents: DataFrame, labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> DataFrame:
-    """(word, w0, w1, ...): how much a word speaks for each domain, for at most ``VOCABULARY`` words.
+def character_shares() -> list[Column]:
+    """The logarithm of each character's count for a thousand bytes of text, from 0."""
+    size = F.octet_length(_text())
+    count = lambda c: size - F.octet_length(F.replace(_text(), F.lit(c), F.lit("")))
+    return [F.log1p(1000.0 * count(c) / F.greatest(size, F.lit(1))) for c in CHARACTERS]
 
-    The row of the mark holds the log shares of the domains.
+
+def token_count() -> Column:
+    """Runs of characters between spaces; none in an empty text."""
+    spaces = F.octet_length(_text()) - F.octet_length(F.replace(_text(), F.lit(" "), F.lit("")))
+    return F.when(_text() == "", 0).otherwise(spaces + 1).cast("long")
+
+
+def fit_memberships(documents: DataFrame, labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> list[Column]:
+    """One column for each domain with a document's membership in it, learned from ``labelled`` (doc_id, domain).
+
+    Memberships of a document add up to 1. Domains without labelled documents
+    are as likely as one document makes them, whatever the text.
     """
     known = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most ``rows`` keys
-    words = texts.select("domain", F.explode(F.concat(F.array(F.lit(_MARK)), _words(F.col("text")))).alias("word"))
-    counts = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{k}") for k, d in enumerate(domains)]
-    seen = materialize(words.groupBy("word").agg(*counts))
-    sizes = seen.where(F.col("word") == _MARK).head() or [None, *[0] * len(domains)]
-    logs = [F.log((F.col(f"n{k}") + 0.5) / F.lit(sizes[k + 1] + 1.0)) for k in range(len(domains))]
-    total = sum(sizes[1:]) + len(domains)
-    shares = [F.log(F.lit((n + 1.0) / total)) for n in sizes[1:]]
-    mean = reduce(Column.__add__, logs) / len(logs)
-    use = reduce(Column.__add__, (F.col(f"n{k}") for k in range(len(domains)))) * (F.greatest(*logs, *logs[:1]) - F.least(*logs, *logs[:1]))
-    chosen = seen.where(F.col("word") != _MARK).orderBy(use.desc(), "word").limit(VOCABULARY)
-    weights = chosen.select("word", *(((log - mean) * EVIDENCE).alias(f"w{k}") for k, log in enumerate(logs)))
-    mark = documents.sparkSession.range(1).select(F.lit(_MARK).alias("word"), *(s.alias(f"w{k}") for k, s in enumerate(shares)))
-    return weights.union(mark)
-
-
-def memberships(documents: DataFrame, weights: DataFrame, domains: list[str]) -> DataFrame:
-    """(doc_id, row_key, n_tokens, copies, p0, p1, ...): each document's share in each domain.
-
-    ``row_key`` is a hash of id and text; equal rows come out once, with their number as ``copies``.
-    """
-    rows = documents.select("doc_id", row_key().alias("row_key"), F.split(F.coalesce("text", F.lit("")), " ", -1).alias("words"))
-    words = rows.select(
-        "doc_id",
-        "row_key",
-        F.size(F.array_remove("words", "")).alias("n_tokens"),
-        F.explode(F.concat(F.array(F.lit(_MARK)), F.array_distinct("words"))).alias("word"),
-    )
-    sums = words.join(F.broadcast(weights), "word").groupBy("doc_id", "row_key", "n_tokens").agg(  # at most VOCABULARY + 1 rows
-        F.count(F.when(F.col("word") == _MARK, 1)).alias("copies"), *(F.sum(f"w{k}").alias(f"s{k}") for k in range(len(domains)))
-    )
-    scores = [F.col(f"s{k}") / F.col("copies") for k in range(len(domains))]
-    top = F.greatest(*scores, *scores[:1])
-    each = [F.exp(s - top) for s in scores]
-    return sums.select(
-        "doc_id", "row_key", F.col("n_tokens").cast("long"), "copies", *((e / reduce(Column.__add__, each)).alias(f"p{k}") for k, e in enumerate(each))
-    )
+    shares = texts.select("domain", *(x.alias(f"x{k}") for k, x in enumerate(character_shares())))
+    moments = [f(f"x{k}").alias(f"{name}{k}") for k in range(len(CHARACTERS)) for name, f in (("m", F.avg), ("s", F.stddev_pop))]
+    seen = {r["domain"]: r for r in shares.groupBy("domain").agg(F.count("*").alias("n"), *moments).collect()}  # a row for each domain
+    total = sum(r["n"] for r in seen.values()) + len(domains)
+    scores = []
+    for domain in domains:
+        row = seen.get(domain)
+        score = F.lit(0.0)
+        for k in range(len(CHARACTERS) if row else 0):
+            spread = max(row[f"s{k}"], LEAST_SPREAD)
+            away = (F.col(f"x{k}") - F.lit(row[f"m{k}"])) / F.lit(spread)
+            score = score - away * away / 2 - F.log(F.lit(spread))
+        scores.append(score * EVIDENCE + F.log(F.lit(((row["n"] if row else 0) + 1) / total)))
+    return scores
+
+
+def memberships(documents: DataFrame, scores: list[Column]) -> DataFrame:
+    """The documents' ids with their tokens and their membership in each domain: (doc_id, row_key, n_tokens, p0, p1, ...)."""
+    rows = documents.select("doc_id", row_key().alias("row_key"), token_count().alias("n_tokens"), *(x.alias(f"x{k}") for k, x in enumerate(character_shares())))
+    rows = rows.select("doc_id", "row_key", "n_tokens", *(s.alias(f"s{k}") for k, s in enumerate(scores)))
+    columns = [F.col(f"s{k}") for k in range(len(scores))]
+    each = [F.exp(s - F.greatest(*columns, *columns[:1])) for s in columns]
+    return rows.select("doc_id", "row_key", "n_tokens", *((e / reduce(Column.__add__, each)).alias(f"p{k}") for k, e in enumerate(each)))
 
 
 def row_key() -> Column:
-    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    return F.xxhash64("doc_id", _text())
 
 
 def mixing_rates(
     documents: DataFrame, labelled: DataFrame, targets: dict[str, float], *, least: float = 0.0, most: float = 4.0
 ) -> DataFrame:
-    """Fit a rate between ``least`` and ``most`` for each document: (doc_id, row_key, n_tokens, copies, rate, membership).
+    """Fit a rate between ``least`` and ``most`` for each document: (doc_id, row_key, n_tokens, rate, membership).
 
     ``labelled`` has (doc_id, domain); ``targets`` gives the share of all
     tokens that each domain shall have. The total is the smallest for which no
     domain needs fewer tokens than it has. Where bounds keep a target out of
-    reach, the rates are the closest found. Documents without words keep rate 1
-    within the bounds; an empty table gives no rows.
+    reach, the rates are the closest found. One row comes out for each row that
+    goes in; null texts count as empty and have no tokens.
     """
     domains = sorted(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
-    weights = materialize(word_weights(documents, labelled, domains))
-    fitted = materialize(memberships(documents, weights, domains))
-    tokens = F.col("n_tokens") * F.col("copies")
-    expected = lambda rate: [F.coalesce(F.sum(tokens * rate * F.col(f"p{k}")), F.lit(0.0)) for k in range(len(domains))]
+    fitted = materialize(memberships(documents, fit_memberships(documents, labelled, domains)))
+    expected = lambda rate: [F.coalesce(F.sum(F.col("n_tokens") * rate * F.col(f"p{k}")), F.lit(0.0)) for k in range(len(domains))]
     rate = F.lit(min(max(1.0, least), most))
     now = start = fitted.agg(*expected(F.lit(1.0))).head()
     total = max((have / share for have, share in zip(start, goal) if share > 0), default=0.0)
@@ -109,23 +113,23 @@ def mixing_rates(
         rate = F.least(F.lit(most), F.greatest(F.lit(least), rate - step))
         now = fitted.agg(*expected(rate)).head()
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*(f"p{k}" for k in range(len(domains)))))
-    return fitted.select("doc_id", "row_key", "n_tokens", "copies", rate.alias("rate"), membership.alias("membership"))
+    return fitted.select("doc_id", "row_key", "n_tokens", rate.alias("rate"), membership.alias("membership"))
 
 
 def mix_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat each document as often as its rate says; a fraction is decided by a hash of the document."""
     part = F.pmod(F.xxhash64(F.lit("mix"), "m.row_key"), F.lit(1_000_000)) / 1_000_000
     times = F.floor(F.col("m.rate") + part).cast("int")
+    once = rates.groupBy("doc_id", "row_key").agg(F.first("rate").alias("rate"))  # equal rows have equal rates
     joined = documents.withColumn("_row_key", row_key()).alias("d").join(
-        rates.select("doc_id", "row_key", "rate").alias("m"),
-        (F.col("d._row_key") == F.col("m.row_key")) & F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")),
+        once.alias("m"), (F.col("d._row_key") == F.col("m.row_key")) & F.col("d.doc_id").eqNullSafe(F.col("m.doc_id"))
     )
     repeated = joined.select(*(F.col(f"d.`{c}`") for c in documents.columns), F.explode(F.array_repeat(F.lit(0), times)).alias("_turn"))
     return repeated.drop("_turn")
 
 
 #: Token shares of well and badly written documents (labels 1 and 0).
-QUALITY_TARGETS = {"1": 0.95, "0": 0.05}
+QUALITY_TARGETS = {"1": 0.9, "0": 0.1}
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +138,6 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates at which all ``documents`` give nineteen tokens of good text for one of poor text, each at least once."""
+    """Rates at which all ``documents`` give nine tokens of good text for one of poor text, each at least once."""
     rates = mixing_rates(spark.read.parquet(f"{folder}/documents.parquet"), quality_labels(spark, folder), QUALITY_TARGETS, least=1.0)
-    return rates.select("doc_id", "n_tokens", "rate", "membership", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")
+    return rates.select("doc_id", "n_tokens", "rate", "membership")

@@ -167,7 +167,7 @@ def list_pieces(text: Column | str, separator: str = ";") -> tuple[Column, Colum
     """
     t = _col(text)
     sep = re.escape(separator)
-    stripped = F.regexp_replace(t, f"(?:{sep})+\\z", "")
+    stripped = F.regexp_replace(t, f"(?:{sep})++\\z", "")
     pieces = F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, sep, -1))
     return stripped, pieces
 
@@ -175,14 +175,15 @@ def list_pieces(text: Column | str, separator: str = ";") -> tuple[Column, Colum
 def id_list(text: Column | str, separator: str = ";") -> Column:
     """The ids of a packed id list, or null unless every piece is ASCII digits forming a 64-bit id.
 
-    An empty list gives an empty array. The list is checked with one pattern
+    An empty list gives an empty array. The list is checked with one pattern,
+    possessive so that a list of any length needs no stack for going back,
     and cast as a whole; a piece beyond the 64-bit range casts to null and
     fails the list.
     """
     stripped, pieces = list_pieces(text, separator)
     sep = re.escape(separator)
     ids = pieces.try_cast("array<bigint>")
-    whole = stripped.rlike(f"^[0-9]+(?:{sep}[0-9]+)*\\z") & (F.size(F.array_compact(ids)) == F.size(pieces))
+    whole = stripped.rlike(f"^[0-9]++(?:{sep}[0-9]++)*+\\z") & (F.size(F.array_compact(ids)) == F.size(pieces))
     return F.when((stripped == F.lit("")) | whole, ids)
 
 
@@ -198,7 +199,7 @@ def decimal_list(text: Column | str, separator: str = ";") -> Column:
     """A packed list of decimal numbers as DOUBLE; null when the list is null, empty or has a bad piece."""
     stripped, pieces = list_pieces(text, separator)
     sep = re.escape(separator)
-    return F.when(stripped.rlike(f"^{DECIMAL_BODY}(?:{sep}{DECIMAL_BODY})*\\z"), pieces.try_cast("array<double>"))
+    return F.when(stripped.rlike(f"^{DECIMAL_BODY}(?:{sep}{DECIMAL_BODY})*+\\z"), pieces.try_cast("array<double>"))
 
 
 def day_list(text: Column | str, separator: str = ";") -> Column:
@@ -210,7 +211,7 @@ def day_list(text: Column | str, separator: str = ";") -> Column:
     sep = re.escape(separator)
     day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"  # ISO calendar day, two-digit month and day
     days = pieces.try_cast("array<date>")
-    whole = stripped.rlike(f"^{day}(?:{sep}{day})*\\z") & (F.size(F.array_compact(days)) == F.size(pieces))
+    whole = stripped.rlike(f"^{day}(?:{sep}{day})*+\\z") & (F.size(F.array_compact(days)) == F.size(pieces))
     return F.when((stripped == F.lit("")) | whole, days)
 
 

@@ -29,11 +29,11 @@ def one_per_ticket(tickets: DataFrame) -> DataFrame:
     """Keep one row per ``ticket_id``: the copy exported last (ties: greatest row).
 
     Deterministic whatever the partitioning, since the choice is an aggregate
-    over an ordering of the whole row.
+    over an ordering of the whole row. Select the needed columns first, as all
+    that are there are read and shuffled.
     """
-    others = [c for c in tickets.columns if c != "ticket_id"]
-    order = F.struct(F.col("exported_at"), *[F.col(c) for c in others if c != "exported_at"])
-    agg = tickets.groupBy("ticket_id").agg(F.max_by(F.struct(*others), order).alias("_t"))
+    others = [c for c in tickets.columns if c not in ("ticket_id", "exported_at")]
+    agg = tickets.groupBy("ticket_id").agg(F.max(F.struct("exported_at", *others)).alias("_t"))
     return agg.select("ticket_id", "_t.*").select(*tickets.columns)
 
 
@@ -82,7 +82,7 @@ def daily_units(tickets: DataFrame) -> DataFrame:
     computed as a per-ticket count first, then a sum, instead of a distinct
     aggregate.
     """
-    t = one_per_ticket(tickets).select(
+    t = one_per_ticket(tickets.select("ticket_id", "store_id", "opened", "items", "exported_at")).select(
         "ticket_id", "store_id", F.to_date(opened_at("opened")).alias("day"),
         item_ids_strict("items").alias("_ids"),
     ).where(F.col("day").isNotNull() & F.col("_ids").isNotNull())

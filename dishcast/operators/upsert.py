@@ -3,7 +3,7 @@
 A day can be exported again later with another amount (a correction), and a
 line can be delivered twice. The current row of a key is the one with the
 latest ``exported_at``; among rows tied on it, the larger amount wins, nulls
-last. The choice is an aggregate (``max_by`` over an ordering struct), so it
+last. The choice is an aggregate (the greatest ordering struct), so it
 is the same whatever the order or batching of the input, and a repeated
 delivery of the same rows changes nothing but the version count.
 """
@@ -41,12 +41,12 @@ def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
     """
     typed = typed_temperatures(trimmed_labels(valid_rows))
     values = list(values or [c for c in DAILY_VALUES if c in typed.columns])
-    order = F.struct(_preference(), *[F.col(c) for c in values])
+    row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
     agg = typed.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), order).alias("_row"),
+        F.max(row).alias("_row"),
         F.count(F.lit(1)).alias("versions"),
     )
-    return agg.select(*keys, "_row.*", "versions")
+    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAILY_KEY) -> DataFrame:
@@ -59,9 +59,9 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAI
     """
     values = [c for c in current.columns if c not in (*keys, "versions")]
     both = current.unionByName(batch.select(*current.columns))
-    order = F.struct(_preference(), *[F.col(c) for c in values])
+    row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
     agg = both.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), order).alias("_row"),
+        F.max(row).alias("_row"),
         F.sum("versions").alias("versions"),
     )
-    return agg.select(*keys, "_row.*", "versions")
+    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")

@@ -33,8 +33,9 @@ from dishcast.tables import fresh_dir, read_table
 TOTAL_TOLERANCE = 0.01
 
 
-def _tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return one_per_ticket(read_table(spark, folder, "tickets"))
+def _tickets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Each receipt once, with its id, export time and the columns asked for; others are not read."""
+    return one_per_ticket(read_table(spark, folder, "tickets").select("ticket_id", "exported_at", *columns))
 
 
 def _pieces_sql(c: str, sep: str = ";") -> str:
@@ -49,7 +50,7 @@ DEDUPED_TICKETS = """t AS (SELECT * FROM tickets QUALIFY ROW_NUMBER() OVER (
 
 def ticket_item_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sold unit of each receipt: line number, dish id and unit price."""
-    t = _tickets(spark, folder).select(
+    t = _tickets(spark, folder, "store_id", "items", "prices").select(
         "ticket_id", "store_id", item_ids_strict("items").alias("_ids"),
         item_pieces("prices").alias("_prices"),
     ).where(F.col("_ids").isNotNull())
@@ -76,7 +77,7 @@ FROM l"""
 
 def ticket_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts per store and tag; a tag repeated within a receipt counts once."""
-    t = _tickets(spark, folder).select("store_id", "ticket_id", F.explode(tag_set("tags")).alias("tag"))
+    t = _tickets(spark, folder, "store_id", "tags").select("store_id", "ticket_id", F.explode(tag_set("tags")).alias("tag"))
     return t.groupBy("store_id", "tag").agg(F.count(F.lit(1)).alias("tickets"))
 
 
@@ -87,7 +88,7 @@ SELECT store_id, tag, COUNT(*) AS tickets FROM x WHERE tag <> '' GROUP BY ALL"""
 
 def member_visit_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Member receipts: number of earlier visits and days since the latest one."""
-    t = _tickets(spark, folder).where(F.col("visits").isNotNull()).select(
+    t = _tickets(spark, folder, "store_id", "opened", "visits").where(F.col("visits").isNotNull()).select(
         "ticket_id", "store_id", F.to_date(opened_at("opened")).alias("_day"),
         day_list("visits", ";").alias("_visits"),
     )
@@ -111,7 +112,7 @@ FROM v WHERE d IS NOT NULL AND len(days) > 0 AND len(list_filter(days, lambda x:
 
 def hourly_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts, guests and revenue per store, day and hour of opening."""
-    t = _tickets(spark, folder).withColumn("_ts", opened_at("opened")).where(F.col("_ts").isNotNull())
+    t = _tickets(spark, folder, "store_id", "opened", "covers", "total").withColumn("_ts", opened_at("opened")).where(F.col("_ts").isNotNull())
     out = t.groupBy("store_id", F.to_date("_ts").alias("day"), F.hour("_ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.coalesce(F.sum("covers"), F.lit(0)).cast("bigint").alias("covers"),
@@ -204,7 +205,7 @@ FROM f WHERE r3 > 0"""
 
 def channel_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts per store, day and normalized sales channel."""
-    t = _tickets(spark, folder).withColumn("_ts", opened_at("opened")).where(F.col("_ts").isNotNull())
+    t = _tickets(spark, folder, "store_id", "opened", "channel").withColumn("_ts", opened_at("opened")).where(F.col("_ts").isNotNull())
     return t.groupBy("store_id", F.to_date("_ts").alias("day"), normalized_channel("channel").alias("channel")).agg(
         F.count(F.lit(1)).alias("tickets"))
 
@@ -217,7 +218,7 @@ SELECT store_id, day, channel, COUNT(*) AS tickets FROM o WHERE day IS NOT NULL
 
 def ticket_total_check(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts whose total is missing or disagrees with prices less discount."""
-    t = _tickets(spark, folder).withColumn("_prices", price_values("prices"))
+    t = _tickets(spark, folder, "store_id", "total", "discount", "prices").withColumn("_prices", price_values("prices"))
     expected = F.aggregate("_prices", F.lit(0.0), lambda a, x: a + x) * (F.lit(1.0) - F.col("discount").cast("double"))
     t = t.withColumn("expected", F.when(F.col("_prices").isNotNull() & F.col("discount").isNotNull(), expected))
     reason = (
@@ -247,7 +248,7 @@ FROM e WHERE reason IS NOT NULL"""
 
 def unknown_dish_report(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt dish ids that are not on the receipt store's own menu."""
-    t = _tickets(spark, folder).select(
+    t = _tickets(spark, folder, "store_id", "items").select(
         "store_id", "ticket_id", F.explode(F.array_distinct(item_ids_lenient("items"))).alias("dish_id"))
     per_dish = t.groupBy("store_id", "dish_id").agg(F.count(F.lit(1)).alias("tickets"))
     menu = read_table(spark, folder, "menu").select("dish_id", "store_id")

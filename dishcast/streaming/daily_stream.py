@@ -28,12 +28,8 @@ from dishcast.operators.history import DEFAULT_HORIZONS, stat_columns
 from dishcast.operators.tickets import item_ids_strict, opened_at
 
 SERIES = ("store_id", "dish_id")
-# Export-time lateness the feature stream must absorb: rows come up to 45 days
-# late and touch feature days up to 16 days after their own day.
-FEATURE_STATE_RETENTION = "70 days"
 # Receipts count only when exported before the end of the second day after opening.
 TICKET_LATENESS_DAYS = 3
-TICKET_STATE_RETENTION = "4 days"
 
 
 def _landing(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -110,11 +106,7 @@ def _feature_contributions(rows: DataFrame, keys: Sequence[str], horizons: Seque
         for n in sorted(horizons) for k in range(1 + gap_days, n + gap_days + 1)
     ])
     fanned = rows.select(*keys, "day", "amount", F.inline(pairs))
-    feature_day = F.date_add("day", F.col("_offset"))
-    # The timestamp only drives the watermark; the DATE is what readers use,
-    # so results do not depend on the session time zone.
-    return fanned.select(*keys, "n_days", "amount", feature_day.alias("feature_day"),
-                         F.to_timestamp(feature_day).alias("feature_ts"))
+    return fanned.select(*keys, "n_days", "amount", F.date_add("day", F.col("_offset")).alias("feature_day"))
 
 
 def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructType, output: str,
@@ -123,39 +115,38 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
     """Keep lagged per-dish sums and counts current as export rows stream in.
 
     Each valid row adds to the frames of the feature days D+2 … D+N+1 it
-    belongs to. A streaming aggregation keyed by (series, horizon, feature
-    day) holds the running sums in the checkpointed state store, and every
-    micro-batch writes the keys it changed to ``output/frames``; a late row
-    thus updates exactly the days D+2 … D+16 it affects. The valid rows
-    themselves are appended to ``output/rows``. State for feature days older
-    than the lateness bound is evicted by the watermark.
+    belongs to. Every micro-batch is summed up by series, horizon and feature
+    day and written to ``output/frames`` under its batch id, so a replayed
+    batch replaces itself. Sums of all batches add up to the frames, whatever
+    the order of days: no state is kept, and no row is ever too late. The valid
+    rows themselves are appended to ``output/rows``.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
     rows = valid_dish_rows(src).select(*SERIES, "day", "amount")
-    contrib = _feature_contributions(rows, SERIES, horizons, gap_days)
-    frames = (
-        contrib.withWatermark("feature_ts", FEATURE_STATE_RETENTION)
-        .groupBy(*SERIES, "n_days", "feature_ts", "feature_day")
-        .agg(F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows"))
-    )
+    store = _versioned_writer(os.path.join(output, "frames"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        contrib = _feature_contributions(batch, SERIES, horizons, gap_days)
+        store(contrib.groupBy(*SERIES, "n_days", "feature_day").agg(
+            F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows")), batch_id)
+
     _run(rows.writeStream.format("parquet").option("path", os.path.join(output, "rows")),
          os.path.join(checkpoint, "rows"))
-    _run(frames.writeStream.outputMode("update").foreachBatch(_versioned_writer(os.path.join(output, "frames"))),
-         os.path.join(checkpoint, "frames"))
+    _run(rows.writeStream.foreachBatch(write), os.path.join(checkpoint, "frames"))
 
 
 def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """The feature table as of the last completed micro-batch.
 
-    Each (series, horizon, feature day) takes its latest written value; rows
+    Each (series, horizon, feature day) adds up what the batches wrote; rows
     get the features of their day, and rows whose shortest frame is empty
     are left out, as in the batch computation.
     """
     frames = spark.read.parquet(os.path.join(output, "frames"))
-    latest = frames.groupBy(*SERIES, "n_days", "feature_day").agg(
-        F.max_by(F.struct("total", "nonnull", "rows"), "batch_id").alias("v"))
+    summed = frames.groupBy(*SERIES, "n_days", "feature_day").agg(
+        F.struct(F.sum("total").alias("total"), F.sum("nonnull").alias("nonnull"), F.sum("rows").alias("rows")).alias("v"))
     shortest = min(horizons)
-    wide = latest.groupBy(*SERIES, F.col("feature_day").alias("day")).agg(*[
+    wide = summed.groupBy(*SERIES, F.col("feature_day").alias("day")).agg(*[
         agg for n in sorted(horizons) for agg in (
             F.max(F.when(F.col("n_days") == n, F.col("v.total"))).alias(f"sum_{n}d"),
             F.max(F.when(F.col("n_days") == n, F.try_divide(F.col("v.total"), F.col("v.nonnull")))).alias(f"mean_{n}d"),
@@ -170,27 +161,24 @@ def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence
 
 def stream_ticket_units(spark: SparkSession, landing: str, schema: T.StructType, output: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append one row per sold unit of each counted receipt to ``output``.
+    """Append each receipt that counts to ``output``, with its day and dish ids.
 
-    A receipt counts once per ``ticket_id`` and only when its open time parses,
-    its item list is all ids, and it was exported before the end of the second
-    day after opening. Deduplication state is keyed by (ticket, open day) under
-    a watermark on the open day, so it is evicted once no copy can still count.
+    A receipt counts when its open time parses, its item list is all ids, and
+    it was exported before the end of the second day after opening. Copies are
+    appended too and taken out by :func:`daily_units_view`, so the stream keeps
+    no state and no receipt is lost to another one's date.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
     t = src.select(
         "ticket_id", "store_id", "exported_at", F.to_date(opened_at("opened")).alias("day"),
-        item_ids_strict("items").alias("_ids"),
+        item_ids_strict("items").alias("dish_ids"),
     )
     on_time = F.col("exported_at") < F.date_add("day", TICKET_LATENESS_DAYS).cast("timestamp_ntz")
-    counted = t.where(F.col("day").isNotNull() & F.col("_ids").isNotNull() & on_time).withColumn(
-        "day_ts", F.to_timestamp("day"))
-    unique = counted.withWatermark("day_ts", TICKET_STATE_RETENTION).dropDuplicates(["ticket_id", "day_ts"])
-    units = unique.select("store_id", "day", "ticket_id", F.explode("_ids").alias("dish_id"))
-    _run(units.writeStream.format("parquet").option("path", output), checkpoint)
+    counted = t.where(F.col("day").isNotNull() & F.col("dish_ids").isNotNull() & on_time)
+    _run(counted.select("ticket_id", "store_id", "day", "dish_ids").writeStream.format("parquet").option("path", output), checkpoint)
 
 
 def daily_units_view(spark: SparkSession, output: str) -> DataFrame:
-    """Units per (store, dish, day) over the unit rows streamed so far."""
-    units = spark.read.parquet(output)
+    """Units per (store, dish, day) over the receipts streamed so far, each ticket once."""
+    units = spark.read.parquet(output).distinct().select("store_id", "day", F.explode("dish_ids").alias("dish_id"))
     return units.groupBy("store_id", "dish_id", "day").agg(F.count(F.lit(1)).alias("units"))

@@ -98,3 +98,29 @@ def test_ticket_stream_deduplicates_and_drops_late_receipts(spark, tmp_path):
         stream_ticket_units(spark, os.path.join(landing, "*"), schema, out, ckpt)
     got = sorted((r.dish_id, r.day, r.units) for r in daily_units_view(spark, out).collect())
     assert got == [(5, dt.date(2021, 3, 7), 1), (5, dt.date(2021, 3, 8), 2), (6, dt.date(2021, 3, 7), 1)]
+
+
+def test_a_far_day_and_another_time_zone_lose_no_rows(spark, tmp_path):
+    """The first batch holds a day years ahead; later runs use another session time zone."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "features", "checkpoint"))
+    tickets, units, own = (str(tmp_path / n) for n in ("tickets", "units", "own"))
+    far = _dish_row(7, dt.date(2031, 1, 1), 1.0, dt.datetime(2021, 3, 1, 3))
+    receipts = [(k, 1, 2, 0.0, 1.0, "web", opened, "5", "1", None, None, exported) for k, opened, exported in [
+        (1, "2031/01/01 10:00", dt.datetime(2021, 3, 1, 3)), (2, "2021/03/07 18:30", dt.datetime(2021, 3, 8, 3)),
+        (3, "2021/03/08 18:30", dt.datetime(2021, 3, 9, 3))]]  # made up for the test
+    schemas = [spark.createDataFrame([], s).schema for s in (DISH_SCHEMA, TICKET_SCHEMA)]
+    seen, zone = [], spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for i, rows in enumerate([[far], *_batches()[:2]]):
+            _land(spark, landing, i, rows, DISH_SCHEMA)
+            _land(spark, tickets, i, receipts[i : i + 1], TICKET_SCHEMA)
+            seen += rows
+            spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai" if i else "UTC")
+            stream_lagged_features(spark, os.path.join(landing, "*"), schemas[0], out, ckpt)
+            stream_ticket_units(spark, os.path.join(tickets, "*"), schemas[1], units, own)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    valid = valid_dish_rows(spark.createDataFrame(seen, DISH_SCHEMA)).select("store_id", "dish_id", "day", "amount")
+    expect = trailing_stats(valid, ["store_id", "dish_id"])
+    assert normalized_rows(current_lagged_features(spark, out).collect()) == normalized_rows(expect.collect())
+    assert daily_units_view(spark, units).count() == 3

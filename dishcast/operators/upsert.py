@@ -31,8 +31,11 @@ def _preference(amount: str = "amount", exported_at: str = "exported_at"):
 
 
 def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
-                      values: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the preferred row's values plus ``versions`` (input rows).
+                      values: Sequence[str] | None = None, count_exports: bool = False) -> DataFrame:
+    """One row per key: the preferred row's values plus ``versions``.
+
+    ``versions`` counts input rows, or with ``count_exports`` the different
+    export times, which delivering rows again does not change.
 
     ``valid_rows`` must already carry the key columns (see
     :func:`dishcast.operators.cleaning.valid_dish_rows`). Labels are trimmed and
@@ -44,7 +47,7 @@ def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
     row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
     agg = typed.groupBy(*keys).agg(
         F.max(row).alias("_row"),
-        F.count(F.lit(1)).alias("versions"),
+        (F.count_distinct("exported_at") if count_exports else F.count(F.lit(1))).alias("versions"),
     )
     return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
 

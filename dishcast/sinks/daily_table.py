@@ -63,7 +63,7 @@ def merge_batch(spark: SparkSession, path: str, batch_rows: DataFrame, batch_id:
         applied = spark.read.parquet(os.path.join(previous, "applied"))
         if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return spark.read.parquet(os.path.join(previous, "rows"))
-    batch = latest_daily_rows(batch_rows)
+    batch = latest_daily_rows(batch_rows, count_exports=True)
     if previous:
         merged = merge_latest(spark.read.parquet(os.path.join(previous, "rows")), batch, DAILY_KEY)
         applied_ids = spark.read.parquet(os.path.join(previous, "applied")).unionByName(

@@ -52,6 +52,8 @@ class LicenseScanner:
         for text, names in keywords.items():
             rules = self.gated.get(key := frozenset(names))
             if rules is None:
+                if len(self.gated) >= 10_000:
+                    self.gated.clear()
                 rules = self.gated[key] = [rule for rule in self.rules if rule.keywords <= key]
             if not rules:
                 continue

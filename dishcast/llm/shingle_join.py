@@ -6,10 +6,12 @@ both with rare shingles first, by counts of hashed buckets over all documents:
 
 * Prefixes under the first order are dealt out by shingle, so documents that
   share one meet. Up to ``SMALL_GROUP`` documents give their pairs; larger
-  groups give one link for each document and are put together as families,
-  which are compared block by block.
-* Candidates must also share a prefix shingle under the second order before
-  their sets are compared exactly.
+  groups give one link for each document.
+* Pairs are dropped where the parities of their shingles, a bit for each, prove
+  that the sets differ in too many shingles.
+* What still hangs together is a family. Its sets are moved once and compared
+  block by block: two sets must also share a prefix shingle under the second
+  order, and are then compared exactly.
 
 Documents with equal sets count as one throughout. Nothing is left out: large
 groups take another way, not a cap.
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SMALL_GROUP = 32
 BLOCK_SETS = 256
+BLOCK_BYTES = 8 << 20
 BUCKET_BITS = 19
 #: Ids of candidate documents that are broadcast at most to fetch their texts.
 BROADCAST_IDS = 2_000_000
@@ -50,6 +54,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.searchsorted(text[new], np.arange(len(offsets)))
 
 
+def set_nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One number for each set of hashes, the same for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def buckets(hashes: np.ndarray, order: int) -> np.ndarray:
     """The counting bucket of each shingle; both orders have buckets of their own."""
     shift = np.uint64(64 - BUCKET_BITS if order == 0 else 4)
@@ -136,13 +146,37 @@ def _group_candidates(percent: int):
     return run
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets, each ranked by the second order, share a prefix shingle and are similar enough."""
-    first = [x[: int(prefix_sizes(np.array(len(x)), percent))] for x in (a, b)]
-    if not np.isin(first[0], first[1]).any():
-        return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
+def set_parities(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its hashes falls on each bit of a map about as long as the set."""
+    sizes = np.diff(bounds)
+    lengths = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    ends = np.cumsum(lengths)
+    at = (hashes & np.repeat(lengths - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends - lengths, sizes)
+    packed = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(bool)).tobytes()
+    return [packed[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), lengths.tolist())]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound for the number of hashes that only one of two sets has, from their parities."""
+    if len(a) > len(b):
+        a, b = b, a
+    while len(a) < len(b):  # the longer map folds onto the shorter one
+        half = len(b) // 2
+        b = (int.from_bytes(b[:half]) ^ int.from_bytes(b[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
+def _near_pairs(percent: int):
+    """Leaves out pairs whose parities rule out the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            most = (both * (100 - percent) // (100 + percent)).tolist()
+            parities = zip(batch["bits_a"].to_pylist(), batch["bits_b"].to_pylist(), most)
+            yield batch.select(["a", "b"]).filter(pa.array([least_difference(a, b) <= n for a, b, n in parities], pa.bool_()))
+
+    return run
 
 
 def _similar_in_blocks(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,18 +220,18 @@ def similar_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFr
             for row, end, data, offsets in slices(batch["text"]):
                 hashes, bounds = shingle_sets(data, offsets)
                 sizes = np.diff(bounds)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-                nodes = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                nodes = set_nodes(hashes, bounds)
+                bits = pa.array(set_parities(hashes, bounds), pa.binary())
                 first = ranked(hashes, bounds, counts.value, 0)
                 taken = prefix_sizes(sizes, percent)
                 at = np.arange(taken.sum()) + np.repeat(bounds[:-1] - (np.cumsum(taken) - taken), taken)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)), pa.array(first[at].view(np.int64)))
                 yield pa.record_batch(
-                    [batch["doc_id"].slice(row, end - row), pa.array(nodes, mask=sizes == 0), pa.array(sizes.astype(np.int64)), lists],
-                    ["doc_id", "node", "size", "prefix"],
+                    [batch["doc_id"].slice(row, end - row), pa.array(nodes, mask=sizes == 0), pa.array(sizes.astype(np.int64)), bits, lists],
+                    ["doc_id", "node", "size", "bits", "prefix"],
                 )
 
-    texts.mapInArrow(prefixes, "doc_id bigint, node bigint, size bigint, prefix array<bigint>").write.parquet(f"{folder}/prefixes")
+    texts.mapInArrow(prefixes, "doc_id bigint, node bigint, size bigint, bits binary, prefix array<bigint>").write.parquet(f"{folder}/prefixes")
     stored = spark.read.parquet(f"{folder}/prefixes")
     candidates = (
         stored.select(F.explode("prefix").alias("shingle"), "node", "size")
@@ -207,64 +241,63 @@ def similar_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFr
         .distinct()
     )
     candidates = materialize(candidates)
-    pairs = candidates.where("not large").select("a", "b")
-    families = materialize(connected_components(candidates.where("large").select("a", "b")))
-
-    # The sets of all candidates, from one document each, with the rarest shingles of the second order first.
-    wanted = pairs.select("a").union(pairs.select("b")).union(families.select("node")).distinct().toDF("node")
-    sources = stored.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
+    nodes = stored.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"), F.max("size").alias("size"), F.max("bits").alias("bits"))
+    nodes.write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
+    near = candidates.where("not large").join(side("a"), "a").join(side("b"), "b").mapInArrow(_near_pairs(percent), "a bigint, b bigint")
+    families = connected_components(near.union(candidates.where("large").select("a", "b")))
+    sources = nodes.join(families, "node").select(F.col("least").alias("doc_id"), "node", "component")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in slices(batch["text"]):
                 hashes, bounds = shingle_sets(data, offsets)
+                own = pa.array(set_nodes(hashes, bounds) == batch["node"].slice(row, end - row).to_numpy())
                 hashes = ranked(hashes, bounds, counts.value, 1)
-                lists = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.record_batch([batch["node"].slice(row, end - row), pa.array(lists, pa.binary())], ["node", "shingles"])
-
-    found = texts.join(broadcast_if_small(sources, BROADCAST_IDS), "doc_id").select("node", "text").mapInArrow(sets, "node bigint, shingles binary")
-    found.write.parquet(f"{folder}/sets")
-    found = spark.read.parquet(f"{folder}/sets")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = ([np.frombuffer(x, "<u8") for x in batch[c].to_pylist()] for c in ("left", "right"))
-            good = pa.array([_similar(a, b, percent) for a, b in zip(left, right)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(good)
-
-    small = (
-        pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        .mapInArrow(verify, "a bigint, b bigint")
-    )
-    links = small.union(_family_links(found, families, percent))
+                lists = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                members = batch.select(["component", "node"]).slice(row, end - row)
+                yield members.append_column("shingles", lists).filter(own)
+
+    # The sets of all families, from one document each, with the rarest shingles of the second order first.
+    found = texts.join(broadcast_if_small(sources, BROADCAST_IDS), "doc_id").select("component", "node", "text")
+    found.mapInArrow(sets, "component bigint, node bigint, shingles binary").write.parquet(f"{folder}/sets")
+    links = _family_links(spark.read.parquet(f"{folder}/sets"), percent)
     groups = connected_components(links)
 
-    nodes = stored.groupBy("node").agg(F.min("doc_id").alias("least"))
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    grouped = grouped.where("node is not null").join(least, "component").select("node", "component_id")
+    grouped = grouped.join(least, "component").select("node", "component_id")
     return stored.join(grouped, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def _family_links(found: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of one family each, bounded in sets and bytes, from members sorted by family and node."""
+    for batch in batches:
+        family, node = (batch[c].to_numpy() for c in ("component", "node"))
+        new = np.ones(len(node), bool)
+        new[1:] = (node[1:] != node[:-1]) | (family[1:] != family[:-1])  # repeated rows give their set once
+        batch, family = batch.filter(pa.array(new)), family[new]
+        total = np.concatenate([[0], np.cumsum(pc.binary_length(batch["shingles"]).to_numpy(), dtype=np.int64)])
+        edges = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1), len(family)]
+        cuts = []
+        for at, end in zip(edges[:-1], edges[1:]):
+            while at < end:
+                cuts.append(at)
+                at = min(at + BLOCK_SETS, end, max(at + 1, int(np.searchsorted(total, total[at] + BLOCK_BYTES, "right")) - 1))
+        bounds = pa.array([*cuts, len(family)], pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, batch[c]) for c in ("node", "shingles")]
+        yield pa.record_batch([pa.array(family[cuts]), *lists], ["family", "nodes", "sets"])
+
+
+def _family_links(members: DataFrame, percent: int) -> DataFrame:
     """Links within families, from every pair of blocks of a family; a pair of blocks returns a link for each set at most."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            family = batch["component"].to_numpy(zero_copy_only=False)
-            edges = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1), len(family)]
-            for start, end in zip(edges[:-1], edges[1:]):
-                for at in range(start, end, BLOCK_SETS):
-                    own = batch.slice(at, min(BLOCK_SETS, end - at))
-                    yield pa.record_batch([pa.array([family[at]]), pa.array([own["node"].to_pylist()]), pa.array([own["shingles"].to_pylist()], pa.list_(pa.binary()))], ["family", "nodes", "sets"])
-
-    members = found.join(families, "node").select("component", "node", "shingles")
-    blocks = members.repartitionByRange("component", "node").sortWithinPartitions("component", "node").mapInArrow(pack, "family bigint, nodes array<bigint>, sets array<binary>")
+    blocks = members.repartitionByRange("component", "node").sortWithinPartitions("component", "node").mapInArrow(_pack, "family bigint, nodes array<bigint>, sets array<binary>")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     keys = blocks.select("family", "block")
-    pairs = keys.toDF("family", "left").join(keys.toDF("family", "right"), "family").where("left <= right").select("left", "right")
+    pairs = keys.toDF("family", "left").join(keys.toDF("family", "right"), "family").where("left < right").select("left", "right")
     load = lambda side: blocks.select(F.col("block").alias(side), F.col("nodes").alias(f"{side}_nodes"), F.col("sets").alias(f"{side}_sets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +321,10 @@ def _family_links(found: DataFrame, families: DataFrame, percent: int) -> DataFr
                 linked = np.flatnonzero(least != np.arange(len(least)))
                 yield pa.record_batch([pa.array(ends[linked], pa.int64()), pa.array(ends[least[linked]], pa.int64())], ["a", "b"])
 
-    return pairs.join(load("left"), "left").join(load("right"), "right").mapInArrow(compare, "a bigint, b bigint")
+    columns = ["left_nodes", "left_sets", "right_nodes", "right_sets"]
+    between = pairs.join(load("left"), "left").join(load("right"), "right").select(columns)
+    within = blocks.where(F.size("nodes") > 1).select("nodes", "sets", "nodes", "sets").toDF(*columns)
+    return within.union(between).mapInArrow(compare, "a bigint, b bigint")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

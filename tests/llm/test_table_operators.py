@@ -108,6 +108,16 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), groups[i]) for i in sets}
 
 
+def test_parities_never_overstate_a_difference():
+    draw = np.random.default_rng(8)
+    for size in (0, 1, 64, 65, 300, 2000):
+        pool = np.unique(draw.integers(0, 2**63, 4 * size + 9, dtype=np.uint64))
+        a, b = pool[: size + 5], pool[size // 5 : 2 * size + 9]
+        maps = shingle_join.set_parities(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        assert shingle_join.least_difference(*maps) <= len(np.setxor1d(a, b))
+        assert shingle_join.least_difference(maps[0], maps[0]) == 0
+
+
 def test_similar_documents_of_odd_rows(odd_documents, no_documents):
     assert shingle_join.similar_documents(odd_documents).count() == odd_documents.count()
     assert shingle_join.similar_documents(no_documents).count() == 0

@@ -117,9 +117,13 @@ ATTACH_KEYED_SQL = TRAILING_STATS_SQL
 
 
 def attach_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dish row with the lagged statistics of all dishes' sales together, joined on the day."""
+    """Every dish row with the lagged statistics of all dishes' sales together, joined on the day.
+
+    There are a few windows for each calendar day, so they are broadcast and
+    the rows of a day are never gathered.
+    """
     rows = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")
-    windows = sliding_totals(rows, (), "day", "amount")
+    windows = broadcast_if_small(sliding_totals(rows, (), "day", "amount"), DIMENSION_BROADCAST_ROWS)
     return attach_window_totals(rows, windows, ()).select(*SERIES, "day", "amount", *STATS)
 
 
@@ -226,9 +230,7 @@ FROM f LEFT JOIN cities c USING (city_id) WHERE r3 > 0"""
 
 def latest_features_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' most recent day that has lagged features, with those features."""
-    feats = dish_feature_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", *STATS)
-    # Repeated rows of one day share their features, so one row per day suffices.
-    per_day = feats.dropDuplicates([*SERIES, "day"])
+    per_day = trailing_stats_by_day(valid_dish_rows(read_table(spark, folder, "dish_days")), SERIES)
     latest = per_day.groupBy(*SERIES).agg(
         F.max_by(F.struct("day", *STATS), "day").alias("f")
     )

@@ -7,6 +7,8 @@ in plain SQL over the input tables; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,19 @@ STATS = tuple(stat_columns())
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
-def dish_feature_rows(dish_days: DataFrame) -> DataFrame:
+def dish_feature_rows(dish_days: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Valid per-dish rows with lagged 3-, 7- and 15-day sums and means.
 
     The frame of day D covers D-N-1 … D-2; rows whose 3-day frame is empty are
     dropped. Columns: store_id, dish_id, day, amount and the six statistics.
+    With ``first`` or ``last``, rows of other days are left out before the
+    frames are computed.
     """
     rows = valid_dish_rows(dish_days).select(*SERIES, "day", "amount")
+    if first is not None:
+        rows = rows.where(F.col("day") >= F.lit(first))
+    if last is not None:
+        rows = rows.where(F.col("day") <= F.lit(last))
     return add_trailing_stats(rows, SERIES, "day", "amount").select(*SERIES, "day", "amount", *STATS)
 
 

@@ -9,7 +9,9 @@ one per row, better than a constant forecast).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +26,13 @@ from dishcast.model.demand import (
     predict,
 )
 from dishcast.operators.cleaning import valid_dish_rows
-from dishcast.operators.history import next_day_features, recent_history
+from dishcast.operators.history import next_day_features, recent_history, trailing_stats
 from dishcast.operators.shaping import label_split, split_by_day
 from dishcast.operators.sizing import materialize
 from dishcast.operators.upsert import latest_daily_rows
 from dishcast.plans.history_queries import SERIES, STATS, dish_feature_rows
 from dishcast.plans.sql_parts import TRAILING_STATS_BODY, VALID_DISH_ROWS
-from dishcast.plans.training import CUTOFF, MODEL_FEATURES, pooled_features
+from dishcast.plans.training import CUTOFF, MODEL_FEATURES, POOLED_KEYS, pooled_features, pooled_output, pooled_rows
 from dishcast.tables import fresh_dir, read_table
 
 HORIZONS = (3, 7, 15)
@@ -153,17 +155,40 @@ def gbt_demand_model(spark: SparkSession, folder: str) -> DataFrame:
         "store_id", "item", "day", "split", "amount", "prediction")
 
 
+def save_forecaster(model: PipelineModel, vocabulary: DataFrame, path: str) -> None:
+    """Save a pooled demand model with the label vocabulary that its features need."""
+    vocabulary.write.parquet(os.path.join(path, "vocabulary"))
+    model.write().save(os.path.join(path, "trees"))
+
+
+def score_with_saved(wide: DataFrame, path: str, first: dt.date | None = None) -> DataFrame:
+    """Predict demand for raw wide rows with a forecaster saved by :func:`save_forecaster`.
+
+    ``wide`` holds the days to score and the 16 days before them, which their
+    lagged statistics need; ``first`` is the first day to return. Labels that
+    the vocabulary lacks have no index, and rows with a null feature are left out.
+    """
+    spark = wide.sparkSession
+    feats = trailing_stats(pooled_rows(wide), POOLED_KEYS, "day", "amount")
+    if first is not None:
+        feats = feats.where(F.col("day") >= F.lit(first))
+    rows = pooled_output(feats, spark.read.parquet(os.path.join(path, "vocabulary")))
+    scored = predict(PipelineModel.load(os.path.join(path, "trees")), rows, MODEL_FEATURES)
+    return scored.select("store_id", "item", "day", "amount", "prediction")
+
+
 def forecast_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees fitted on pooled training days, scored by MAPE on train and eval.
 
     Label indexes are fitted on training days only, so evaluation days never
-    shape the features. The fitted model is saved for scoring later days.
+    shape the features. The fitted model and its vocabulary are saved, so
+    :func:`score_with_saved` can score later days.
     """
-    rows, _ = pooled_features(read_table(spark, folder, "wide_days"), CUTOFF, fit_on_train_only=True)
+    rows, vocabulary = pooled_features(read_table(spark, folder, "wide_days"), CUTOFF, fit_on_train_only=True)
     rows = materialize(non_null_rows(rows, [*MODEL_FEATURES, "amount"]))
     train = rows.where(F.col("split") == "train")
     model = fit_demand_model(train, MODEL_FEATURES, "amount")
-    model.write().save(fresh_dir(spark, "gbt-forecast-model"))
+    save_forecaster(model, vocabulary, fresh_dir(spark, "gbt-forecast-model"))
     scored = predict(model, rows, MODEL_FEATURES)
     return mape_by(scored, ["split"], "amount", "prediction").select(
         "split", "rows_scored", "rows_skipped", "mape")

@@ -53,8 +53,9 @@ from dishcast.plans.sql_parts import (
     trimmed,
     vocab_sql,
 )
+from dishcast.sinks.tables import write_partitioned
 from dishcast.sources.delimited import scan_dish_files, scan_wide_files
-from dishcast.tables import fresh_dir, read_table
+from dishcast.tables import fresh_dir, read_table, refuse_existing
 
 CUTOFF = dt.date(2019, 8, 1)
 POOLED_KEYS = ("store_id", "item")
@@ -64,6 +65,8 @@ POOLED_COLUMNS = (
     *INDEXES, "amount", "split",
 )
 PER_DISH_COLUMNS = ("store_id", "dish_id", "day", *PER_DISH_LAYOUT[:4], *STATS, *INDEXES, "amount", "split")
+# Tables that a training job writes below its output folder.
+OUTPUTS = ("train", "eval", "vocabulary")
 # Features packed for the demand model, in order.
 MODEL_FEATURES = ("is_workday_idx", "is_holiday_idx", *STATS)
 
@@ -160,13 +163,17 @@ def feature_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_split(train: DataFrame, evaluation: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: tuple[str, ...] = ()) -> tuple[str, str]:
-    """Write train and eval as two Parquet tables under ``path``; return their paths."""
+    """Write train and eval as two Parquet tables under ``path``; return their paths.
+
+    With ``partition_by``, rows are gathered by those columns first, so a
+    partition gets few files however many tasks made its rows.
+    """
     paths = os.path.join(path, "train"), os.path.join(path, "eval")
     for df, p in zip((train, evaluation), paths):
-        w = df.write.mode(mode)
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(p)
+            write_partitioned(df, p, partition_by, mode=mode)
+        else:
+            df.write.mode(mode).parquet(p)
     return paths
 
 
@@ -210,9 +217,10 @@ def run_pooled_job(spark: SparkSession, input_root: str, output: str, cutoff: dt
                    header: bool = True, on_error: str = "null") -> dict[str, str]:
     """Read wide store files below ``input_root``; write train, eval and vocabulary tables.
 
-    Fails if an output table already exists. The store id comes from the
+    Fails before any work if an output table already exists. The store id comes from the
     ``store_id=<id>`` folder of each file.
     """
+    refuse_existing(spark, *(os.path.join(output, name) for name in OUTPUTS))
     wide = scan_wide_files(spark, input_root, header=header)
     wide = wide.withColumn("store_id", store_id_from_path("file_name"))
     rows, vocab = pooled_features(wide, cutoff, on_error=on_error)
@@ -230,6 +238,7 @@ def run_per_dish_job(spark: SparkSession, input_root: str, output: str,
     Train and eval rows are written partitioned by ``store_id`` and
     ``dish_id``, so each series can be read alone by partition pruning.
     """
+    refuse_existing(spark, *(os.path.join(output, name) for name in OUTPUTS))
     scanned = scan_dish_files(spark, input_root)
     rows = scanned.withColumn("store_id", store_id_from_path("file_name"))
     feats, vocab = per_dish_features(rows, cutoff, on_error=on_error)

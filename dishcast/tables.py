@@ -43,6 +43,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` of Hadoop for ``path``, which may lie in any store that Spark reaches."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail when one of the output paths exists, before anything is computed or written."""
+    for path in paths:
+        fs, p = hadoop_path(spark, path)
+        if fs.exists(p):
+            raise FileExistsError(f"{path} already exists")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing path below the shared folder, for one run's output."""
     base = shared_dir(spark)

@@ -1,11 +1,10 @@
 """Mixing documents to target weights of domains they belong to in part.
 
-A Gaussian naive Bayes classifier learns domains from a labelled table by how
-often a text uses some common characters, and gives every document its
-membership in each. Projected-gradient least squares then finds a rate for each
-document so that the expected tokens of each domain match the targets. A step
-needs one sum for each domain over all documents, so only those sums reach the
-driver.
+A naive Bayes classifier over hashed tokens learns domains from a labelled
+table and gives every document its membership in each. Projected-gradient least
+squares then finds a rate for each document so that the expected tokens of each
+domain match the targets. A step needs one sum for each domain over all
+documents, so only those sums reach the driver.
 
 Memberships and rates are plain column expressions of a row: nothing is
 shuffled but sums, and equal rows get equal rates.
@@ -15,6 +14,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,14 @@ from dishcast.operators.sizing import materialize
 
 #: Labelled documents that the classifier learns from at most.
 LABELLED_ROWS = 10_000
-#: Characters whose shares in a text tell domains apart: punctuation, and common letters of either case.
-CHARACTERS = " ,.!|*#%EAeaot"
-#: Shares of characters are not independent, so each counts only in part.
+#: Buckets that tokens are hashed into.
+BUCKETS = 1 << 16
+#: Tokens of a text are not independent, so each counts only in part.
 EVIDENCE = 0.25
-#: Least spread of a share's logarithm within a domain.
-LEAST_SPREAD = 0.1
+#: A run of letters and digits, or a run of other signs.
+TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
+#: A word that comes again right after itself.
+REPEATED = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
 ROUNDS = 30
 CLOSE_ENOUGH = 0.002
 
@@ -36,11 +41,9 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def character_shares() -> list[Column]:
-    """The logarithm of each character's count for a thousand bytes of text, from 0."""
-    size = F.octet_length(_text())
-    count = lambda c: size - F.octet_length(F.replace(_text(), F.lit(c), F.lit("")))
-    return [F.log1p(1000.0 * count(c) / F.greatest(size, F.lit(1))) for c in CHARACTERS]
+def tokens() -> Column:
+    """The text's tokens in their own case, so that shouting and strewn signs can be learned like words."""
+    return F.regexp_extract_all(_text(), F.lit(TOKEN), F.lit(0))
 
 
 def token_count() -> Column:
@@ -49,35 +52,33 @@ def token_count() -> Column:
     return F.when(_text() == "", 0).otherwise(spaces + 1).cast("long")
 
 
-def fit_memberships(documents: DataFrame, labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> list[Column]:
-    """One column for each domain with a document's membership in it, learned from ``labelled`` (doc_id, domain).
+def clues(tokens: Column) -> Column:
+    """What the classifier sees: the tokens, and a mark for each word that is repeated at once."""
+    return F.concat(tokens, F.array_repeat(F.lit("\n"), F.regexp_count(_text(), F.lit(REPEATED))))
 
-    Memberships of a document add up to 1. Domains without labelled documents
-    are as likely as one document makes them, whatever the text.
+
+def fit_memberships(documents: DataFrame, labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> PipelineModel:
+    """Learn the membership in each domain from ``labelled`` (doc_id, domain).
+
+    Each domain also gets one document without tokens, so one without labelled
+    documents is as likely as that makes it.
     """
     known = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most ``rows`` keys
-    shares = texts.select("domain", *(x.alias(f"x{k}") for k, x in enumerate(character_shares())))
-    moments = [f(f"x{k}").alias(f"{name}{k}") for k in range(len(CHARACTERS)) for name, f in (("m", F.avg), ("s", F.stddev_pop))]
-    seen = {r["domain"]: r for r in shares.groupBy("domain").agg(F.count("*").alias("n"), *moments).collect()}  # a row for each domain
-    total = sum(r["n"] for r in seen.values()) + len(domains)
-    scores = []
-    for domain in domains:
-        row = seen.get(domain)
-        score = F.lit(0.0)
-        for k in range(len(CHARACTERS) if row else 0):
-            spread = max(row[f"s{k}"], LEAST_SPREAD)
-            away = (F.col(f"x{k}") - F.lit(row[f"m{k}"])) / F.lit(spread)
-            score = score - away * away / 2 - F.log(F.lit(spread))
-        scores.append(score * EVIDENCE + F.log(F.lit(((row["n"] if row else 0) + 1) / total)))
-    return scores
-
-
-def memberships(documents: DataFrame, scores: list[Column]) -> DataFrame:
+    blank = documents.sparkSession.createDataFrame([(d, []) for d in domains], "domain string, clues array<string>")
+    place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    examples = texts.select("domain", clues(tokens()).alias("clues")).union(blank).select(place.cast("double").alias("label"), "clues")
+    counts = HashingTF(inputCol="clues", outputCol="features", numFeatures=BUCKETS)
+    return Pipeline(stages=[counts, NaiveBayes(smoothing=0.5)]).fit(examples)
+
+
+def memberships(documents: DataFrame, model: PipelineModel, domains: list[str]) -> DataFrame:
     """The documents' ids with their tokens and their membership in each domain: (doc_id, row_key, n_tokens, p0, p1, ...)."""
-    rows = documents.select("doc_id", row_key().alias("row_key"), token_count().alias("n_tokens"), *(x.alias(f"x{k}") for k, x in enumerate(character_shares())))
+    rows = documents.select("doc_id", row_key().alias("row_key"), token_count().alias("n_tokens"), clues(tokens()).alias("clues"))
+    rows = model.transform(rows).select("doc_id", "row_key", "n_tokens", vector_to_array("rawPrediction").alias("raw"))
+    scores = [F.col("raw")[k] * EVIDENCE + float(prior) * (1 - EVIDENCE) for k, prior in enumerate(model.stages[-1].pi)]
     rows = rows.select("doc_id", "row_key", "n_tokens", *(s.alias(f"s{k}") for k, s in enumerate(scores)))
-    columns = [F.col(f"s{k}") for k in range(len(scores))]
+    columns = [F.col(f"s{k}") for k in range(len(domains))]
     each = [F.exp(s - F.greatest(*columns, *columns[:1])) for s in columns]
     return rows.select("doc_id", "row_key", "n_tokens", *((e / reduce(Column.__add__, each)).alias(f"p{k}") for k, e in enumerate(each)))
 
@@ -99,7 +100,7 @@ def mixing_rates(
     """
     domains = sorted(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
-    fitted = materialize(memberships(documents, fit_memberships(documents, labelled, domains)))
+    fitted = materialize(memberships(documents, fit_memberships(documents, labelled, domains), domains))
     expected = lambda rate: [F.coalesce(F.sum(F.col("n_tokens") * rate * F.col(f"p{k}")), F.lit(0.0)) for k in range(len(domains))]
     rate = F.lit(min(max(1.0, least), most))
     now = start = fitted.agg(*expected(F.lit(1.0))).head()
@@ -129,7 +130,7 @@ def mix_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 #: Token shares of well and badly written documents (labels 1 and 0).
-QUALITY_TARGETS = {"1": 0.9, "0": 0.1}
+QUALITY_TARGETS = {"1": 0.95, "0": 0.05}
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,6 +139,6 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates at which all ``documents`` give nine tokens of good text for one of poor text, each at least once."""
+    """Rates at which all ``documents`` give nineteen tokens of good text for one of poor text, each at least once."""
     rates = mixing_rates(spark.read.parquet(f"{folder}/documents.parquet"), quality_labels(spark, folder), QUALITY_TARGETS, least=1.0)
     return rates.select("doc_id", "n_tokens", "rate", "membership")

@@ -136,3 +136,14 @@ def test_rates_meet_the_targets(spark, odd_documents, no_documents):
     mixed = mixing.mix_documents(odd_documents, odd)
     assert mixed.columns == odd_documents.columns and mixed.count() >= odd_documents.count()
     assert mixing.mixing_rates(no_documents, labelled, {"colour": 0.5, "number": 0.5}).count() == 0
+
+
+def test_memberships_follow_words(spark):
+    draw = random.Random(9)
+    words = {"sea": ["wave", "sail", "harbour", "tide"], "farm": ["wheat", "barn", "tractor", "field"]}
+    text = lambda domain: " ".join(draw.choice(words[domain] + ["the", "and", "was"]) for _ in range(60))
+    domains = ["sea" if i % 2 else "farm" for i in range(120)]
+    table = spark.createDataFrame([(i, text(d)) for i, d in enumerate(domains)], "doc_id bigint, text string")
+    labelled = spark.createDataFrame(list(enumerate(domains))[:60], "doc_id bigint, domain string")
+    rates = mixing.mixing_rates(table, labelled, {"sea": 0.5, "farm": 0.5}).collect()
+    assert min(r["membership"][domains[r["doc_id"]]] for r in rates) > 0.95

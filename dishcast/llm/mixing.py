@@ -12,6 +12,7 @@ shuffled but sums, and equal rows get equal rates.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,12 +30,18 @@ LABELLED_ROWS = 10_000
 BUCKETS = 1 << 16
 #: Tokens of a text are not independent, so each counts only in part.
 EVIDENCE = 0.25
-#: A run of letters and digits, or a run of other signs.
-TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A run of letters and digits, a single character of an unspaced script, or a run of other signs.
+TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++|[{UNSPACED}]|[^\s\p{{L}}\p{{M}}\p{{N}}{UNSPACED}]++"
 #: A word that comes again right after itself.
 REPEATED = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
 ROUNDS = 30
 CLOSE_ENOUGH = 0.002
+#: How often the total may grow over its first estimate before targets count as out of reach.
+MOST_GROWTH = 4.0
+
+_log = logging.getLogger(__name__)
 
 
 def _text() -> Column:
@@ -46,12 +53,6 @@ def tokens() -> Column:
     return F.regexp_extract_all(_text(), F.lit(TOKEN), F.lit(0))
 
 
-def token_count() -> Column:
-    """Runs of characters between spaces; none in an empty text."""
-    spaces = F.octet_length(_text()) - F.octet_length(F.replace(_text(), F.lit(" "), F.lit("")))
-    return F.when(_text() == "", 0).otherwise(spaces + 1).cast("long")
-
-
 def clues(tokens: Column) -> Column:
     """What the classifier sees: the tokens, and a mark for each word that is repeated at once."""
     return F.concat(tokens, F.array_repeat(F.lit("\n"), F.regexp_count(_text(), F.lit(REPEATED))))
@@ -74,7 +75,8 @@ def fit_memberships(documents: DataFrame, labelled: DataFrame, domains: list[str
 
 def memberships(documents: DataFrame, model: PipelineModel, domains: list[str]) -> DataFrame:
     """The documents' ids with their tokens and their membership in each domain: (doc_id, row_key, n_tokens, p0, p1, ...)."""
-    rows = documents.select("doc_id", row_key().alias("row_key"), token_count().alias("n_tokens"), clues(tokens()).alias("clues"))
+    rows = documents.select("doc_id", "text", row_key().alias("row_key"), tokens().alias("tokens"))
+    rows = rows.select("doc_id", "row_key", F.size("tokens").cast("long").alias("n_tokens"), clues(F.col("tokens")).alias("clues"))
     rows = model.transform(rows).select("doc_id", "row_key", "n_tokens", vector_to_array("rawPrediction").alias("raw"))
     scores = [F.col("raw")[k] * EVIDENCE + float(prior) * (1 - EVIDENCE) for k, prior in enumerate(model.stages[-1].pi)]
     rows = rows.select("doc_id", "row_key", "n_tokens", *(s.alias(f"s{k}") for k, s in enumerate(scores)))
@@ -88,31 +90,47 @@ def row_key() -> Column:
 
 
 def mixing_rates(
-    documents: DataFrame, labelled: DataFrame, targets: dict[str, float], *, least: float = 0.0, most: float = 4.0
+    documents: DataFrame, labelled: DataFrame, targets: dict[str, float], *, least: float = 0.0, most: float | None = None
 ) -> DataFrame:
-    """Fit a rate between ``least`` and ``most`` for each document: (doc_id, row_key, n_tokens, rate, membership).
+    """Fit a rate of ``least`` or more for each document: (doc_id, row_key, n_tokens, rate, membership).
 
     ``labelled`` has (doc_id, domain); ``targets`` gives the share of all
     tokens that each domain shall have. The total is the smallest for which no
-    domain needs fewer tokens than it has. Where bounds keep a target out of
-    reach, the rates are the closest found. One row comes out for each row that
-    goes in; null texts count as empty and have no tokens.
+    domain needs fewer tokens than it has. Rates have no upper bound unless
+    ``most`` sets one. The shares reached are logged, as a warning where they
+    miss the targets; the rates are then those with the closest shares found.
+    One row comes out for each row that goes in; null texts count as empty and
+    have no tokens.
     """
     domains = sorted(targets)
     goal = [targets[d] / sum(targets.values()) for d in domains]
     fitted = materialize(memberships(documents, fit_memberships(documents, labelled, domains), domains))
     expected = lambda rate: [F.coalesce(F.sum(F.col("n_tokens") * rate * F.col(f"p{k}")), F.lit(0.0)) for k in range(len(domains))]
-    rate = F.lit(min(max(1.0, least), most))
-    now = start = fitted.agg(*expected(F.lit(1.0))).head()
-    total = max((have / share for have, share in zip(start, goal) if share > 0), default=0.0)
+    shares = lambda now: [have / max(sum(now), 1e-9) for have in now]
+    miss = lambda now: max(abs(have - share) for have, share in zip(shares(now), goal))
+    needed = lambda now: max((have / share for have, share in zip(now, goal) if share > 0), default=0.0)
+    within = lambda rate: F.greatest(F.lit(least), rate if most is None else F.least(F.lit(most), rate))
+    rate = within(F.lit(1.0))
+    start = fitted.agg(*expected(F.lit(1.0))).head()
+    now = fitted.agg(*expected(rate)).head() if least > 1 or (most is not None and most < 1) else start
+    total = first = needed(start)
+    closest = (miss(now), now, rate)
     for _ in range(ROUNDS):
         gaps = [have - share * total for have, share in zip(now, goal)]
         if all(abs(gap) <= CLOSE_ENOUGH * max(total, 1) for gap in gaps):
             break
         # Scaled by each domain's tokens, a full step never overshoots, as memberships add up to one.
         step = reduce(Column.__add__, (F.col(f"p{k}") * F.lit(gap / max(have, 1.0)) for k, (gap, have) in enumerate(zip(gaps, start))))
-        rate = F.least(F.lit(most), F.greatest(F.lit(least), rate - step))
+        rate = within(rate - step)
         now = fitted.agg(*expected(rate)).head()
+        if miss(now) < closest[0] - 1e-6:
+            closest = (miss(now), now, rate)
+        if least > 0:  # a domain that cannot shrink also gains from documents that belong to it in part
+            total = max(total, min(needed(now), MOST_GROWTH * first))
+    else:
+        _, now, rate = closest
+    missed = sum(now) > 0 and miss(now) > 2 * CLOSE_ENOUGH
+    _log.log(logging.WARNING if missed else logging.INFO, "Token shares reached: %s; targets: %s", dict(zip(domains, shares(now))), dict(zip(domains, goal)))
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*(f"p{k}" for k in range(len(domains)))))
     return fitted.select("doc_id", "row_key", "n_tokens", rate.alias("rate"), membership.alias("membership"))
 

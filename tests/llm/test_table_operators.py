@@ -147,3 +147,19 @@ def test_memberships_follow_words(spark):
     labelled = spark.createDataFrame(list(enumerate(domains))[:60], "doc_id bigint, domain string")
     rates = mixing.mixing_rates(table, labelled, {"sea": 0.5, "farm": 0.5}).collect()
     assert min(r["membership"][domains[r["doc_id"]]] for r in rates) > 0.95
+
+
+def test_rates_rise_as_far_as_the_targets_need(spark):
+    texts = ["red gold blue " * 20 if i % 10 == 0 else "one two six " * 20 for i in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labelled = spark.createDataFrame([(i, "number" if i % 10 else "colour") for i in range(100)], "doc_id bigint, domain string")
+    rates = mixing.mixing_rates(table, labelled, {"colour": 0.9, "number": 0.1}, least=1.0).collect()
+    tokens = sum(r["n_tokens"] * r["rate"] for r in rates)
+    assert abs(sum(r["n_tokens"] * r["rate"] * r["membership"]["colour"] for r in rates) / tokens - 0.9) < 0.01
+    assert min(r["rate"] for r in rates) >= 1
+
+
+def test_tokens_of_texts_without_spaces(spark):
+    texts = ["one  two\nthree", "今日は天気がいい", " \n", "", "well, yes!!"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in table.select(F.size(mixing.tokens())).collect()] == [3, 8, 0, 0, 4]

@@ -89,6 +89,10 @@ class LanguageModel:
             better = fit > best
             best[better], chosen[better] = fit[better], shares[better]
         out[there] = chosen
+        ascii_letters = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 128))])
+        for text in np.flatnonzero(there & (np.diff(ascii_letters[offsets]) == 0)):  # other bytes may be signs, such as a dash
+            there[text] = any(map(str.isalpha, data[offsets[text] : offsets[text + 1]].tobytes().decode(errors="replace")))
+        out[~there] = 0
         return out, there
 
 

@@ -160,3 +160,13 @@ def test_a_mixture_gets_both_languages(spark):
     (_, _, data, offsets), = slices(pa.array([make("abcde") + " " + make("vwxyz"), make("vwxyz")]))
     shares, _ = model.infer(data, offsets)
     assert (shares[0] > 0.4).all() and shares[1].tolist() == [1.0, 0.0]
+
+
+def test_signs_are_no_letters(spark):
+    rows = [(0, "a plain text", "en"), (1, "ein Satz", "de")]
+    model = languages.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    texts = ["€ 100", "— 5 —", "…", "🙂", "中文", "é", "— a"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in languages.identify_languages(table, model).collect()}
+    assert [found[i]["lang_pred"] == "und" for i in range(7)] == [True] * 4 + [False] * 3
+    assert all(found[i]["score"] == 0 and not found[i]["languages"] for i in range(4))

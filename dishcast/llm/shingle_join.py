@@ -125,6 +125,8 @@ def _group_candidates(percent: int):
             shared[:-1] |= same
             shared[[0, -1]] = True  # the group may go on in another batch
             for key, node, size in zip(keys[shared].tolist(), nodes[shared].tolist(), sizes[shared].tolist()):
+                if len(out) > 100_000:
+                    yield flush()
                 if key != shingle:
                     close()
                     shingle, members, anchor = key, [], None
@@ -138,8 +140,6 @@ def _group_candidates(percent: int):
                 if len(members) > SMALL_GROUP:
                     anchor = members[0][0]
                     out.update((anchor, other, True) for other, _ in members[1:])
-                if len(out) > 100_000:
-                    yield flush()
         close()
         yield flush()
 

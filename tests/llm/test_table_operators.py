@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dishcast.llm import components, line_dedup, mixing, neighbours, shingle_join, vector_dedup
@@ -118,6 +119,13 @@ def test_parities_never_overstate_a_difference():
         assert shingle_join.least_difference(maps[0], maps[0]) == 0
 
 
+def test_a_large_group_is_passed_on_in_parts():
+    size = 250_000
+    rows = pa.record_batch([pa.array(np.zeros(size, np.int64)), pa.array(np.arange(size)), pa.array(np.full(size, 9))], ["shingle", "node", "size"])
+    parts = [part.num_rows for part in shingle_join._group_candidates(80)(iter([rows]))]
+    assert sum(parts) == size - 1 and max(parts) < 101_000
+
+
 def test_similar_documents_of_odd_rows(odd_documents, no_documents):
     assert shingle_join.similar_documents(odd_documents).count() == odd_documents.count()
     assert shingle_join.similar_documents(no_documents).count() == 0

@@ -2,9 +2,9 @@
 
 Every byte four-gram has a likelihood under each learned language. A text is
 cut into segments of a few words; expectation-maximisation finds the language
-proportions that make its segments likeliest. It runs for the one, two and
-three languages with the largest shares, and a penalty for each language
-decides which set is kept.
+proportions that make its segments likeliest. It runs for the one, two,
+three and more languages with the largest shares, and a penalty for each
+language decides which set is kept.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 2000
 SEGMENT_WORDS = 8
 ROUNDS = 12
-MOST_LANGUAGES = 3
 #: Each byte is part of four four-grams, so their likelihoods count a quarter.
 OVERLAP = 4
 UNDETERMINED = "und"
@@ -48,6 +47,19 @@ def four_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return buckets, ~inside[letters - 1], np.searchsorted(letters, offsets + 2 * np.arange(len(offsets)))
 
 
+def _fit_shares(likely: np.ndarray, counts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's likeliest proportions of its allowed languages, and their log likelihood; ``counts`` has its segments."""
+    edges = np.cumsum(counts) - counts
+    shares = allowed / allowed.sum(axis=1, keepdims=True)
+    single = (allowed.sum(axis=1) == 1).all()
+    for _ in range(1 if single else ROUNDS):
+        each = likely * np.repeat(shares, counts, axis=0)
+        total = np.maximum(each.sum(axis=1, keepdims=True), 1e-300)
+        if not single:
+            shares = np.add.reduceat(each / total, edges, axis=0) / counts[:, None]
+    return shares, np.add.reduceat(np.log(total[:, 0]), edges)
+
+
 @dataclass
 class LanguageModel:
     """Log likelihoods of four-gram buckets, one column for each language."""
@@ -72,22 +84,19 @@ class LanguageModel:
         likely = np.exp(logs - top)
         edges = np.searchsorted(heads, bounds)[:-1][there]
         counts = np.diff(np.append(edges, len(heads)))
-        order = None
+        shares, _ = _fit_shares(likely, counts, np.ones((len(edges), size)))
+        order = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1, kind="stable")
         best, chosen = np.full(len(edges), -np.inf), np.zeros((len(edges), size))
-        for most in (size, *range(1, min(size, MOST_LANGUAGES) + 1)):
-            shares = np.ones((len(edges), size)) if order is None else (order < most).astype(float)
-            shares /= shares.sum(axis=1, keepdims=True)
-            for _ in range(ROUNDS if most > 1 else 1):
-                each = likely * np.repeat(shares, counts, axis=0)
-                total = np.maximum(each.sum(axis=1, keepdims=True), 1e-300)
-                if most > 1:
-                    shares = np.add.reduceat(each / total, edges, axis=0) / counts[:, None]
-            if order is None:  # the first pass only ranks the languages
-                order = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1, kind="stable")
-                continue
-            fit = np.add.reduceat(np.log(total[:, 0]), edges) - most * np.log(counts + 1)
-            better = fit > best
-            best[better], chosen[better] = fit[better], shares[better]
+        for most in range(1, size + 1):
+            penalty = most * np.log(counts + 1)
+            unsettled = -penalty > best  # no set fits better than 0 before its penalty, so the others are settled
+            if not unsettled.any():
+                break
+            shares, fit = _fit_shares(likely[np.repeat(unsettled, counts)], counts[unsettled], (order[unsettled] < most).astype(float))
+            fit -= penalty[unsettled]
+            better = fit > best[unsettled]
+            at = np.flatnonzero(unsettled)[better]
+            best[at], chosen[at] = fit[better], shares[better]
         out[there] = chosen
         ascii_letters = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 128))])
         for text in np.flatnonzero(there & (np.diff(ascii_letters[offsets]) == 0)):  # other bytes may be signs, such as a dash

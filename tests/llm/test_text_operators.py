@@ -170,3 +170,14 @@ def test_signs_are_no_letters(spark):
     found = {r["doc_id"]: r for r in languages.identify_languages(table, model).collect()}
     assert [found[i]["lang_pred"] == "und" for i in range(7)] == [True] * 4 + [False] * 3
     assert all(found[i]["score"] == 0 and not found[i]["languages"] for i in range(4))
+
+
+def test_a_mixture_of_five_languages_gets_all(spark):
+    draw = random.Random(7)
+    make = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(160))
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    rows = [(i, make(alphabets[i % 6]), alphabets[i % 6]) for i in range(60)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    (_, _, data, offsets), = slices(pa.array([" ".join(map(make, alphabets[:5])), make("uvwx")]))
+    shares, _ = model.infer(data, offsets)
+    assert (shares > 0).sum(axis=1).tolist() == [5, 1] and (shares[0, :5] > 0.15).all()

@@ -3,7 +3,9 @@
 Each license has a hand-written pattern for its title and the words of its
 short identifier. Together with the places where licenses are usually named
 (a title, a license tag, a "licensed under" sentence, a link), they give
-several hundred rules.
+several hundred rules. Other common forms, and sentences that only one license
+has, are signatures of their own. A rule is gated by the words that all texts
+matching its pattern have in common.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-#: label | pattern of the title | words of the short identifier (the title's first word gates its rule)
+#: label | pattern of the title | words of the short identifier
 LICENSES = """
 gpl-1.0 | gnu general public licen[cs]e v(?:ersion )?1(?: 0)? | gpl 1 0
 gpl-2.0 | gnu general public licen[cs]e v(?:ersion )?2(?: 0)? | gpl 2 0
@@ -33,10 +35,11 @@ gfdl-1.3 | gnu free documentation licen[cs]e v(?:ersion )?1 3 | gfdl 1 3
 apache-1.0 | apache (?:software )?licen[cs]e v(?:ersion )?1(?: 0)? | apache 1 0
 apache-1.1 | apache (?:software )?licen[cs]e v(?:ersion )?1 1 | apache 1 1
 apache-2.0 | apache (?:software )?licen[cs]e v(?:ersion )?2(?: 0)? | apache 2 0
+mit | mit license | mit
 mit-0 | mit no attribution(?: licen[cs]e)? | mit 0
 mit-expat | expat licen[cs]e | mit expat
 bsd-1-clause | bsd (?:1|one) clause(?: licen[cs]e)? | bsd 1 clause
-bsd-2-clause | (?:simplified|freebsd) (?:bsd )?licen[cs]e | bsd 2 clause
+bsd-2-clause | (?:simplified bsd|freebsd) licen[cs]e | bsd 2 clause
 bsd-3-clause | (?:new|modified|revised) bsd licen[cs]e | bsd 3 clause
 bsd-4-clause | original bsd licen[cs]e | bsd 4 clause
 0bsd | zero clause bsd(?: licen[cs]e)? | 0bsd
@@ -93,6 +96,74 @@ cc-by-nc-sa-4.0 | creative commons attribution non ?commercial share ?alike (?:i
 cc-by-nc-nd-4.0 | creative commons attribution non ?commercial no ?deriv(?:ative)?s (?:international )?4 0 | cc by nc nd 4 0
 """
 
+#: label | pattern of another form or of a sentence from the license's text
+SIGNATURES = """
+mit | mit x11 licen[cs]e
+mit | mit style licen[cs]e
+mit | mit licence
+mit | mit licensed
+mit | license mit
+mit | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+gpl-1.0 | gpl ?v ?1(?: 0)?
+gpl-1.0 | gpl version 1(?: 0)?
+gpl-2.0 | gpl ?v ?2(?: 0)?
+gpl-2.0 | gpl ?2
+gpl-2.0 | gpl version 2(?: 0)?
+gpl-2.0 | gnu general public licen[cs]e 2(?: 0)?
+gpl-2.0 | gnu general public licen[cs]e as published by the free software foundation (?:either )?version 2
+gpl-2.0 | version 2 of the gnu general public licen[cs]e
+gpl-2.0 | version 2 of the gpl
+gpl-3.0 | gpl ?v ?3(?: 0)?
+gpl-3.0 | gpl ?3
+gpl-3.0 | gpl version 3(?: 0)?
+gpl-3.0 | gnu general public licen[cs]e 3(?: 0)?
+gpl-3.0 | gnu general public licen[cs]e as published by the free software foundation (?:either )?version 3
+gpl-3.0 | version 3 of the gnu general public licen[cs]e
+gpl-3.0 | version 3 of the gpl
+lgpl-2.0 | lgpl ?v ?2(?: 0)?
+lgpl-2.1 | lgpl ?v ?2 1
+lgpl-2.1 | lgpl version 2 1
+lgpl-2.1 | version 2 1 of the gnu lesser general public licen[cs]e
+lgpl-3.0 | lgpl ?v ?3(?: 0)?
+lgpl-3.0 | lgpl version 3(?: 0)?
+lgpl-3.0 | version 3 of the gnu lesser general public licen[cs]e
+agpl-3.0 | agpl ?v ?3(?: 0)?
+agpl-3.0 | agpl version 3(?: 0)?
+agpl-3.0 | affero gpl
+apache-2.0 | apache ?v?2(?: 0)?
+apache-2.0 | apache licen[cs]e 2(?: 0)?
+apache-2.0 | apache software licen[cs]e 2(?: 0)?
+apache-2.0 | asl ?2(?: 0)?
+apache-2.0 | you may not use this file except in compliance with the licen[cs]e
+bsd-2-clause | (?:2|two) clause bsd(?: licen[cs]e)?
+bsd-2-clause | bsd (?:2|two) clause
+bsd-3-clause | (?:3|three) clause bsd(?: licen[cs]e)?
+bsd-3-clause | bsd (?:3|three) clause
+bsd-3-clause | bsd new
+bsd-3-clause | may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | (?:4|four) clause bsd(?: licen[cs]e)?
+bsd-4-clause | all advertising materials mentioning features or use of this software must display the following acknowledgement
+isc | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+mpl-1.1 | mpl ?v?1 1
+mpl-2.0 | mpl ?v?2(?: 0)?
+mpl-2.0 | this source code form is subject to the terms of the mozilla public licen[cs]e
+epl-1.0 | epl ?v?1(?: 0)?
+epl-2.0 | epl ?v?2(?: 0)?
+eupl-1.2 | eupl ?v?1 2
+unlicense | this is free and unencumbered software released into the public domain
+zlib | this software is provided as is without any express or implied warranty in no event will the authors be held liable
+bsl-1.0 | boost licen[cs]e
+wtfpl | do what the fuck you want to
+cc0-1.0 | cc ?zero
+cc0-1.0 | creative commons zero
+cc0-1.0 | creativecommons org publicdomain zero 1 0
+cc-by-sa-4.0 | creative commons attribution sharealike 4 0 international
+cc-by-nc-4.0 | creative commons attribution noncommercial 4 0 international
+cc-by-nd-4.0 | creative commons attribution noderivatives 4 0 international
+cc-by-4.0 | creative commons attribution 4 0 international
+"""
+
 #: Where an identifier is named: (priority, confidence, a word that is there, words before it, words after it).
 PLACES = (
     (4, 1.0, "identifier", "spdx licen[cs]e identifier ", "(?: only| or later)?"),
@@ -114,8 +185,37 @@ class Rule:
     pattern: re.Pattern
 
 
-def _rule(label: str, level: tuple[int, float], keywords: list[str], words: str) -> Rule:
-    return Rule(label, *level, frozenset(keywords), re.compile(f"(?<![^ ]){words}(?![^ ])"))
+def spellings(pattern: str) -> list[str]:
+    """Every text that a pattern of plain characters, ``[..]``, ``(?:..|..)`` and ``?`` matches."""
+
+    def choices(at: int) -> tuple[list[str], int]:
+        done, now = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, now, at = done + now, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choices(at + 3)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1 : end]), end
+            else:
+                part = [pattern[at]]
+            at += 1
+            if pattern.startswith("?", at):
+                part, at = ["", *part], at + 1
+            now = [a + b for a in now for b in part]
+        return done + now, at
+
+    return choices(0)[0]
+
+
+def _rules(label: str, level: tuple[int, float], words: str) -> list[Rule]:
+    """One rule for the pattern, or one for each spelling if these share nothing but numbers."""
+    texts = spellings(words)
+    common = frozenset.intersection(*(frozenset(text.split()) for text in texts))
+    gates = [(common, words)] if any(not word.isdigit() for word in common) else [(frozenset(text.split()), text) for text in texts]
+    return [Rule(label, *level, gate, re.compile(f"(?<![^ ]){text}(?![^ ])")) for gate, text in gates]
 
 
 def license_rules() -> list[Rule]:
@@ -124,13 +224,14 @@ def license_rules() -> list[Rule]:
     for line in LICENSES.strip().splitlines():
         label, title, short = (part.strip() for part in line.split(" | "))
         named = short.split()
-        plain = re.match(r"[a-z0-9]+(?![^ ])", title)
-        rules.append(_rule(label, TITLE, [plain[0]] if plain else ["license"], title))
+        rules += _rules(label, TITLE, title)
         for priority, confidence, word, before, after in PLACES:
             own = named[1:] if word == "org" and named[0] == "cc" else named
-            rules.append(_rule(label, (priority, confidence), [word, *own], before + " ".join(own) + after))
+            rules += _rules(label, (priority, confidence), before + " ".join(own) + after)
         if len(named) > 1:
-            rules.append(_rule(label, SHORT, named, short))
-    base = [_rule(label, BASE, phrase.split(), phrase) for phrase, label in BASE_PHRASES.items()]
+            rules += _rules(label, SHORT, short)
+    for line in SIGNATURES.strip().splitlines():
+        label, pattern = line.split(" | ")
+        rules += _rules(label, TITLE, pattern)
+    base = [rule for phrase, label in BASE_PHRASES.items() for rule in _rules(label, BASE, phrase)]
     return base + sorted(rules, key=lambda rule: -rule.priority)
-

@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 
 from dishcast.llm import languages, licenses, piece_encoding, token_counts, toxicity
-from dishcast.llm.license_rules import BASE_PHRASES, license_rules
+from dishcast.llm.license_rules import BASE_PHRASES, license_rules, spellings
 from dishcast.llm.words import ALNUM, NOT_SPACE, find_words, shingles, slices
 
 PIECES = ["a", "e", "the", "ing", " ", "  ", "\n", "_", ".", ",", "é", "中", "▁", "😀", "<0x0A>", "</s>", "12", "http://", "(", "tion", "\t", "²", "--"]
@@ -123,6 +123,30 @@ def test_longer_and_higher_signatures_win():
     assert [hit[0] for hit in kept] == ["gpl-3.0", "cc-by-nc-4.0"]
 
 
+def test_gates_let_every_match_through():
+    for rule in license_rules():
+        texts = spellings(rule.pattern.pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])"))
+        assert rule.keywords and all(rule.pattern.fullmatch(text) and rule.keywords <= set(text.split()) for text in texts)
+
+
+def test_common_forms_of_licenses():
+    forms = {
+        "released under CC0": "cc0-1.0",
+        "modified BSD licence": "bsd-3-clause",
+        "FreeBSD license": "bsd-2-clause",
+        "SPDX-License-Identifier: MIT": "mit",
+        "https://opensource.org/licenses/MIT": "mit",
+        "released under MIT": "mit",
+        "GPLv3": "gpl-3.0",
+        "GPL v3": "gpl-3.0",
+        "GPLv2": "gpl-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+    }
+    (_, _, data, offsets), = slices(pa.array(list(forms)))
+    _, found = licenses.LicenseScanner(license_rules()).scan(data, offsets)
+    assert [{hit[0] for hit in found.get(i, ([], []))[1]} for i in range(len(forms))] == [{label} for label in forms.values()]
+
+
 def test_license_scan_keeps_every_odd_row(odd_documents, no_documents):
     rows = licenses.scan_licenses(odd_documents).collect()
     assert len(rows) == odd_documents.count() and min(r["n_words"] for r in rows) == 0

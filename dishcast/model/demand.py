@@ -32,18 +32,19 @@ def non_null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(ok)
 
 
-def demand_pipeline(features: Sequence[str], label: str = "amount", seed: int = GBT_SEED) -> Pipeline:
+def demand_pipeline(features: Sequence[str], label: str = "amount", seed: int = GBT_SEED,
+                    depth: int = GBT_DEPTH) -> Pipeline:
     """Assemble ``features`` into a vector and fit boosted regression trees on ``label``."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     gbt = GBTRegressor(
         featuresCol="_features", labelCol=label, predictionCol="prediction",
-        maxIter=GBT_TREES, maxDepth=GBT_DEPTH, stepSize=GBT_STEP, maxBins=GBT_BINS, seed=seed,
+        maxIter=GBT_TREES, maxDepth=depth, stepSize=GBT_STEP, maxBins=GBT_BINS, seed=seed,
     )
     return Pipeline(stages=[assembler, gbt])
 
 
 def fit_demand_model(rows: DataFrame, features: Sequence[str], label: str = "amount",
-                     seed: int = GBT_SEED) -> PipelineModel:
+                     seed: int = GBT_SEED, depth: int = GBT_DEPTH) -> PipelineModel:
     """Fit on rows whose features and label are all non-null (label cast to DOUBLE).
 
     The training rows are persisted for the boosting iterations and released
@@ -52,7 +53,7 @@ def fit_demand_model(rows: DataFrame, features: Sequence[str], label: str = "amo
     train = non_null_rows(rows, [*features, label]).withColumn(label, F.col(label).cast("double"))
     train = train.select(*features, label).persist()
     try:
-        return demand_pipeline(features, label, seed).fit(train)
+        return demand_pipeline(features, label, seed, depth).fit(train)
     finally:
         train.unpersist()
 

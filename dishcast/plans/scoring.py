@@ -173,8 +173,10 @@ def score_with_saved(wide: DataFrame, path: str, first: dt.date | None = None) -
     if first is not None:
         feats = feats.where(F.col("day") >= F.lit(first))
     rows = pooled_output(feats, spark.read.parquet(os.path.join(path, "vocabulary")))
-    scored = predict(PipelineModel.load(os.path.join(path, "trees")), rows, MODEL_FEATURES)
-    return scored.select("store_id", "item", "day", "amount", "prediction")
+    model = PipelineModel.load(os.path.join(path, "trees"))
+    features = model.stages[0].getInputCols()  # saved in the order of the fit
+    scored = predict(model, rows, features).withColumn("features", F.array(*[F.col(c).cast("double") for c in features]))
+    return scored.select("store_id", "item", "day", "amount", "features", "prediction")
 
 
 def forecast_and_score(spark: SparkSession, folder: str) -> DataFrame:

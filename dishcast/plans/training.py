@@ -34,6 +34,7 @@ from dishcast.operators.encoding import apply_series_vocabulary, apply_vocabular
 from dishcast.operators.history import trailing_stats
 from dishcast.operators.shaping import (
     PER_DISH_LAYOUT,
+    POOLED_LAYOUT,
     label_split,
     project_layout,
     split_by_day,
@@ -161,6 +162,11 @@ def feature_projection(spark: SparkSession, folder: str) -> DataFrame:
     return project_layout(rows, PER_DISH_LAYOUT, as_double=True)
 
 
+def pooled_feature_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """All pooled training rows in the 17-column layout, whole numbers as such."""
+    return project_layout(pooled_training_set(spark, folder), POOLED_LAYOUT, as_double=False)
+
+
 def write_split(train: DataFrame, evaluation: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: tuple[str, ...] = ()) -> tuple[str, str]:
     """Write train and eval as two Parquet tables under ``path``; return their paths.
@@ -349,6 +355,8 @@ PER_DISH_TRAINING_SETS_SQL = f"{PER_DISH_ROWS_SQL}\nSELECT * FROM per_dish"
 FEATURE_PROJECTION_SQL = f"""{PER_DISH_ROWS_SQL}
 SELECT {', '.join(PER_DISH_LAYOUT)} FROM per_dish WHERE split = 'train'"""
 
+POOLED_FEATURE_PROJECTION_SQL = f"SELECT {', '.join(POOLED_LAYOUT)} FROM ({POOLED_TRAINING_SET_SQL})"
+
 TIME_SPLIT_SQL = f"""WITH {VALID_DISH_ROWS}
 SELECT 'train' AS split, COUNT(*) AS rows, MIN(day) AS first_day, MAX(day) AS last_day
 FROM valid WHERE day < DATE '{CUTOFF}'

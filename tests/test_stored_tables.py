@@ -61,7 +61,7 @@ def test_saved_forecaster_predicts_as_in_the_fitting_session(spark, small_dir, t
     scoring.save_forecaster(model, vocabulary, str(tmp_path / "model"))
     columns = ["store_id", "item", "day", "amount", "prediction"]
     expect = predict(model, rows.where("split = 'eval'"), training.MODEL_FEATURES).select(columns)
-    got = scoring.score_with_saved(wide, str(tmp_path / "model"), training.CUTOFF)
+    got = scoring.score_with_saved(wide, str(tmp_path / "model"), training.CUTOFF).drop("features")
     assert got.count() > 0
     assert normalized_rows(got.collect()) == normalized_rows(expect.collect())
 

@@ -4,8 +4,8 @@ A day can be exported again later with another amount (a correction), and a
 line can be delivered twice. The current row of a key is the one with the
 latest ``exported_at``; among rows tied on it, the larger amount wins, nulls
 last. The choice is an aggregate (the greatest ordering struct), so it
-is the same whatever the order or batching of the input, and a repeated
-delivery of the same rows changes nothing but the version count.
+is the same whatever the order or batching of the input. A table that keeps
+each key's export times also counts its versions right when rows come again.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
                       values: Sequence[str] | None = None, count_exports: bool = False) -> DataFrame:
     """One row per key: the preferred row's values plus ``versions``.
 
-    ``versions`` counts input rows, or with ``count_exports`` the different
-    export times, which delivering rows again does not change.
+    ``versions`` counts input rows. With ``count_exports`` it counts different
+    export times, which delivering rows again does not change, and ``exports``
+    lists them, so that tables can be merged.
 
     ``valid_rows`` must already carry the key columns (see
     :func:`dishcast.operators.cleaning.valid_dish_rows`). Labels are trimmed and
@@ -45,11 +46,12 @@ def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
     typed = typed_temperatures(trimmed_labels(valid_rows))
     values = list(values or [c for c in DAILY_VALUES if c in typed.columns])
     row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
-    agg = typed.groupBy(*keys).agg(
-        F.max(row).alias("_row"),
-        (F.count_distinct("exported_at") if count_exports else F.count(F.lit(1))).alias("versions"),
-    )
-    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
+    if not count_exports:
+        agg = typed.groupBy(*keys).agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("versions"))
+        return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
+    # A day is exported a few times at most, so the times of a key stay a short list.
+    agg = typed.groupBy(*keys).agg(F.max(row).alias("_row"), F.array_sort(F.collect_set("exported_at")).alias("exports"))
+    return agg.select(*keys, *[f"_row.{c}" for c in values], F.size("exports").cast("bigint").alias("versions"), "exports")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAILY_KEY) -> DataFrame:
@@ -58,13 +60,18 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAI
     Both inputs have the shape :func:`latest_daily_rows` returns. The result
     holds, per key, the preferred of the two rows and the summed versions —
     the same table that :func:`latest_daily_rows` gives over the union of the
-    raw rows.
+    raw rows. Where both list their ``exports``, these are united and counted,
+    so a row that is in both counts once.
     """
-    values = [c for c in current.columns if c not in (*keys, "versions")]
+    listed = "exports" in current.columns
+    values = [c for c in current.columns if c not in (*keys, "versions", "exports")]
     both = current.unionByName(batch.select(*current.columns))
     row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
     agg = both.groupBy(*keys).agg(
         F.max(row).alias("_row"),
-        F.sum("versions").alias("versions"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("exports")))).alias("exports") if listed
+        else F.sum("versions").alias("versions"),
     )
-    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
+    if listed:
+        agg = agg.withColumn("versions", F.size("exports").cast("bigint"))
+    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions", *(["exports"] if listed else []))

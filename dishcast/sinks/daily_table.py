@@ -4,8 +4,9 @@ The table lives in numbered version folders below one path
 (``version=000001``, ``version=000002`` …); each merge writes the next
 version from the previous one and the batch, and records the batch id in a
 small ``applied`` table inside the version. A batch whose id was already
-applied changes nothing, so re-delivered batches are harmless, and readers
-always see a complete version (a failed merge leaves no newer complete one).
+applied is skipped, and rows that come again in another batch change nothing,
+so deliveries may overlap. Readers always see a complete version (a failed
+merge leaves no newer complete one).
 """
 
 from __future__ import annotations
@@ -48,7 +49,12 @@ def current_daily_table(spark: SparkSession, path: str) -> DataFrame | None:
     versions = _versions(spark, path)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(_version_path(path, versions[-1]), "rows"))
+    return _rows(spark, _version_path(path, versions[-1]))
+
+
+def _rows(spark: SparkSession, version: str) -> DataFrame:
+    """A version's rows without the export times, which only merging needs."""
+    return spark.read.parquet(os.path.join(version, "rows")).drop("exports")
 
 
 def merge_batch(spark: SparkSession, path: str, batch_rows: DataFrame, batch_id: str) -> DataFrame:
@@ -62,7 +68,7 @@ def merge_batch(spark: SparkSession, path: str, batch_rows: DataFrame, batch_id:
     if previous:
         applied = spark.read.parquet(os.path.join(previous, "applied"))
         if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return spark.read.parquet(os.path.join(previous, "rows"))
+            return _rows(spark, previous)
     batch = latest_daily_rows(batch_rows, count_exports=True)
     if previous:
         merged = merge_latest(spark.read.parquet(os.path.join(previous, "rows")), batch, DAILY_KEY)
@@ -76,4 +82,4 @@ def merge_batch(spark: SparkSession, path: str, batch_rows: DataFrame, batch_id:
     applied_ids.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "applied"))
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, _DONE)).close()
-    return spark.read.parquet(os.path.join(target, "rows"))
+    return _rows(spark, target)

@@ -10,9 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dishcast.model.demand import fit_demand_model, non_null_rows, predict
-from dishcast.plans import scoring, training
+from dishcast.operators.cleaning import valid_dish_rows
+from dishcast.plans import exports, scoring, training
 from dishcast.sinks import day_table
+from dishcast.sinks.daily_table import current_daily_table, merge_batch
 from dishcast.sinks.day_table import read_days, replace_days
+from dishcast.sinks.keyed_versions import fold, read_change, read_version
 from dishcast.tables import read_table
 from helpers import normalized_rows, plan_text
 
@@ -75,3 +78,50 @@ def test_per_series_output_has_few_files_and_existing_tables_stop_a_job(spark, t
     with pytest.raises(FileExistsError):
         training.run_per_dish_job(spark, str(tmp_path / "none"), str(tmp_path / "out"))
     assert os.listdir(tmp_path / "out") == ["eval"]
+
+
+DISH_LINES = ("file_name string, store_id bigint, exported_at timestamp_ntz, date_text string, day_weather string, "
+              "night_weather string, day_temp string, night_temp string, wind string, is_workday string, is_holiday string, amount double")
+
+
+def _line(store: int, dish: int, day: int, amount: float | None, exported: dt.datetime) -> tuple:
+    """A made-up export line of August 2019."""
+    return (f"dishes/store_id={store}/dish_{dish}.csv", store, exported, f"2019年8月{day}日", "晴", "晴", "3℃", "1℃", "<3级", "工作日", "否", amount)
+
+
+def test_rows_sent_in_two_batches_count_once(spark, tmp_path):
+    one, two = (dt.datetime(2019, 8, d, 3) for d in (2, 9))
+    lines = [_line(1, 5, 1, 4.0, one), _line(1, 5, 1, 6.0, two), _line(1, 5, 2, 1.0, two)]
+    rows = lambda own: valid_dish_rows(spark.createDataFrame(own, DISH_LINES))
+    for name, batches in (("a", [lines[:2], lines[1:]]), ("b", [lines[1:], lines, lines[:1]])):
+        for number, batch in enumerate(batches):
+            merge_batch(spark, str(tmp_path / name), rows(batch), str(number))
+        table = current_daily_table(spark, str(tmp_path / name))
+        assert sorted((r["day"].day, r["amount"], r["versions"]) for r in table.collect()) == [(1, 6.0, 2), (2, 1.0, 1)]
+
+
+def test_refresh_writes_only_what_a_batch_can_change(spark, tmp_path):
+    early, late = dt.datetime(2019, 8, 31), dt.datetime(2019, 9, 3)
+    first = [_line(s, s, d, float(d), early) for s in range(1, 21) for d in range(1, 29)]
+    rows = lambda own: valid_dish_rows(spark.createDataFrame(own, DISH_LINES))
+    assert exports.refresh_feature_table(spark, str(tmp_path), rows(first), "first") == 0
+    assert exports.refresh_feature_table(spark, str(tmp_path), rows([_line(3, 3, 10, 99.0, late)]), "second") == 1
+    path, key = str(tmp_path / "features"), ["store_id", "dish_id", "day"]
+    change = read_change(spark, path, 1).collect()
+    assert {(r["store_id"], r["day"].day) for r in change} == {(3, d) for d in range(10, 27)}
+    whole = exports.features_of_daily(current_daily_table(spark, str(tmp_path / "daily")))
+    assert normalized_rows(read_version(spark, path, key).collect()) == normalized_rows(whole.collect())
+    fold(spark, path, key, str(tmp_path / "folded"))
+    assert normalized_rows(read_version(spark, str(tmp_path / "folded"), key).collect()) == normalized_rows(whole.collect())
+
+
+def test_no_exported_table_holds_two_series(spark, tmp_path):
+    layout = ", ".join(f"{c} double" for c in training.PER_DISH_LAYOUT)
+    own = [(s, d, split, *[float(s)] * 16) for s, d in ((1, 7), (2, 7), (2, 8)) for split in ("train", "eval") for _ in range(s)]
+    namespace = exports.create_namespace(spark, str(tmp_path / "tables"))
+    report = exports.export_per_series(
+        spark.createDataFrame(own, f"store_id bigint, dish_id bigint, split string, {layout}"), str(tmp_path / "stage"), namespace).collect()
+    assert {r["table_name"] for r in report if r["split"] == "eval"} == {"eval_table_7_store_1", "eval_table_7_store_2", "eval_table_8"}
+    for r in report:
+        stored = spark.table(f"{namespace}.{r['table_name']}").collect()
+        assert [x["amount"] for x in stored] == [float(r["store_id"])] * r["row_count"]

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from dishcast.llm import languages, licenses, piece_encoding, token_counts, toxicity
 from dishcast.llm.license_rules import BASE_PHRASES, license_rules, spellings
@@ -165,6 +166,34 @@ def test_held_out_toxicity(spark, data_root, odd_documents, no_documents):
     assert toxicity.score_toxicity(no_documents, blank).count() == 0
 
 
+def test_toxicity_learns_from_tables_with_clashing_columns(spark, no_documents):
+    # Texts made up for the test.
+    rows = [(i, "you vile fool" if i % 2 else "a fine day", None, 0.5) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic double")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.fit_toxicity(documents, labels.unionByName(spark.createDataFrame([(1, None), (None, 1), (99, 1)], labels.schema)))
+    kept = toxicity.without_toxic(documents, model)
+    assert kept.columns == documents.columns and {r["text"] for r in kept.collect()} == {"a fine day"}
+    untaught = toxicity.fit_toxicity(no_documents, labels)
+    assert toxicity.without_toxic(documents, untaught).count() == 60
+
+
+def fast_and_plain_scores(model, rows):
+    """The score of one text by the table of responses, and by a plain convolution."""
+    fast = model.score(model.responses(), rows, np.array([0, len(rows)]))[0]
+    vectors = np.concatenate([model.embeddings[rows].sum(axis=1), np.zeros((2, toxicity.DIMENSIONS))])
+    top = [max(0, *(sum(vectors[i + k] @ f[k][:, c] for k in range(w)) for i in range(len(rows)))) for w, f in model.filters.items() for c in range(toxicity.FILTERS)]
+    return fast, 1 / (1 + np.exp(-(np.array(top) @ model.weights + model.bias)))
+
+
+def test_scores_equal_a_plain_convolution():
+    draw, model = np.random.default_rng(2), toxicity.ConvolutionalClassifier.untrained()
+    model.embeddings *= 100
+    for size in (1, 2, 3, 50):
+        fast, plain = fast_and_plain_scores(model, draw.integers(0, toxicity.BUCKETS, (size, 3)))
+        assert fast == pytest.approx(plain, abs=1e-5)
+
+
 def test_held_out_languages(spark, mid_dir, odd_documents, no_documents):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = languages.document_languages(spark, mid_dir).join(documents.select("doc_id", "lang"), "doc_id").where("held_out")

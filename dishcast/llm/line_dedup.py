@@ -134,8 +134,9 @@ def drop_frequent_lines(documents: DataFrame, *, min_documents: int = 10, min_le
 
     frequent = broadcast_if_small(runs.frequent().distinct(), BROADCAST_KEYS)
     dropped = stored.join(frequent, _KEY, "left_semi").groupBy("row_key", "doc_id").agg(F.collect_set("at").alias("dropped"))
-    left, right = rows.withColumn("row_key", row_key).alias("l"), dropped.alias("r")
-    joined = left.join(right, (F.col("l.row_key") == F.col("r.row_key")) & F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
+    left = rows.select(F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("l"), row_key.alias("own_key"))
+    same = (F.col("own_key") == F.col("r.row_key")) & F.col("l.doc_id").eqNullSafe(F.col("r.doc_id"))
+    joined = left.join(dropped.alias("r"), same, "left")
     parts = F.split("l.text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "r.dropped")
     text = F.when(F.col("r.dropped").isNull(), F.col("l.text")).otherwise(

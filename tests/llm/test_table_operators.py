@@ -41,7 +41,9 @@ def test_lines_equal_sql(spark, mid_dir):
 
 
 def test_lines_of_odd_rows(odd_documents, no_documents):
-    kept = line_dedup.drop_frequent_lines(odd_documents, min_documents=2).collect()
+    keyed = odd_documents.withColumn("row_key", F.lit("own"))
+    kept = line_dedup.drop_frequent_lines(keyed, min_documents=2).collect()
+    assert {r["row_key"] for r in kept} == {"own"}
     assert len(kept) == odd_documents.count()
     assert sorted(r["doc_id"] for r in kept if r["n_dropped"]) == [3, 3]  # "one two" comes twice
     assert line_dedup.drop_frequent_lines(no_documents).count() == 0

@@ -209,18 +209,23 @@ def encode_texts(documents: DataFrame, model: bytes, *, id_column: str = "doc_id
     """Encode every whole text: (id, ids), with ids as little-endian 32-bit integers in a binary.
 
     One row comes out for each row that goes in. Null texts count as empty and
-    give the begin and end ids alone. Other columns are left out.
+    give the begin and end ids alone. Other columns are left out. A text that
+    follows an equal one, as repeated documents do, is not encoded again.
     """
     rows = documents.select(F.col(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        coder, last, own = _coder(shared.value), None, b""
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
-                ids = [coder.encode(text.as_py() or "") for text in part["text"]]
+                part, ids = batch.slice(at, BATCH_ROWS), []
+                for value in part["text"]:
+                    text = value.as_py() or ""
+                    if text != last:
+                        last, own = text, coder.encode(text)
+                    ids.append(own)
                 yield pa.record_batch([part["key"], pa.array(ids, pa.binary())], ["key", "ids"])
 
     return rows.mapInArrow(run, f"key {kind}, ids binary").withColumnRenamed("key", id_column)

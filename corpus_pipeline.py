@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishcast.llm import line_dedup, mixing, piece_encoding, shingle_join, toxicity
 from dishcast.operators.sizing import broadcast_if_small
@@ -21,7 +22,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose toxicity reaches their language's threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.without_toxic(docs, model)
 
 
@@ -45,9 +46,10 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into the piece ids that a model trains on."""
+    """Turn every text into the piece ids that a model trains on: (doc_id, ids, n_tokens)."""
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return piece_encoding.encode_and_decode(docs, model)
+    encoded = piece_encoding.encode_texts(docs, model)
+    return encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -8,6 +8,8 @@
 | ``encoding_queries`` | pooled and per-series label vocabularies and indexes, train-only fit |
 | ``training`` | pooled and per-dish training tables, projection, split, preview, packed features; file-based job entry points |
 | ``scoring`` | MAPE reports, boosted-tree models, hold-out, next-day and recursive forecasts, feature importances |
+| ``forecasts`` | features as they were known, nightly runs, a model for each dish, backtests, model selection, scoring from saved files |
+| ``monitoring`` | feature drift, forecast ranges |
 | ``ticket_queries`` | receipt deduplication, item lines, tags, visits, hourly counts, channels, total checks, daily units, demand features, reconciliation with exports |
 | ``source_queries`` | series keys from file paths; dataset description checks |
 | ``exports`` | database tables, partitioned folders, day-range replacement, incremental refresh |

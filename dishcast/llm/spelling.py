@@ -31,6 +31,8 @@ RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 GROUPS = ("e", "a", "i", "n", "r", "t", "s", "o", "l", "d", "u", "c", "m", "h", "gp", "bfv")
 #: Words of the largest subtree that is searched as a whole.
 SUBTREE_WORDS = 2000
+#: Words that are compared without looking at further levels.
+LEAF_WORDS = 8
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
 #: Letter counts of very long words stop here; neighbours' counts stay at most one apart.
@@ -88,33 +90,33 @@ def subtrees(counts: str, large: dict[str, int], most: int) -> list[tuple[str, i
     return found
 
 
-class CountTrie:
-    """Words by their letter counts, one level of dictionaries for each letter group."""
-
-    def __init__(self) -> None:
-        self.root: dict = {}
-
-    def add(self, counts: str, word: str, n: int) -> None:
-        node = self.root
-        for level in counts[:-1]:
-            node = node.setdefault(level, {})
-        node.setdefault(counts[-1], []).append((word, n))
-
-    def leaves(self, counts: str) -> list[tuple[str, int]]:
-        """The words of every leaf within one surplus and one deficit of ``counts``."""
-        found: list[tuple[str, int]] = []
-
-        def search(node: dict, depth: int, surplus: int, deficit: int) -> None:
-            if depth == len(counts):
-                found.extend(node)
-                return
-            own = ord(counts[depth])
-            for level, child in ((own, node.get(counts[depth])), (own + 1, node.get(chr(own + 1))), (own - 1, node.get(chr(own - 1)))):
-                if child is not None and (level <= own or surplus) and (level >= own or deficit):
-                    search(child, depth + 1, surplus - (level > own), deficit - (level < own))
-
-        search(self.root, 0, 1, 1)
-        return found
+def arrange(words: list[tuple[str, str, int]], depth: int = 0) -> dict | list:
+    """A trie of (counts, word, n): a dictionary for each level, and lists of (word, n) where few words are left."""
+    if len(words) <= LEAF_WORDS or depth == len(words[0][0]):
+        return [(word, n) for _, word, n in words]
+    branches: dict[str, list] = {}
+    for row in words:
+        branches.setdefault(row[0][depth], []).append(row)
+    return {level: arrange(rows, depth + 1) for level, rows in branches.items()}
+
+
+def leaves(trie: dict | list, counts: str) -> list[tuple[str, int]]:
+    """The words of every leaf within one surplus and one deficit of ``counts``, found depth first."""
+    found: list[tuple[str, int]] = []
+    ways = [(trie, 0, True, True)]
+    while ways:
+        node, depth, surplus, deficit = ways.pop()
+        if isinstance(node, list):
+            found += node
+            continue
+        own = counts[depth]
+        if own in node:
+            ways.append((node[own], depth + 1, surplus, deficit))
+        if surplus and (more := chr(ord(own) + 1)) in node:
+            ways.append((node[more], depth + 1, False, deficit))
+        if deficit and (less := chr(ord(own) - 1)) in node:
+            ways.append((node[less], depth + 1, surplus, False))
+    return found
 
 
 def one_letter_apart(a: str, b: str) -> bool:
@@ -129,18 +131,23 @@ def one_letter_apart(a: str, b: str) -> bool:
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look up the words sent to each subtree; its own words come first and make its trie."""
-    at, trie, counts, leaves = None, CountTrie(), None, []
+    at, words, trie, counts, reached = None, [], None, None, []
     for batch in batches:
         out = []
         for root, part, own, levels, word, n in zip(*(column.to_pylist() for column in batch.columns)):
             if at != (root, part):
-                at, trie, counts = (root, part), CountTrie(), None
+                at, words, trie, counts = (root, part), [], None, None
             if own == 0:
-                trie.add(levels, word, n)
+                words.append((levels, word, n))
                 continue
+            if trie is None:
+                trie = arrange(words)
             if levels != counts:
-                counts, leaves = levels, trie.leaves(levels)
-            near = [(-m, other) for other, m in leaves if one_letter_apart(word, other)]
+                counts, reached = levels, leaves(trie, levels)
+            # One edit leaves the first or the second half of the word as it is.
+            head, tail = word[: len(word) // 2], word[len(word) // 2 :]
+            halves = [pair for pair in reached if pair[0].startswith(head) or pair[0].endswith(tail)]
+            near = [(-m, other) for other, m in halves if one_letter_apart(word, other)]
             if near:
                 best = min(near)
                 out.append((word, len(near), best[0], best[1]))

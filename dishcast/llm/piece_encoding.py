@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Encoded text parts that one Python worker remembers, in two generations of this size.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Neighbour checks that one Python worker remembers.
 REMEMBERED_PAIRS = 400_000
 #: Rows that one output batch holds at most.

@@ -34,7 +34,7 @@ from dishcast.tables import fresh_dir, read_table
 FITS_AT_ONCE = 3
 
 
-def _at_once(spark: SparkSession, work: Callable, items: Sequence) -> list:
+def at_once(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """``work`` on every item, a few at a time, in order."""
     with ThreadPool(FITS_AT_ONCE) as pool:
         return pool.map(inheritable_thread_target(spark)(work), items)
@@ -162,7 +162,7 @@ def walk_forward_backtest(spark: SparkSession, folder: str, first: dt.date = CUT
         return month, fitted, baseline["rows_scored"], baseline["rows_skipped"], mape, baseline["mape"]
 
     schema = "month date, rows_fitted bigint, rows_scored bigint, rows_skipped bigint, mape double, baseline_mape double"
-    return spark.createDataFrame(_at_once(spark, score, months), schema)
+    return spark.createDataFrame(at_once(spark, score, months), schema)
 
 
 FEATURE_SETS = {
@@ -195,7 +195,7 @@ def model_selection(spark: SparkSession, folder: str, held_out: dt.date = dt.dat
     held = rows.where(after(held_out) & before(cutoff))
     options = [(name, depth) for name in FEATURE_SETS for depth in DEPTHS]
     early = rows.where(before(held_out))
-    found = _at_once(spark, lambda option: error(FEATURE_SETS[option[0]], option[1], early, held)[1:], options)
+    found = at_once(spark, lambda option: error(FEATURE_SETS[option[0]], option[1], early, held)[1:], options)
     best = min(range(len(options)), key=lambda i: (found[i][1] is None, found[i][1] or 0.0, i))
     name, depth = options[best]
     model, _, later = error(FEATURE_SETS[name], depth, rows.where(before(cutoff)), rows.where(after(cutoff)))

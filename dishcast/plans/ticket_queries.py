@@ -170,7 +170,7 @@ def ticket_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return daily_units(read_table(spark, folder, "tickets"))
 
 
-_DAILY_UNITS = f"""{DEDUPED_TICKETS},
+DAILY_UNITS = f"""{DEDUPED_TICKETS},
 p AS (SELECT ticket_id, store_id, CAST({ticket_time('opened')} AS DATE) AS day, {_pieces_sql('items')} AS ids
       FROM t WHERE items IS NOT NULL),
 ok AS (SELECT * FROM p WHERE day IS NOT NULL AND len(list_filter(ids, lambda x: NOT regexp_full_match(x, '[0-9]+')
@@ -179,7 +179,7 @@ u AS (SELECT store_id, CAST(UNNEST(ids) AS BIGINT) AS dish_id, day, ticket_id FR
 daily AS (SELECT store_id, dish_id, day, COUNT(*) AS units, COUNT(DISTINCT ticket_id) AS tickets
           FROM u GROUP BY ALL)"""
 
-TICKET_DAILY_DEMAND_SQL = f"""WITH {_DAILY_UNITS} SELECT * FROM daily"""
+TICKET_DAILY_DEMAND_SQL = f"""WITH {DAILY_UNITS} SELECT * FROM daily"""
 
 
 def ticket_demand_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +189,7 @@ def ticket_demand_features(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("store_id", "dish_id", "day", "units", *STATS)
 
 
-TICKET_DEMAND_FEATURES_SQL = f"""WITH {_DAILY_UNITS},
+TICKET_DEMAND_FEATURES_SQL = f"""WITH {DAILY_UNITS},
 f AS (SELECT store_id, dish_id, day, units,
     SUM(units) OVER w3 AS sum_3d, AVG(units) OVER w3 AS mean_3d,
     SUM(units) OVER w7 AS sum_7d, AVG(units) OVER w7 AS mean_7d,
@@ -352,7 +352,7 @@ EXPORT_VS_RECEIPT_RECONCILIATION_SQL = f"""WITH {VALID_DISH_ROWS},
 ex AS (SELECT store_id, dish_id, day, amount AS export_amount FROM valid
        QUALIFY ROW_NUMBER() OVER (PARTITION BY store_id, dish_id, day
                                   ORDER BY exported_at DESC, amount DESC NULLS LAST) = 1),
-{_DAILY_UNITS}
+{DAILY_UNITS}
 SELECT COALESCE(ex.store_id, daily.store_id) AS store_id, COALESCE(ex.dish_id, daily.dish_id) AS dish_id,
        COALESCE(ex.day, daily.day) AS day, ex.export_amount, daily.units AS receipt_units,
        ex.export_amount - daily.units AS difference

@@ -1,7 +1,8 @@
 """Nearest neighbours with a vantage-point tree for each shard of the vectors.
 
 A shard is a bounded run of rows, packed with its tree into one row of an index
-table. Queries are packed into blocks, and every block searches every shard.
+table. Queries are packed into blocks, and every block searches every shard, spread
+over all tasks.
 A subtree is skipped when the triangle inequality, stretched by a factor,
 places it beyond the nearest found so far: factor one is exact, larger factors
 skip more. Shards return their nearest, which are merged for each query.
@@ -150,6 +151,23 @@ def _packer(rows: int, count: int | None):
 _PACKED = "length int, ids binary, vectors binary, nodes binary"
 
 
+def search_pairs(index: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every shard with every block of queries of the same length, spread over the session's shuffle partitions.
+
+    Shards are dealt to slots and each slot gets all queries. While there are
+    fewer shards than tasks, the queries of a shard are shared out as well.
+    """
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(index.count(), 1)
+    slots, parts = min(tasks, 4 * shards), -(-tasks // shards)
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    drawn = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    keys = ["length", "slot", "part"]
+    left = index.withColumn("slot", drawn("ids", slots)).withColumn("part", numbers(parts))
+    right = blocks.withColumn("part", drawn("query_ids", parts)).withColumn("slot", numbers(slots))
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, *, count: int = 10, factor: float = 1.0, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -158,7 +176,7 @@ def nearest_neighbours(
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id. Vectors that are null, zero, or hold null or non-finite
     components take no part, and only vectors of equal length are compared.
-    A query with fewer candidates gets all of them.
+    A query with fewer candidates gets all of them. Rows without an id are left out.
     """
     rows = vectors.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("key"), F.col(vector_column).alias("vector"))
     asked = vectors.where(is_query & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("key"), F.col(vector_column).alias("vector"))
@@ -186,8 +204,7 @@ def nearest_neighbours(
                 )
 
     # The stated queries against all rows, a block of queries and a shard of rows at a time.
-    found = index.crossJoin(blocks.withColumnRenamed("length", "query_length")).where("length = query_length")
-    found = found.select("length", "ids", "vectors", "nodes", "query_ids", "queries").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = search_pairs(index, blocks).select("length", "ids", "vectors", "nodes", "query_ids", "queries").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

@@ -179,27 +179,38 @@ def _near_pairs(percent: int):
     return run
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start … start + size - 1 of every span, one span after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def _similar_in_blocks(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of similar sets of two blocks, from the shingles that they share."""
+    """Pairs of similar sets of two blocks; sets hold their rarest shingles of the second order first.
+
+    Families come from prefixes of the first order. Only sets whose prefixes
+    of the second order meet as well are verified.
+    """
     sizes = [np.array([len(x) for x in side]) for side in (left, right)]
-    values = [np.concatenate(side) for side in (left, right)]
-    owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
-    starts = np.cumsum(sizes[1]) - sizes[1]
-    head = np.arange(len(values[1])) - starts[owners[1]] < prefix_sizes(sizes[1], percent)[owners[1]]
-    order = np.argsort(values[1], kind="stable")
-    values[1], owners[1], head = values[1][order], owners[1][order], head[order]
-    low, high = np.searchsorted(values[1], values[0], "left"), np.searchsorted(values[1], values[0], "right")
-    both = np.zeros((len(left), len(right)), np.int64)
-    shared = np.zeros((len(left), len(right)), bool)
-    ends = np.cumsum(sizes[0])
-    for i, (start, end) in enumerate(zip(ends - sizes[0], ends)):
-        own = high[start:end] - low[start:end]
-        at = np.arange(own.sum()) + np.repeat(low[start:end] - (np.cumsum(own) - own), own)
-        both[i] = np.bincount(owners[1][at], minlength=len(right))
-        first = np.repeat(np.arange(end - start) < prefix_sizes(np.array(end - start), percent), own)
-        shared[i, owners[1][at[first & head[at]]]] = True
-    union = sizes[0][:, None] + sizes[1][None, :] - both
-    return np.nonzero(shared & (100 * both >= percent * union))
+    codes = np.unique(np.concatenate([*left, *right]), return_inverse=True)[1]
+    ours, theirs = np.split(codes, [sizes[0].sum()])
+    starts = [np.cumsum(n) - n for n in sizes]
+    prefixes = [prefix_sizes(n, percent) for n in sizes]
+    heads, edges = theirs[_spans(starts[1], prefixes[1])], np.cumsum(prefixes[1]) - prefixes[1]
+    marked = np.zeros(codes.max() + 1, bool)
+    found = [np.zeros((2, 0), np.int64)]
+    for i, (start, size, prefix) in enumerate(zip(starts[0], sizes[0], prefixes[0])):
+        own = ours[start : start + size]
+        marked[own[:prefix]] = True
+        meets = np.logical_or.reduceat(marked[heads], edges)
+        near = np.flatnonzero(meets & (100 * np.minimum(size, sizes[1]) >= percent * np.maximum(size, sizes[1])))
+        marked[own] = True
+        if len(near):
+            others = sizes[1][near]
+            both = np.add.reduceat(marked[theirs[_spans(starts[1][near], others)]], np.cumsum(others) - others, dtype=np.int64)
+            near = near[100 * both >= percent * (size + others - both)]
+            found.append(np.stack([np.full(len(near), i), near]))
+        marked[own] = False
+    return tuple(np.concatenate(found, axis=1))
 
 
 def similar_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFrame:

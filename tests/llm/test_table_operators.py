@@ -74,6 +74,31 @@ def test_neighbours_are_exact_at_factor_one(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_neighbour_search_is_shared_by_tasks(spark):
+    index = spark.createDataFrame([(16, f"shard {i}".encode()) for i in range(12)] + [(2, b"short")], "length int, ids binary")
+    blocks = spark.createDataFrame([(16, f"block {i}".encode()) for i in range(5)], "length int, query_ids binary")
+    pairs = neighbours.search_pairs(index, blocks).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(bytes(r["ids"]), bytes(r["query_ids"])) for r in pairs}) == len(pairs) == 60
+    assert len({r["task"] for r in pairs}) > 2
+
+
+def test_blocks_of_sets_equal_brute_force():
+    draw = np.random.default_rng(5)
+    order = draw.permutation(400).astype(np.uint64)  # any order serves, if all sets keep to it
+    rank = np.argsort(order)
+    sets = []
+    for size in (1, 2, 30, 60, 61, 90):
+        core = draw.choice(400, size, replace=False)
+        for changes in (0, 0, 1, 3, 8):
+            own = np.unique(np.concatenate([core[changes:], draw.choice(400, changes)])) if size > changes else core
+            sets.append(order[np.sort(rank[own])])
+    left, right = sets[::2], sets[1::2]
+    similar = lambda a, b: 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})
+    expected = {(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if similar(a.tolist(), b.tolist())}
+    assert len(expected) > 20
+    assert set(zip(*(x.tolist() for x in shingle_join._similar_in_blocks(left, right, 80)))) == expected
+
+
 def test_linked_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 40)
     vectors, rows = clustered(300, 2)

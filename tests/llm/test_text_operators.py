@@ -135,6 +135,16 @@ def test_common_forms_of_licenses():
         "released under CC0": "cc0-1.0",
         "modified BSD licence": "bsd-3-clause",
         "FreeBSD license": "bsd-2-clause",
+        "under the BSD license": "bsd",
+        "GNU GPL": "gpl",
+        "the GNU GPL v2": "gpl-2.0",
+        "LGPL": "lgpl",
+        "Mozilla Public License": "mpl",
+        "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Eclipse Public License": "epl",
+        "under the Artistic License": "artistic",
+        "EUPL": "eupl",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
         "SPDX-License-Identifier: MIT": "mit",
         "https://opensource.org/licenses/MIT": "mit",
         "released under MIT": "mit",

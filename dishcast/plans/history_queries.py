@@ -332,15 +332,14 @@ def brand_trailing_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily quantity shipped per part brand, with its lagged 3-, 7- and 15-day sums and means.
 
     The same lagged statistics applied to order lines: lines join their part
-    (a dimension broadcast after a row count), are totalled per brand and
-    ship day (rounded to whole units), and the daily series gets one window
-    with all range frames. Lines without a brand or a ship day belong to no
+    (Spark broadcasts the parts while their measured size allows it), are
+    totalled per brand and ship day (rounded to whole units), and the daily
+    series gets one window with all range frames. Lines without a brand or a ship day belong to no
     series and are left out.
     """
     lines = read_table(spark, folder, "lineitem").select("l_partkey", "l_quantity", "l_shipdate")
     parts = read_table(spark, folder, "part").select("p_partkey", "p_brand")
-    joined = lines.join(broadcast_if_small(parts, DIMENSION_BROADCAST_ROWS, stored=True),
-                        lines.l_partkey == parts.p_partkey)
+    joined = lines.join(parts, lines.l_partkey == parts.p_partkey)
     daily = joined.groupBy(F.col("p_brand").alias("item"), F.to_date("l_shipdate").alias("day")).agg(
         F.round(F.sum("l_quantity")).cast("bigint").alias("amount"))
     out = lagged_unique_days(daily, ("item",), "day", "amount")

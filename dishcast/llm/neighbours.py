@@ -68,26 +68,49 @@ class Search:
         self.count, self.factor = count, factor
         self.away = np.full((len(queries), count), np.inf)
         self.found = np.full((len(queries), count), np.iinfo(np.int64).max)
+        self.squares = [(side**2).sum(axis=1) for side in (queries, vectors)]
         self.measured = 0
 
-    def take(self, active: np.ndarray, start: int, end: int) -> np.ndarray:
-        """Measure rows of the shard and keep the nearest; ties go to the smaller id."""
-        away = distances(self.queries[active], self.vectors[start:end])
+    def near(self, active: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Which rows may be among the nearest, from one matrix product with room for its rounding."""
+        both = self.squares[0][active][:, None] + self.squares[1][start:end]
+        least = both * (1 - _ROUNDING) - 2 * (self.queries[active] @ self.vectors[start:end].T)
+        return ~(least > (self.away[active, -1] ** 2 * (1 + _ROUNDING))[:, None])  # overflowing values count as near
+
+    def take_leaf(self, active: np.ndarray, start: int, end: int) -> None:
+        """Measure those rows of a leaf that may be among the nearest of a query."""
+        near = self.near(active, start, end)
+        some = near.any(axis=1)
+        active, near = active[some], near[some]
+        query, row = np.nonzero(near)
+        away = np.full(near.shape, np.inf)
+        away[query, row] = np.sqrt(((self.queries[active[query]] - self.vectors[start + row]) ** 2).sum(axis=1))
+        self.measured += len(row)
+        self.keep(active, start, end, away)
+
+    def take(self, active: np.ndarray, row: int) -> np.ndarray:
+        """Measure a vantage point."""
+        away = distances(self.queries[active], self.vectors[row : row + 1])
         self.measured += away.size
+        better = away[:, 0] <= self.away[active, -1]
+        self.keep(active[better], row, row + 1, away[better])
+        return away[:, 0]
+
+    def keep(self, active: np.ndarray, start: int, end: int, away: np.ndarray) -> None:
+        """Keep the nearest of those found and rows ``start`` to ``end``; ties go to the smaller id."""
         ids = np.broadcast_to(self.ids[start:end], away.shape)
         every = np.concatenate([self.away[active], np.where(ids == self.query_ids[active][:, None], np.inf, away)], axis=1)
         ids = np.concatenate([self.found[active], ids], axis=1)
         best = np.lexsort((ids, every), axis=1)[:, : self.count]
         self.away[active] = np.take_along_axis(every, best, axis=1)
         self.found[active] = np.take_along_axis(ids, best, axis=1)
-        return away
 
     def visit(self, number: int, start: int, active: np.ndarray) -> None:
         node = self.nodes[number]
         if node["middle"] < 0:
-            self.take(active, start, int(node["end"]))
+            self.take_leaf(active, start, int(node["end"]))
             return
-        away = self.take(active, start, start + 1)[:, 0]
+        away = self.take(active, start)
         middle = int(node["middle"])
         halves = {True: (number + 1, start + 1, node["near"]), False: (int(node["right"]), middle, node["far"])}
         inside = away <= (node["near"][1] + node["far"][0]) / 2
@@ -96,7 +119,7 @@ class Search:
             for side, which in ((first, own), (not first, own)):
                 child, at, (low, high) = halves[side]
                 least = np.maximum(np.maximum(low - away, away - high), 0) * self.factor
-                reach = which & (least <= self.away[active, -1] * (1 + _ROUNDING) + _ROUNDING)
+                reach = which & ~(least > self.away[active, -1] * (1 + _ROUNDING) + _ROUNDING)
                 if reach.any():
                     self.visit(child, at, active[reach])
 

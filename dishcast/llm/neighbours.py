@@ -22,7 +22,7 @@ from dishcast.operators.sizing import materialize
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 256
-LEAF_ROWS = 64
+LEAF_ROWS = 512
 _NODE = np.dtype([("end", "<i4"), ("middle", "<i4"), ("right", "<i4"), ("near", "<f8", 2), ("far", "<f8", 2)])
 _ROUNDING = 1e-9
 

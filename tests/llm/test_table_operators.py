@@ -74,6 +74,24 @@ def test_neighbours_are_exact_at_factor_one(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_tree_is_exact_at_factor_one_and_skips_more_beyond():
+    vectors = clustered(4000, 4)[0]
+    order, nodes = neighbours.build_tree(vectors)
+    vectors, ids, measured = vectors[order], order, []
+    assert len(nodes) > 7
+    for factor, recall in ((1.0, 1.0), (3.0, 0.9)):
+        search = neighbours.Search(vectors[::40], ids[::40], vectors, ids, nodes, 5, factor)
+        search.visit(0, 0, np.arange(100))
+        measured.append(search.measured)
+        hits = 0
+        for row, found in enumerate(search.found):
+            away = np.sqrt(((vectors - vectors[40 * row]) ** 2).sum(axis=1))
+            away[40 * row] = np.inf
+            hits += len({*found.tolist()} & {*ids[np.lexsort((ids, away))[:5]].tolist()})
+        assert hits >= recall * 500
+    assert measured[1] <= measured[0] < 4000 * 100
+
+
 def test_a_neighbour_search_is_shared_by_tasks(spark):
     index = spark.createDataFrame([(16, f"shard {i}".encode()) for i in range(12)] + [(2, b"short")], "length int, ids binary")
     blocks = spark.createDataFrame([(16, f"block {i}".encode()) for i in range(5)], "length int, query_ids binary")

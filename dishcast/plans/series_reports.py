@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from dishcast.functions.parsing import trim_label, weekday0
 from dishcast.operators.cleaning import valid_dish_rows
+from dishcast.operators.history import trailing_stats_by_day
 from dishcast.operators.sizing import broadcast_if_small
-from dishcast.plans.history_queries import DIMENSION_BROADCAST_ROWS, SERIES, dish_feature_rows
+from dishcast.plans.history_queries import DIMENSION_BROADCAST_ROWS, SERIES, STATS
 from dishcast.plans.sql_parts import VALID_DISH_ROWS, trimmed
 from dishcast.tables import read_table
 
@@ -232,16 +233,17 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     Identical rows are first counted together (map-side, so a row delivered
     millions of times is one aggregate row per task). Copy ``i`` of a row is
     kept when a hash of the seed, the row and ``i`` falls below
-    ``fraction``; the copies of one row are split into chunks of
-    ``SAMPLE_CHUNK`` draws that are spread over tasks, so no task draws for an
-    unbounded group. The sample depends neither on partitioning nor on task
+    ``fraction``. Rows with more than ``SAMPLE_CHUNK`` copies are split into
+    chunks that are spread over tasks, so no task draws for an unbounded
+    group; all others are drawn where they were counted. The sample depends neither on partitioning nor on task
     order, and a row is kept at most as often as it occurs.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counted.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0), F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK).cast("long"))))
-    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    few = counted.where(F.col("_copies") <= SAMPLE_CHUNK).withColumn("_chunk", F.lit(0).cast("long"))
+    many = counted.where(F.col("_copies") > SAMPLE_CHUNK).withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK).cast("long"))))
+    spread = few.unionByName(many.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk"))))
     first = F.col("_chunk") * SAMPLE_CHUNK + 1
     last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * SAMPLE_CHUNK)
 
@@ -260,7 +262,10 @@ def sampled_training_rows(spark: SparkSession, folder: str, fraction: float = 0.
     """A repeatable 10% Bernoulli sample of per-dish feature rows, drawn per series.
 
     Every row is drawn on its own with the same probability, so each series
-    is sampled separately at the same rate (stratified by series).
+    is sampled separately at the same rate (stratified by series). The draw
+    comes first and needs only series, day and amount; features are then
+    attached to the drawn rows alone, and days without features fall away.
     """
-    feats = dish_feature_rows(read_table(spark, folder, "dish_days"))
-    return sample_rows(feats, fraction, seed)
+    rows = valid_dish_rows(read_table(spark, folder, "dish_days")).select(*SERIES, "day", "amount")
+    features = trailing_stats_by_day(rows, SERIES).drop("rows")
+    return sample_rows(rows, fraction, seed).join(features, [*SERIES, "day"]).select(*SERIES, "day", "amount", *STATS)

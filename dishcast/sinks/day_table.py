@@ -53,11 +53,49 @@ def replace_days(rows: DataFrame, path: str, first: dt.date = dt.date.min, last:
     fs.create(marker, False).close()
 
 
+def live_ranges(writes: list[tuple[int, str, dt.date, dt.date]]) -> dict[str, list[tuple[dt.date, dt.date]]]:
+    """The day ranges that each write of ``writes`` (oldest first) still provides; covered writes are left out.
+
+    All ranges together are fewer than twice the writes.
+    """
+    free = [(dt.date.min, dt.date.max)]  # days that no later write covers
+    live: dict[str, list[tuple[dt.date, dt.date]]] = {}
+    one = dt.timedelta(days=1)
+    for _, name, first, last in reversed(writes):
+        left = []
+        for a, b in free:
+            start, end = max(a, first), min(b, last)
+            if start > end:
+                left.append((a, b))
+                continue
+            live.setdefault(name, []).append((start, end))
+            if a < start:
+                left.append((a, start - one))
+            if end < b:
+                left.append((end + one, b))
+        free = left
+    return live
+
+
 def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table's current rows. Both conditions are on partition columns, so covered days are not scanned."""
-    live, covered = F.lit(False), F.lit(False)
-    for _, name, first, last in reversed(_writes(spark, path)):
-        live = live | ((F.col("write") == name) & ~covered)
-        covered = covered | _within(first, last)
-    stored = spark.read.schema(StructType([*schema.fields]).add("write", "string")).parquet(path)
-    return stored.where(live).select(*schema.names)
+    """The table's current rows. Only writes that still provide days are listed, and only those days are scanned."""
+    live = live_ranges(_writes(spark, path))
+    if not live:
+        return spark.createDataFrame([], schema)
+    wanted = F.lit(False)
+    for name, ranges in live.items():
+        for first, last in ranges:
+            wanted = wanted | ((F.col("write") == name) & _within(first, last))
+    folders = [os.path.join(path, f"write={name}") for name in live]
+    typed = StructType([*schema.fields]).add("write", "string")
+    stored = spark.read.schema(typed).option("basePath", path).parquet(*folders)
+    return stored.where(wanted).select(*schema.names)
+
+
+def merge_writes(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Write the current rows anew as one write, after which readers open none of the older ones.
+
+    Run it now and then on a table with many small writes. Older files stay for
+    readers that started earlier; they can be deleted once those have ended.
+    """
+    replace_days(read_days(spark, path, schema), path)

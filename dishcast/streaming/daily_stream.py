@@ -1,13 +1,10 @@
 """Structured Streaming jobs over landing folders of daily export rows and receipts.
 
 Each job reads new files as they land (declared schema, never inferred),
-keeps its progress in a checkpoint folder, and writes with exactly-once
-semantics, so it can be stopped and restarted any number of times without
-losing or duplicating rows:
-
-* file sinks commit each micro-batch through their own metadata log;
-* ``foreachBatch`` writers overwrite a folder named after the batch id, so a
-  batch replayed after a failure replaces its own earlier, partial output.
+keeps its progress in a checkpoint folder, and writes every micro-batch to
+folders named after its batch id. A batch replayed after a failure replaces its
+own earlier, partial output, so a job can be stopped and restarted any number
+of times without losing or duplicating rows.
 
 Runs use ``Trigger.AvailableNow``: process what has landed, then stop. Run
 the job again (same checkpoint) to pick up files that landed since.
@@ -26,8 +23,10 @@ from dishcast.functions.parsing import parse_cn_date
 from dishcast.operators.cleaning import trimmed_labels, typed_temperatures, valid_dish_rows, with_series_key
 from dishcast.operators.history import DEFAULT_HORIZONS, stat_columns
 from dishcast.operators.tickets import item_ids_strict, opened_at
+from dishcast.streaming.batch_sums import add_sums, read_sums
 
 SERIES = ("store_id", "dish_id")
+FRAME = (*SERIES, "n_days", "feature_day")
 # Receipts count only when exported before the end of the second day after opening.
 TICKET_LATENESS_DAYS = 3
 
@@ -44,13 +43,6 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _versioned_writer(path: str):
-    """``foreachBatch`` function writing each batch to ``path/batch_id=<id>``, replacing a replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-    return write
-
-
 # Typed ingest with quarantine -----------------------------------------------
 
 def typed_daily_rows(rows: DataFrame) -> DataFrame:
@@ -115,43 +107,43 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
     """Keep lagged per-dish sums and counts current as export rows stream in.
 
     Each valid row adds to the frames of the feature days D+2 … D+N+1 it
-    belongs to. Every micro-batch is summed up by series, horizon and feature
-    day and written to ``output/frames`` under its batch id, so a replayed
-    batch replaces itself. Sums of all batches add up to the frames, whatever
-    the order of days: no state is kept, and no row is ever too late. The valid
-    rows themselves are appended to ``output/rows``.
+    belongs to. Every micro-batch is read once: its valid rows go to
+    ``output/rows`` and their sums by series, horizon and feature day to
+    ``output/frames``, both under its batch id, so a replayed batch replaces
+    itself and a row never shows without its frames for longer than a batch
+    takes. The sums add up to the frames whatever the order of days: no state
+    is kept, and no row is ever too late.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
     rows = valid_dish_rows(src).select(*SERIES, "day", "amount")
-    store = _versioned_writer(os.path.join(output, "frames"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        contrib = _feature_contributions(batch, SERIES, horizons, gap_days)
-        store(contrib.groupBy(*SERIES, "n_days", "feature_day").agg(
-            F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows")), batch_id)
+        path = os.path.join(output, "rows", f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        contrib = _feature_contributions(stored, SERIES, horizons, gap_days)
+        sums = contrib.groupBy(*FRAME).agg(
+            F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows"))
+        add_sums(sums, os.path.join(output, "frames"), batch_id, FRAME)
 
-    _run(rows.writeStream.format("parquet").option("path", os.path.join(output, "rows")),
-         os.path.join(checkpoint, "rows"))
-    _run(rows.writeStream.foreachBatch(write), os.path.join(checkpoint, "frames"))
+    _run(rows.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """The feature table as of the last completed micro-batch.
 
-    Each (series, horizon, feature day) adds up what the batches wrote; rows
+    Each (series, horizon, feature day) adds up the latest fold and the batches since; rows
     get the features of their day, and rows whose shortest frame is empty
     are left out, as in the batch computation.
     """
-    frames = spark.read.parquet(os.path.join(output, "frames"))
-    summed = frames.groupBy(*SERIES, "n_days", "feature_day").agg(
-        F.struct(F.sum("total").alias("total"), F.sum("nonnull").alias("nonnull"), F.sum("rows").alias("rows")).alias("v"))
+    summed = read_sums(spark, os.path.join(output, "frames"), FRAME)
     shortest = min(horizons)
     wide = summed.groupBy(*SERIES, F.col("feature_day").alias("day")).agg(*[
         agg for n in sorted(horizons) for agg in (
-            F.max(F.when(F.col("n_days") == n, F.col("v.total"))).alias(f"sum_{n}d"),
-            F.max(F.when(F.col("n_days") == n, F.try_divide(F.col("v.total"), F.col("v.nonnull")))).alias(f"mean_{n}d"),
+            F.max(F.when(F.col("n_days") == n, F.col("total"))).alias(f"sum_{n}d"),
+            F.max(F.when(F.col("n_days") == n, F.try_divide(F.col("total"), F.col("nonnull")))).alias(f"mean_{n}d"),
         )
-    ], F.max(F.when(F.col("n_days") == shortest, F.col("v.rows"))).alias("_in_frame"))
+    ], F.max(F.when(F.col("n_days") == shortest, F.col("rows"))).alias("_in_frame"))
     rows = spark.read.parquet(os.path.join(output, "rows"))
     out = rows.join(wide.where(F.col("_in_frame") > 0), [*SERIES, "day"])
     return out.select(*SERIES, "day", "amount", *stat_columns(horizons))
@@ -161,12 +153,14 @@ def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence
 
 def stream_ticket_units(spark: SparkSession, landing: str, schema: T.StructType, output: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append each receipt that counts to ``output``, with its day and dish ids.
+    """Add the units of each receipt that counts to the daily sums in ``output``.
 
     A receipt counts when its open time parses, its item list is all ids, and
-    it was exported before the end of the second day after opening. Copies are
-    appended too and taken out by :func:`daily_units_view`, so the stream keeps
-    no state and no receipt is lost to another one's date.
+    it was exported before the end of the second day after opening. The ids of
+    counted receipts are kept as stream state in ``checkpoint``, without a time
+    limit, so a copy is dropped however late it comes and no receipt is lost to
+    another one's date. The state grows by one id for each receipt; for long
+    streams choose the RocksDB state store, which keeps it on disk.
     """
     src = _landing(spark, landing, schema, max_files_per_trigger)
     t = src.select(
@@ -175,10 +169,15 @@ def stream_ticket_units(spark: SparkSession, landing: str, schema: T.StructType,
     )
     on_time = F.col("exported_at") < F.date_add("day", TICKET_LATENESS_DAYS).cast("timestamp_ntz")
     counted = t.where(F.col("day").isNotNull() & F.col("dish_ids").isNotNull() & on_time)
-    _run(counted.select("ticket_id", "store_id", "day", "dish_ids").writeStream.format("parquet").option("path", output), checkpoint)
+    once = counted.select("ticket_id", "store_id", "day", "dish_ids").dropDuplicates(["ticket_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        units = batch.select("store_id", F.explode("dish_ids").alias("dish_id"), "day")
+        add_sums(units.groupBy(*SERIES, "day").agg(F.count(F.lit(1)).alias("units")), output, batch_id, (*SERIES, "day"))
+
+    _run(once.writeStream.foreachBatch(write), checkpoint)
 
 
 def daily_units_view(spark: SparkSession, output: str) -> DataFrame:
     """Units per (store, dish, day) over the receipts streamed so far, each ticket once."""
-    units = spark.read.parquet(output).distinct().select("store_id", "day", F.explode("dish_ids").alias("dish_id"))
-    return units.groupBy("store_id", "dish_id", "day").agg(F.count(F.lit(1)).alias("units"))
+    return read_sums(spark, output, (*SERIES, "day"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from dishcast.operators.cleaning import valid_dish_rows
 from dishcast.plans import exports, scoring, training
 from dishcast.sinks import day_table
 from dishcast.sinks.daily_table import current_daily_table, merge_batch
-from dishcast.sinks.day_table import read_days, replace_days
+from dishcast.sinks.day_table import live_ranges, merge_writes, read_days, replace_days
 from dishcast.sinks.keyed_versions import fold, read_change, read_version
 from dishcast.tables import read_table
 from helpers import normalized_rows, plan_text
@@ -38,6 +39,33 @@ def test_replaced_days_are_complete_and_other_days_keep_their_files(spark, tmp_p
     assert "PartitionFilters: [" in plan_text(now) and "PartitionFilters: []" not in plan_text(now)
 
 
+def test_each_day_comes_from_its_last_write():
+    rng = random.Random(5)
+    for _ in range(200):
+        writes = []
+        for number in range(rng.randint(1, 8)):
+            first, last = sorted(rng.choices(range(1, 13), k=2))
+            writes.append((number, f"w{number}", _day(first), _day(last)))
+        expect = {day: name for _, name, first, last in writes for day in range(first.day, last.day + 1)}
+        live = live_ranges(writes)
+        got = [(day, name) for name, ranges in live.items() for a, b in ranges for day in range(a.day, b.day + 1)]
+        assert len(got) == len(dict(got)) and dict(got) == expect
+        assert sum(map(len, live.values())) < 2 * len(writes)
+
+
+def test_merged_writes_are_read_from_one_folder(spark, tmp_path):
+    path = str(tmp_path / "by-day")
+    schema = spark.createDataFrame([], "n int, day date").schema
+    assert read_days(spark, path, schema).count() == 0
+    for n in range(1, 5):
+        replace_days(spark.createDataFrame([(n, _day(n))], schema), path, _day(n), _day(n))
+    replace_days(spark.createDataFrame([], schema), path, _day(2), _day(2))  # a day that lost its rows
+    merge_writes(spark, path, schema)
+    now = read_days(spark, path, schema)
+    assert sorted(r.n for r in now.collect()) == [1, 3, 4]
+    assert len({f.split("write=")[1].split("/")[0] for f in now.inputFiles()}) == 1
+
+
 def test_failed_replacement_leaves_the_old_days(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "by-day")
     old = spark.createDataFrame([(1, _day(1)), (2, _day(2))], "n int, day date")

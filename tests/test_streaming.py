@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dishcast.operators.history import trailing_stats
 from dishcast.operators.cleaning import valid_dish_rows
+from dishcast.streaming.batch_sums import add_sums, read_sums
 from dishcast.streaming.daily_stream import (
     current_lagged_features,
     daily_units_view,
@@ -100,6 +101,20 @@ def test_ticket_stream_deduplicates_and_drops_late_receipts(spark, tmp_path):
     assert got == [(5, dt.date(2021, 3, 7), 1), (5, dt.date(2021, 3, 8), 2), (6, dt.date(2021, 3, 7), 1)]
 
 
+def test_sums_of_many_batches_are_folded_and_survive_replays(spark, tmp_path):
+    path, total = str(tmp_path / "sums"), {}
+    for batch_id in range(7):
+        rows = [(k, batch_id + k) for k in range(batch_id % 3 + 1)]
+        for key, n in rows:
+            total[key] = total.get(key, 0) + n
+        for _ in range(1 + (batch_id in (2, 4))):  # batches 2, which folds, and 4 are replayed
+            add_sums(spark.createDataFrame(rows, "key int, n int"), path, batch_id, ["key"], fold_every=3)
+    now = read_sums(spark, path, ["key"])
+    assert {r.key: r.n for r in now.collect()} == total
+    folders = {f.split("/sums/")[1].rsplit("/", 1)[0] for f in now.inputFiles()}
+    assert folders == {"folds/batch_id=5", "batches/batch_id=6"}
+
+
 def test_a_far_day_and_another_time_zone_lose_no_rows(spark, tmp_path):
     """The first batch holds a day years ahead; later runs use another session time zone."""
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "features", "checkpoint"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ Edit = tuple[int, int, str]
 
 #: Personal data that is replaced before training: e-mail addresses, network addresses and long numbers.
 REDACTED = {
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "<email>",
+    r"[\w.+-]++@[\w-]++(?:\.[\w-]+)+": "<email>",
     r"\b\d{1,3}(?:\.\d{1,3}){3}\b": "<address>",
     r"\+?\d[\d() -]{7,}\d": "<number>",
 }
@@ -131,7 +132,7 @@ class CountTree:
 
 def find_edits(patterns: dict[str, str]) -> Callable[[str], list[Edit]]:
     """A function that lists, in order and without overlaps, what to replace in a text."""
-    joined = regex.compile("|".join(f"({p})" for p in patterns))
+    joined = re.compile("|".join(f"({p})" for p in patterns))
     new = list(patterns.values())
     return lambda text: [(m.start(), m.end(), new[m.lastindex - 1]) for m in joined.finditer(text)]
 

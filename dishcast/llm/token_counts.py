@@ -7,6 +7,11 @@ by descending the character sums. Encoding starts a few pre-tokens before the
 edit, which is as far back as the split pattern can look, and stops where a new
 boundary meets an old leaf boundary behind the edit; from there on both texts
 split alike. Then the sums above the touched leaves are updated.
+
+``count_trees`` encodes a corpus once and gives a table of texts and trees to
+store. ``apply_edits`` takes that table with a column of edits and gives the same
+kind of table again, so that any number of edit rounds can follow one another.
+Texts without edits are not sent to Python then.
 """
 
 from __future__ import annotations
@@ -20,9 +25,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishcast.tables import fresh_dir
+
 #: Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_PRETOKENS = 64
@@ -32,6 +39,12 @@ REMEMBERED = 300_000
 BATCH_ROWS = 512
 
 Edit = tuple[int, int, str]
+EDITS = "array<struct<start: int, stop: int, new: string>>"
+_EDIT = ("start", "stop", "new")
+_EDITS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("new", pa.string())]))
+_UPDATED_TYPE = pa.struct(
+    [("text", pa.string()), ("n_tokens", pa.int64()), ("tree", pa.binary()), ("n_encoded_again", pa.int64())]
+)
 
 #: Personal data that is replaced before training: e-mail addresses, network addresses and long numbers.
 REDACTED = {
@@ -79,6 +92,13 @@ class CountTree:
             level //= 2
         return tree
 
+    @classmethod
+    def load(cls, stored: bytes) -> CountTree:
+        return cls(np.frombuffer(stored, "<i8").reshape(-1, 2).copy())
+
+    def store(self) -> bytes:
+        return self.sums.astype("<i8").tobytes()
+
     @property
     def tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -147,35 +167,90 @@ def _counter(ranks: bytes) -> TokenCounter:
     return _counters[ranks]
 
 
-def count_with_edits(documents: DataFrame, ranks: bytes, patterns: dict[str, str]) -> DataFrame:
-    """Token counts of every whole text before and after replacing what ``patterns`` match.
+def count_trees(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """Encode every whole text once: (doc_id, text, n_tokens, tree), one row for each row that goes in.
 
-    Returns (doc_id, n_tokens, n_edits, n_tokens_edited, n_encoded_again), one
-    row for each row that goes in; the last is in characters. Null texts count
-    as empty, with 0 tokens.
+    ``tree`` holds the text's segment tree for ``apply_edits``. Null texts become
+    empty ones with 0 tokens. Other columns are left out.
     """
-    rows = documents.select(F.col("doc_id").alias("key"), F.col("text").cast("string").alias("text"))
+    rows = documents.select(F.col("doc_id").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    names = ["key", "n_tokens", "n_edits", "n_tokens_edited", "n_encoded_again"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, edits_of = _counter(shared.value), find_edits(patterns)
+        counter = _counter(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
-                part, out = batch.slice(at, BATCH_ROWS), []
-                for value in part["text"]:
-                    text = value.as_py() or ""
-                    tree = CountTree.of(text, counter)
-                    before, edits, again = tree.tokens, edits_of(text), 0
-                    for edit in reversed(edits):  # later places first, so that earlier ones stay
-                        text, encoded = tree.edit(text, edit, counter)
-                        again += encoded
-                    out.append((before, len(edits), tree.tokens, again))
-                yield pa.record_batch([part["key"], *(pa.array(x, pa.int64()) for x in zip(*out))], names)
-
-    fields = ", ".join(f"{name} bigint" for name in names[1:])
-    return rows.mapInArrow(run, f"key {kind}, {fields}").withColumnRenamed("key", "doc_id")
+                part = batch.slice(at, BATCH_ROWS)
+                trees = [CountTree.of(text.as_py(), counter) for text in part["text"]]
+                columns = [pa.array([t.tokens for t in trees], pa.int64()), pa.array([t.store() for t in trees], pa.binary())]
+                yield pa.record_batch([part["key"], part["text"], *columns], ["key", "text", "n_tokens", "tree"])
+
+    return rows.mapInArrow(run, f"key {kind}, text string, n_tokens bigint, tree binary").withColumnRenamed("key", "doc_id")
+
+
+def matches_as_edits(text: Column, patterns: dict[str, str]) -> Column:
+    """Edits that replace what ``patterns`` match in ``text``, each by its pattern's value; null where nothing matches."""
+
+    @F.arrow_udf(EDITS)
+    def find(texts: pa.Array) -> pa.Array:
+        edits_of = find_edits(patterns)
+        found = (edits_of(text.as_py() or "") for text in texts)
+        return pa.array([[dict(zip(_EDIT, edit)) for edit in edits] or None for edits in found], _EDITS_TYPE)
+
+    return find(text)
+
+
+def apply_edits(counted: DataFrame, ranks: bytes) -> DataFrame:
+    """Carry out the ``edits`` of a table of (doc_id, text, n_tokens, tree, edits) and update its counts.
+
+    ``edits`` lists (start, stop, new): characters ``start`` to ``stop`` of the
+    stored text are replaced by ``new``. Edits of one text come in order and do
+    not overlap; places behind its end mean the end. Returns (doc_id, text,
+    n_tokens, tree) as after counting the new texts, and ``n_encoded_again``,
+    the characters that were encoded for it. Rows with null or no edits stay as
+    they are, with 0.
+    """
+    shared = counted.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("text string, n_tokens bigint, tree binary, n_encoded_again bigint")
+    def update(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
+        counter, out = _counter(shared.value), []
+        for text, stored, own in zip(texts, trees, edits):
+            if not text.is_valid:
+                out.append(None)
+                continue
+            text, tree, again = text.as_py(), CountTree.load(stored.as_py()), 0
+            for edit in reversed(own.as_py()):  # later places first, so that earlier ones stay
+                start, stop = (min(edit[at], len(text)) for at in ("start", "stop"))
+                text, encoded = tree.edit(text, (start, stop, edit["new"]), counter)
+                again += encoded
+            out.append({"text": text, "n_tokens": tree.tokens, "tree": tree.store(), "n_encoded_again": again})
+        return pa.array(out, _UPDATED_TYPE)
+
+    touched = F.size("edits") > 0
+    new = update(F.when(touched, F.col("text")), F.when(touched, F.col("tree")), F.col("edits"))
+    rows = counted.withColumn("new", new)
+    kept = [F.coalesce(f"new.{name}", name).alias(name) for name in ("text", "n_tokens", "tree")]
+    return rows.select("doc_id", *kept, F.coalesce("new.n_encoded_again", F.lit(0).cast("long")).alias("n_encoded_again"))
+
+
+def count_with_edits(documents: DataFrame, ranks: bytes, patterns: dict[str, str]) -> DataFrame:
+    """Token counts of every whole text before and after replacing what ``patterns`` match.
+
+    The trees are written to the shared folder once, and the edits work on them.
+    Returns (doc_id, n_tokens, n_edits, n_tokens_edited, n_encoded_again), one
+    row for each row that goes in; the last is in characters. Null texts count
+    as empty, with 0 tokens.
+    """
+    path = fresh_dir(documents.sparkSession, "token-trees")
+    count_trees(documents, ranks).write.option("compression", "zstd").parquet(path)
+    counted = documents.sparkSession.read.parquet(path)
+    edits = counted.withColumn("edits", matches_as_edits(F.col("text"), patterns))
+    # The id carries the earlier count and the number of edits along.
+    owner = F.struct("doc_id", "n_tokens", F.coalesce(F.size("edits"), F.lit(0)).cast("long").alias("n_edits"))
+    edited = apply_edits(edits.withColumn("doc_id", owner), ranks)
+    return edited.select("doc_id.*", F.col("n_tokens").alias("n_tokens_edited"), "n_encoded_again")
 
 
 def redacted_token_counts(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -93,6 +93,28 @@ def test_an_edit_of_a_long_text_encodes_little(ranks):
     assert encoded < 2000
 
 
+def test_stored_trees_follow_several_rounds_of_edits(spark, ranks, tmp_path):
+    texts = ["some words here. " * 300, "it's 12 o'clock", "", None, "left as it is"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rounds = [  # the last edit reaches behind the end of its text
+        [(0, [(5, 10, "things"), (3000, 3000, "\n\n new")]), (1, [(2, 4, "")]), (2, [(0, 0, "first words")]), (4, [])],
+        [(0, [(0, 4, "")]), (2, [(5, 99, "!")])],
+    ]
+    token_counts.count_trees(documents, ranks).write.parquet(str(tmp_path / "0"))
+    counter, expected = token_counts.TokenCounter(ranks), [text or "" for text in texts]
+    for number, edits in enumerate(rounds):
+        counted = spark.read.parquet(str(tmp_path / str(number)))
+        table = spark.createDataFrame(edits, f"doc_id int, edits {token_counts.EDITS}")
+        edited = token_counts.apply_edits(counted.join(table, "doc_id", "left"), ranks)
+        edited.write.parquet(str(tmp_path / str(number + 1)))
+        for key, own in edits:
+            for start, stop, new in reversed(own):
+                expected[key] = expected[key][:start] + new + expected[key][stop:]
+        rows = sorted(spark.read.parquet(str(tmp_path / str(number + 1))).collect())
+        assert [(r["text"], r["n_tokens"]) for r in rows] == [(t, len(counter.encoding.encode_ordinary(t))) for t in expected]
+        assert rows[0]["n_encoded_again"] < 3000 and rows[3]["n_encoded_again"] == rows[4]["n_encoded_again"] == 0
+
+
 def test_counts_keep_every_odd_row(ranks, odd_documents, no_documents):
     patterns = {"two": "2"}
     rows = token_counts.count_with_edits(odd_documents, ranks, patterns).collect()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dishcast.llm.words import slices
 from dishcast.tables import fresh_dir
 
-RUNS = re.compile("[A-Za-zÀ-ÿ]+")
+LETTER = "[A-Za-zÀ-ÿ]"
 #: Letters counted together at each level of the trie; one more level counts all other characters.
 GROUPS = ("e", "a", "i", "n", "r", "t", "s", "o", "l", "d", "u", "c", "m", "h", "gp", "bfv")
 #: Words of the largest subtree that is searched as a whole.
@@ -44,10 +44,10 @@ def count_words(documents: DataFrame, least_length: int, least_count: int) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+        long_runs = re.compile(f"{LETTER}{{{max(least_length, 1)},}}")
         for batch in batches:
             for _, _, data, _ in slices(batch["text"]):
-                words = RUNS.findall(data.tobytes().lower().decode())
-                counts.update(word for word in words if len(word) >= least_length)
+                counts.update(long_runs.findall(data.tobytes().lower().decode()))
                 if len(counts) > COUNTED_WORDS:
                     yield _counted(counts)
                     counts.clear()

@@ -5,10 +5,11 @@ Two sets with a Jaccard similarity of t or more share a shingle among the first
 both with rare shingles first, by counts of hashed buckets over all documents:
 
 * Prefixes under the first order are dealt out by shingle, so documents that
-  share one meet. Up to ``SMALL_GROUP`` documents give their pairs; larger
-  groups give one link for each document.
+  share one meet. Up to ``SMALL_GROUP`` documents give their pairs. Larger
+  groups are compared in bounded parts and give one link for each document.
 * Pairs are dropped where the parities of their shingles, a bit for each, prove
-  that the sets differ in too many shingles.
+  that the sets differ in too many shingles. In groups of any size, a shared
+  phrase alone links nothing.
 * What still hangs together is a family. Its sets are moved once and compared
   block by block: two sets must also share a prefix shingle under the second
   order, and are then compared exactly.
@@ -35,6 +36,9 @@ from dishcast.tables import fresh_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 SMALL_GROUP = 32
+#: Sets and bytes of parities in one part of a large group; two parts are compared at a time.
+PART_SETS = 4096
+PART_BYTES = 16 << 20
 BLOCK_SETS = 256
 BLOCK_BYTES = 8 << 20
 BUCKET_BITS = 19
@@ -179,6 +183,66 @@ def _near_pairs(percent: int):
     return run
 
 
+def _folded(maps: np.ndarray, words: int) -> np.ndarray:
+    """Parity maps shortened to so many 64-bit words; what differs there differs in the whole maps."""
+    while maps.shape[-1] > words:
+        half = maps.shape[-1] // 2
+        maps = maps[..., :half] ^ maps[..., half:]
+    return maps
+
+
+def _near_members(percent: int):
+    """Links between the members of a group whose parities allow the similarity, one for each member at most.
+
+    Members that hang together with the first one are not compared with each
+    other, so a group of near copies takes one comparison for each of them.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        nodes, sizes = (group[c].to_numpy() for c in ("node", "size"))
+        bits = [np.frombuffer(b, "<u8") for b in group["bits"].to_pylist()]
+        lengths = np.array([len(b) for b in bits])
+        at = {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+        whole = {n: np.stack([bits[i] for i in members]) for n, members in at.items()}
+        short = {(n, m): _folded(whole[n], m) for n in at for m in at if m <= n and percent * n < 200 * m}
+        label = np.arange(len(nodes))
+        for i, own in enumerate(bits):
+            if i and label[i] == label[0]:
+                continue
+            for n, members in at.items():
+                words = min(n, len(own))
+                if (n, words) not in short or percent * len(own) >= 200 * words:
+                    continue  # sets of these sizes are never similar
+                differ = np.bitwise_count(short[n, words] ^ _folded(own, words)).sum(axis=1, dtype=np.int64)
+                others = sizes[members]
+                near = differ <= (sizes[i] + others) * (100 - percent) // (100 + percent)
+                near &= 100 * np.minimum(sizes[i], others) >= percent * np.maximum(sizes[i], others)
+                met = np.unique(label[members[near]])
+                if len(met) > 1 or (len(met) and met[0] != label[i]):
+                    met = np.append(met, label[i])
+                    label[np.isin(label, met)] = met.min()
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": nodes[label[linked]], "b": nodes[linked]})
+
+    return run
+
+
+def _large_group_links(large: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within large groups, from rows (a, b) of a group's first node and each other one.
+
+    Groups with the same first node are taken as one. A group beyond the size
+    of a part is dealt into parts, and every two of them are compared.
+    """
+    members = large.union(large.select("a", "a").distinct()).toDF("first", "node").join(nodes, "node")
+    parts = members.groupBy("first").agg(
+        F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum(F.octet_length("bits")) / PART_BYTES)).cast("int").alias("parts"))
+    own, other = F.pmod("node", "parts").cast("int"), F.col("other")
+    dealt = members.join(parts, "first").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.where((other != own) | (F.col("parts") == 1)).select(
+        "first", F.least(own, other).alias("left"), F.greatest(own, other).alias("right"), "node", "size", "bits")
+    return dealt.groupBy("first", "left", "right").applyInArrow(_near_members(percent), "a bigint, b bigint")
+
+
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers start … start + size - 1 of every span, one span after another."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
@@ -257,7 +321,8 @@ def similar_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFr
     nodes = spark.read.parquet(f"{folder}/nodes")
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
     near = candidates.where("not large").join(side("a"), "a").join(side("b"), "b").mapInArrow(_near_pairs(percent), "a bigint, b bigint")
-    families = connected_components(near.union(candidates.where("large").select("a", "b")))
+    large = _large_group_links(candidates.where("large").select("a", "b"), nodes.select("node", "size", "bits"), percent)
+    families = connected_components(near.union(large))
     sources = nodes.join(families, "node").select(F.col("least").alias("doc_id"), "node", "component")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from dishcast.llm import components, line_dedup, mixing, neighbours, shingle_join, vector_dedup
@@ -171,6 +173,39 @@ def test_a_large_group_is_passed_on_in_parts():
     assert sum(parts) == size - 1 and max(parts) < 101_000
 
 
+def test_common_passages_make_no_families(spark, monkeypatch):
+    """Texts of three passages each; a passage is in 55 of them, and no two texts are similar."""
+    passages = [" ".join(f"w{p}x{i}" for i in range(30)) for p in range(12)]
+    rows = [(k, " ".join(passages[p] for p in chosen)) for k, chosen in enumerate(combinations(range(12), 3))]
+    compared, links = [], shingle_join._family_links
+    monkeypatch.setattr(shingle_join, "_family_links", lambda members, percent: compared.append(members.count()) or links(members, percent))
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(row.doc_id == row.component_id for row in got) and len(got) == len(rows)
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("part_sets", [4096, 7])
+def test_links_in_large_groups_equal_brute_force(spark, monkeypatch, part_sets):
+    monkeypatch.setattr(shingle_join, "PART_SETS", part_sets)
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64)) for n in (60, 64, 70, 130, 140, 300)]
+    for _ in range(40):  # copies of earlier sets with a few changes, so chains form
+        old = sets[draw.integers(len(sets))]
+        sets.append(np.unique(np.concatenate([old[draw.random(len(old)) > 0.08], draw.integers(0, 1 << 63, 3).astype(np.uint64)])))
+    bits = shingle_join.set_parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    nodes = spark.createDataFrame([(i, len(x), bytearray(b)) for i, (x, b) in enumerate(zip(sets, bits))], "node bigint, size bigint, bits binary")
+    large = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "a bigint, b bigint")
+    near = [
+        (i, j)
+        for i, j in combinations(range(len(sets)), 2)
+        if 100 * min(len(sets[i]), len(sets[j])) >= 80 * max(len(sets[i]), len(sets[j]))
+        and shingle_join.least_difference(bits[i], bits[j]) <= (len(sets[i]) + len(sets[j])) * 20 // 180
+    ]
+    expected = components.connected_components(spark.createDataFrame(near, "a bigint, b bigint")).collect()
+    got = components.connected_components(shingle_join._large_group_links(large, nodes, 80)).collect()
+    assert sorted(got) == sorted(expected) and len({row.component for row in got}) > 1
+
+
 def test_similar_documents_of_odd_rows(odd_documents, no_documents):
     assert shingle_join.similar_documents(odd_documents).count() == odd_documents.count()
     assert shingle_join.similar_documents(no_documents).count() == 0

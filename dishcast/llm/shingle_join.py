@@ -39,7 +39,7 @@ SMALL_GROUP = 32
 #: Sets and bytes of parities in one part of a large group; two parts are compared at a time.
 PART_SETS = 4096
 PART_BYTES = 16 << 20
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 BLOCK_BYTES = 8 << 20
 BUCKET_BITS = 19
 #: Ids of candidate documents that are broadcast at most to fetch their texts.

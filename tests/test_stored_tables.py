@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import threading
 
 import pytest
 from pyspark.errors import PySparkException
@@ -153,3 +154,17 @@ def test_no_exported_table_holds_two_series(spark, tmp_path):
     for r in report:
         stored = spark.table(f"{namespace}.{r['table_name']}").collect()
         assert [x["amount"] for x in stored] == [float(r["store_id"])] * r["row_count"]
+
+
+def test_tables_are_created_several_at_a_time():
+    """Each call waits for three others, which never come where one runs after another."""
+    together, done = threading.Barrier(4), []
+
+    def create(name):
+        together.wait(timeout=20)
+        done.append(name)
+
+    exports.run_together(create, iter(range(8)), at_once=4)
+    assert sorted(done) == list(range(8))
+    with pytest.raises(ZeroDivisionError):
+        exports.run_together(lambda n: 1 / n, range(3))

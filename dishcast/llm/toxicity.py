@@ -6,8 +6,10 @@ over one, two and three words slide over the whole text, each keeps its largest
 response, and a logistic layer turns those into a score. Scores use the text
 alone; the decision threshold is calibrated for each language.
 
-Training takes a bounded sample of labelled documents to the driver, as hashed
-words. For scoring, embeddings and filters are multiplied once into a table of
+Training uses every labelled document. Tasks train on shares of bounded size, and
+after each round the changes of all shares are averaged: an embedding row by how
+far each share moved it, so a word that few shares know keeps what they learned.
+Four in five documents train; the others calibrate the thresholds. For scoring, embeddings and filters are multiplied once into a table of
 responses, so a word costs three table rows.
 """
 
@@ -22,15 +24,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishcast.llm.words import LETTERS, find_words, slices
-from dishcast.operators.sizing import materialize
-
-#: Labelled documents of each class that the classifier learns from at most.
-SAMPLE_PER_CLASS = 3000
+from dishcast.operators.sizing import broadcast_if_small
+from dishcast.tables import fresh_dir
+
+#: Labelled documents that one task trains on at a time, on average.
+SHARE_ROWS = 6000
+#: Bytes of hashed words in a share, on average, where texts are long.
+SHARE_BYTES = 64 << 20
+#: Rounds of training after which the shares are averaged, where there are several.
+ROUNDS = 5
+#: Labels that are broadcast at most to find their documents.
+BROADCAST_LABELS = 2_000_000
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 4
-#: Texts that training goes through, over and over where the sample is smaller.
+#: Texts that training goes through in each share, over and over where the share is smaller.
 STEPS = 20_000
 #: Score from which a document counts as toxic where a language has no threshold of its own.
 DEFAULT_THRESHOLD = 0.7
@@ -64,10 +73,14 @@ class ConvolutionalClassifier:
             -1.0,
         )
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, rate: float = 0.3) -> None:
-        """Adaptive gradient steps, one text at a time; only the largest responses pass gradients back."""
-        squares = np.full(BUCKETS, 1.0, np.float32)  # a word seen once hardly moves
-        draw = np.random.default_rng(3)
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, rate: float = 0.3,
+            squares: np.ndarray | None = None, seed: int = 3) -> np.ndarray:
+        """Adaptive gradient steps, one text at a time; only the largest responses pass gradients back.
+
+        Returns the summed squares of each embedding row's steps, from which a later call goes on.
+        """
+        squares = np.full(BUCKETS, 1.0, np.float32) if squares is None else squares.copy()  # a word seen once hardly moves
+        draw = np.random.default_rng(seed)
         for _ in range(-(-steps // max(len(texts), 1))):
             for i in draw.permutation(len(texts)):
                 rows = texts[i]
@@ -98,6 +111,19 @@ class ConvolutionalClassifier:
                             filters[k, :, f] -= rate * 0.1 * pull * vectors[at]
                             squares[rows[at]] += step @ step
                             self.embeddings[rows[at]] -= rate * step / np.sqrt(squares[rows[at]])[:, None]
+        return squares
+
+    def layers(self) -> np.ndarray:
+        """Filters, weights and bias in one row."""
+        return np.concatenate([*(f.ravel() for f in self.filters.values()), self.weights, [self.bias]])
+
+    def having(self, embeddings: np.ndarray, layers: np.ndarray) -> ConvolutionalClassifier:
+        """A classifier of the same shape with copies of these embeddings and ``layers()``."""
+        at, filters = 0, {}
+        for width, old in self.filters.items():
+            filters[width] = layers[at : at + old.size].reshape(old.shape).astype(np.float32)
+            at += old.size
+        return ConvolutionalClassifier(embeddings.astype(np.float32), filters, layers[at:-1].astype(np.float32), float(layers[-1]))
 
     def responses(self) -> np.ndarray:
         """What each embedding row adds to each filter at each of its positions; the last row is for padding."""
@@ -140,46 +166,102 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ConvolutionalClassifier:
+def _pack_share(rows: pa.Table) -> pa.Table:
+    """One row with all documents of a share, in the same order however they arrive."""
+    rows = rows.sort_by([(c, "ascending") for c in ("words", "toxic", "lang")])
+    return pa.table({c: pa.array([rows[c].to_pylist()], t) for c, t in (("words", pa.list_(pa.binary())), ("toxic", pa.list_(pa.int32())), ("lang", pa.list_(pa.string())))})
+
+
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[str | None]]]:
+    """Texts as embedding rows, labels and languages of each share."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            words, toxic, lang = (batch[c][k].as_py() for c in ("words", "toxic", "lang"))
+            yield [np.frombuffer(w, "<u2").reshape(-1, len(_PREFIXES)).astype(np.int32) for w in words], np.array(toxic, float), lang
+
+
+def _trained(model: ConvolutionalClassifier, shares: DataFrame, count: int) -> ConvolutionalClassifier:
+    """The classifier after training on four in five documents of every share."""
+    squares = np.full(BUCKETS, 1.0, np.float32)
+    rounds = ROUNDS if count > 1 else 1
+    for turn in range(rounds):
+        start = shares.sparkSession.sparkContext.broadcast((model, squares))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, (before, known) = None, start.value
+            for texts, labels, _ in _shares(batches):
+                kept = [i for i in range(len(texts)) if i % 5]
+                own = before.having(before.embeddings, before.layers())
+                after = own.fit([texts[i] for i in kept], labels[kept], STEPS // rounds, squares=known, seed=3 + turn)
+                changed = (own.embeddings != before.embeddings).any(axis=1)
+                weight = np.where(changed, np.maximum(after - known, 1e-9), 0.0)[:, None]
+                sums = np.concatenate([own.embeddings * weight, weight, weight**2], axis=1).ravel()
+                sums = np.concatenate([sums, own.layers(), [1.0]])
+                total = sums if total is None else total + sums
+            if total is not None:
+                yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+        # Arrays of a fixed size, added up in a tree.
+        total = shares.mapInArrow(train, "sums binary").rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(lambda a, b: a + b, 2)
+        rows, layers = total[: BUCKETS * (DIMENSIONS + 2)].reshape(BUCKETS, -1), total[BUCKETS * (DIMENSIONS + 2) : -1]
+        weight = rows[:, -2:-1]
+        safe = np.where(weight > 0, weight, 1.0)
+        model = model.having(np.where(weight > 0, rows[:, :-2] / safe, model.embeddings), layers / total[-1])
+        squares = (squares + rows[:, -1] / safe[:, 0]).astype(np.float32)
+    return model
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ConvolutionalClassifier:
     """Train on the texts of ``documents`` that ``labels`` (doc_id, toxic) marks, and calibrate a threshold for each language.
 
-    At most ``per_class`` labels of each class are used, picked by a hash of
-    doc_id; a fifth of them calibrates the thresholds. Null labels are left
-    out, and so are labels of other documents. Without labels of both classes
-    every score is the prior's.
+    All labels 0 and 1 are used; a fifth of them calibrates the thresholds.
+    Null labels are left out, and so are labels of other documents. Without
+    labels every score is the prior's.
     """
+    spark = documents.sparkSession
     keys = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
-    known = keys.join(documents.select("doc_id"), "doc_id", "left_semi")
-    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    rows = (
-        documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-        .join(F.broadcast(materialize(picked[0].union(picked[1]))), "doc_id")  # at most 2 x per_class keys
-        .select("text", "toxic", "lang")
-        .mapInArrow(_hash_batches, "words binary, toxic int, lang string")
-        .toArrow()
-    )
-    texts = [np.frombuffer(w.as_py(), "<u2").reshape(-1, len(_PREFIXES)).astype(np.int32) for w in rows["words"]]
-    labels, languages = np.array(rows["toxic"].to_pylist(), float), rows["lang"].to_pylist()
-    order = sorted(range(len(texts)), key=lambda i: (texts[i].tobytes(), labels[i]))  # the same however rows arrive
+    path = fresh_dir(spark, "labelled-texts")
+    (documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+     .join(broadcast_if_small(keys, BROADCAST_LABELS), "doc_id")
+     .select("text", "toxic", "lang")
+     .mapInArrow(_hash_batches, "words binary, toxic int, lang string")
+     .write.parquet(f"{path}/words"))
+    words = spark.read.parquet(f"{path}/words")
+    rows, size = words.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("words")), F.lit(0))).head()
+    count = max(-(-rows // SHARE_ROWS), -(-size // SHARE_BYTES))
     model = ConvolutionalClassifier.untrained()
-    kept = [i for k, i in enumerate(order) if k % 5]
-    model.fit([texts[i] for i in kept], labels[kept])
-    table = model.responses()
-    scores: dict[str, list[tuple[float, float]]] = {}
-    for i in order[::5]:
-        own = model.score(table, texts[i], np.array([0, len(texts[i])]))[0]
-        scores.setdefault(languages[i] or "", []).append((float(own), labels[i]))
-    model.thresholds = {k: calibrated(np.array(v)) for k, v in scores.items() if k}
+    if count == 0:
+        return model
+    (words.groupBy(F.pmod(F.xxhash64("words", "toxic", "lang"), F.lit(count)).alias("share"))
+     .applyInArrow(_pack_share, "words array<binary>, toxic array<int>, lang array<string>")
+     .write.option("maxRecordsPerFile", 1).parquet(f"{path}/shares"))  # a file for each share, so tasks take them apart
+    shares = spark.read.parquet(f"{path}/shares")
+    model = _trained(model, shares, count)
+    fitted = spark.sparkContext.broadcast((model, model.responses()))
+
+    def held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, table = fitted.value
+        for texts, labels, lang in _shares(batches):
+            scores = [own.score(table, texts[i], np.array([0, len(texts[i])]))[0] for i in range(0, len(texts), 5)]
+            yield pa.record_batch([pa.array(lang[::5], pa.string()), pa.array(scores, pa.float64()), pa.array(labels[::5])], ["lang", "score", "toxic"])
+
+    # At most 10,001 scores of each class and language.
+    counts = (shares.mapInArrow(held_back, "lang string, score double, toxic double").where("lang <> ''")
+              .groupBy("lang", F.round("score", 4).alias("score"), "toxic").agg(F.count("*").alias("n")).toArrow())
+    scored: dict[str, list[tuple[float, float, int]]] = {}
+    for lang, *row in zip(*(c.to_pylist() for c in counts.columns)):
+        scored.setdefault(lang, []).append(tuple(row))
+    model.thresholds = {k: calibrated(np.array(v)) for k, v in sorted(scored.items())}
     return model
 
 
 def calibrated(scored: np.ndarray) -> float:
-    """The threshold with the fewest errors on rows (score, label), halfway between the scores beside it."""
+    """The threshold with the fewest errors on rows (score, label, count), halfway between the scores beside it."""
     if len(np.unique(scored[:, 1])) < 2:
         return DEFAULT_THRESHOLD
     values = np.unique(scored[:, 0])
     cuts = np.concatenate([[0.0], (values[1:] + values[:-1]) / 2, [1.0]])
-    errors = [((scored[:, 0] >= cut) != (scored[:, 1] == 1)).sum() for cut in cuts]
+    errors = [scored[(scored[:, 0] >= cut) != (scored[:, 1] == 1), 2].sum() for cut in cuts]
     best = cuts[np.flatnonzero(errors == np.min(errors))]
     return float(best[np.argmin(np.abs(best - DEFAULT_THRESHOLD))])
 

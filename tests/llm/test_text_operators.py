@@ -198,6 +198,18 @@ def test_held_out_toxicity(spark, data_root, odd_documents, no_documents):
     assert toxicity.score_toxicity(no_documents, blank).count() == 0
 
 
+def test_toxicity_learns_from_every_label(spark, monkeypatch):
+    """A word counts though only the last 300 of 3,300 toxic texts have it. Texts made up for the test."""
+    monkeypatch.setattr(toxicity, "SHARE_ROWS", 1500)
+    ids = [r["id"] for r in spark.range(3300).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(k, "you vile fool" if at < 3000 else "what grotty muck", 1) for at, k in enumerate(ids)]
+    rows += [(k, "a fine day" if k % 2 else "what lovely weather", 0) for k in range(4000, 4600)]
+    table = spark.createDataFrame([(k, text, "en", toxic) for k, text, toxic in rows], "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    kept = toxicity.without_toxic(table.drop("toxic"), model).select("text").distinct().collect()
+    assert {r["text"] for r in kept} == {"a fine day", "what lovely weather"}
+
+
 def test_toxicity_learns_from_tables_with_clashing_columns(spark, no_documents):
     # Texts made up for the test.
     rows = [(i, "you vile fool" if i % 2 else "a fine day", None, 0.5) for i in range(60)]

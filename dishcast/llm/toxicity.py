@@ -35,6 +35,8 @@ SHARE_BYTES = 64 << 20
 ROUNDS = 5
 #: Labels that are broadcast at most to find their documents.
 BROADCAST_LABELS = 2_000_000
+#: Arrays that a task adds up, on average, when the shares are averaged.
+SUMMED_AT_ONCE = 8
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
@@ -169,15 +171,35 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _pack_share(rows: pa.Table) -> pa.Table:
     """One row with all documents of a share, in the same order however they arrive."""
     rows = rows.sort_by([(c, "ascending") for c in ("words", "toxic", "lang")])
-    return pa.table({c: pa.array([rows[c].to_pylist()], t) for c, t in (("words", pa.list_(pa.binary())), ("toxic", pa.list_(pa.int32())), ("lang", pa.list_(pa.string())))})
+    return pa.table({c: pa.ListArray.from_arrays([0, rows.num_rows], rows[c].combine_chunks()) for c in ("words", "toxic", "lang")})
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[str | None]]]:
-    """Texts as embedding rows, labels and languages of each share."""
+    """Texts as embedding rows, labels and languages of each share; the texts stay where they arrived."""
     for batch in batches:
         for k in range(batch.num_rows):
-            words, toxic, lang = (batch[c][k].as_py() for c in ("words", "toxic", "lang"))
-            yield [np.frombuffer(w, "<u2").reshape(-1, len(_PREFIXES)).astype(np.int32) for w in words], np.array(toxic, float), lang
+            words, toxic, lang = (batch[c][k].values for c in ("words", "toxic", "lang"))
+            texts = [np.frombuffer(w.as_buffer(), "<u2").reshape(-1, len(_PREFIXES)) for w in words]
+            yield texts, toxic.to_numpy(zero_copy_only=False).astype(float), lang.to_pylist()
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of all arrays."""
+    total = None
+    for batch in batches:
+        for row in batch["sums"]:
+            own = np.frombuffer(row.as_buffer())
+            total = own.copy() if total is None else np.add(total, own, out=total)
+    if total is not None:
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+
+def _sum_of_arrays(arrays: DataFrame, most: int) -> np.ndarray:
+    """The sum of at most ``most`` arrays of equal size, added up in a tree so that no task holds more than a few."""
+    while most > 1:
+        most = -(-most // SUMMED_AT_ONCE)
+        arrays = arrays.repartition(most).mapInArrow(_add_up, "sums binary")
+    return np.frombuffer(arrays.head()[0])
 
 
 def _trained(model: ConvolutionalClassifier, shares: DataFrame, count: int) -> ConvolutionalClassifier:
@@ -201,8 +223,7 @@ def _trained(model: ConvolutionalClassifier, shares: DataFrame, count: int) -> C
             if total is not None:
                 yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-        # Arrays of a fixed size, added up in a tree.
-        total = shares.mapInArrow(train, "sums binary").rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(lambda a, b: a + b, 2)
+        total = _sum_of_arrays(shares.mapInArrow(train, "sums binary"), count)
         rows, layers = total[: BUCKETS * (DIMENSIONS + 2)].reshape(BUCKETS, -1), total[BUCKETS * (DIMENSIONS + 2) : -1]
         weight = rows[:, -2:-1]
         safe = np.where(weight > 0, weight, 1.0)

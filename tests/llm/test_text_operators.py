@@ -210,6 +210,15 @@ def test_toxicity_learns_from_every_label(spark, monkeypatch):
     assert {r["text"] for r in kept} == {"a fine day", "what lovely weather"}
 
 
+def test_toxicity_training_keeps_one_copy_of_its_texts(spark):
+    share = pa.record_batch([pa.array([[b"abcdef", b""]]), pa.array([[1, 0]], pa.list_(pa.int32())), pa.array([["en", None]])], ["words", "toxic", "lang"])
+    (texts, labels, lang), = toxicity._shares([share])
+    assert [t.shape for t in texts] == [(1, 3), (0, 3)] and not texts[0].flags.owndata and texts[0].itemsize == 2
+    assert labels.tolist() == [1, 0] and lang == ["en", None]
+    arrays = spark.createDataFrame([(np.array([k, 1.0]).tobytes(),) for k in range(20)], "sums binary")
+    assert toxicity._sum_of_arrays(arrays, 20).tolist() == [190, 20]
+
+
 def test_toxicity_learns_from_tables_with_clashing_columns(spark, no_documents):
     # Texts made up for the test.
     rows = [(i, "you vile fool" if i % 2 else "a fine day", None, 0.5) for i in range(60)]

@@ -168,28 +168,28 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], day: str = "day", value
     ``mean`` (over non-null values). Windows reaching past the last day are
     included, since they feed forecasts of days after the data ends.
 
-    Each daily total is fanned out to the N windows that contain it and summed
-    per window. The daily totals are first hash-partitioned by series, so the
-    fanned-out rows (N per daily total) are summed where they are made and
-    never shuffled; a series holds at most one daily row per calendar day.
+    A window belongs to the first day with rows in it. From there, running
+    totals over the next days, one for each length, serve the windows of all
+    horizons, so a task sorts its daily totals and keeps no table of windows.
     """
     valid = rows
     for k in [*keys, day]:
         valid = valid.where(F.col(k).isNotNull())
-    daily = daily_totals(valid, keys, day, value)
-    if keys:
-        daily = daily.repartition(*keys)
-    offsets = F.array(*[
-        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"))
+    daily = daily_totals(valid, keys, day, value).withColumn(_DN, F.unix_date(F.col(day)))
+    series = _series_window(keys)
+    ahead = {}
+    for length in range(max(horizons)):
+        frame = series.rangeBetween(0, length)
+        ahead |= {f"{c}_{length}": F.sum(c).over(frame) for c in (_R, _S, _C)}
+    framed = daily.withColumns({"_gap": F.col(_DN) - F.lag(_DN).over(series), **ahead})
+    # A window that starts k days earlier is this day's own if no other day lies between.
+    windows = F.array(*[
+        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"),
+                 *[F.col(f"{c}_{n - 1 - k}").alias(name) for c, name in ((_R, "rows"), (_S, "total"), (_C, "_n"))])
         for n in sorted(horizons) for k in range(n)
     ])
-    fanned = daily.select(*keys, day, _S, _C, _R, F.inline(offsets)).withColumn(
-        "window_start", F.date_sub(F.col(day), F.col("_offset"))
-    )
-    agg = fanned.groupBy(*keys, "n_days", "window_start").agg(
-        F.sum(_R).alias("rows"), F.sum(_S).alias("total"), F.sum(_C).alias("_n"),
-    )
-    return agg.select(
+    own = framed.select(*keys, day, "_gap", F.inline(windows)).where(F.col("_gap").isNull() | (F.col("_offset") < F.col("_gap")))
+    return own.withColumn("window_start", F.date_sub(F.col(day), F.col("_offset"))).select(
         *keys, "n_days", "window_start",
         F.date_add("window_start", F.col("n_days")).alias("window_end"),
         F.date_add("window_start", F.col("n_days") + 1).alias("feature_day"),

@@ -344,3 +344,16 @@ def test_partitioned_write_replaces_only_written_partitions(spark, tmp_path):
                                             "split string, store_id int, v double"), path, ["split", "store_id"])
     got = sorted((r.split, r.store_id, r.v) for r in spark.read.parquet(path).collect())
     assert got == [("eval", 1, 3.0), ("train", 1, 8.0), ("train", 1, 9.0), ("train", 2, 2.0)]
+
+
+def _aggregations(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [")
+
+
+def test_window_totals_need_no_table_of_windows(spark):
+    rows = spark.createDataFrame([(1, _march(1), 2), (1, _march(3), None), (1, _march(9), 5)], "k int, day date, amount bigint")
+    out = sliding_totals(rows, ["k"], horizons=[3])
+    assert _aggregations(out) == 1
+    assert sorted((r["window_start"].isoformat()[5:], r["rows"], r["total"], r["mean"]) for r in out.collect()) == [
+        ("02-27", 1, 2, 2.0), ("02-28", 1, 2, 2.0), ("03-01", 2, 2, 2.0), ("03-02", 1, None, None), ("03-03", 1, None, None),
+        ("03-07", 1, 5, 5.0), ("03-08", 1, 5, 5.0), ("03-09", 1, 5, 5.0)]

@@ -72,19 +72,16 @@ def point_in_time_stats(rows: DataFrame, keys: Sequence[str], day: str = "day",
     if future_days:
         events.append(F.array(*[event(F.date_add("_day", near + k), no, no, no) for k in range(horizons[0])]))
     by_day = steps.select(*keys, F.inline(F.concat(*events)))
-    summed = [c for c in by_day.columns if c not in (*keys, "_at", "_own", "_value")]
-    daily = by_day.groupBy(*keys, "_at").agg(
-        F.max("_own").alias("_own"), F.max("_value").alias("_value"), *[F.sum(c).alias(c) for c in summed])
-
+    # Frames take all events of a day together, so events need not be summed by day before.
     series = Window.partitionBy(*keys).orderBy(F.unix_date("_at"))
-    totals = {}
+    today, totals = series.rangeBetween(0, 0), {}
     for n in horizons:
         frame = series.rangeBetween(-(n + gap_days), -near)
         for c in ("_sum", "_count", "_rows"):
-            totals[f"{c}_{n}"] = F.coalesce(F.sum(f"{c}_in").over(frame), F.lit(0)) + F.col(f"{c}_{n}")
-    framed = daily.withColumns(totals).where(F.col(f"_rows_{horizons[0]}") > 0)
-    if not future_days:
-        framed = framed.where("_own")
+            totals[f"{c}_{n}"] = F.coalesce(F.sum(f"{c}_in").over(frame), F.lit(0)) + F.sum(f"{c}_{n}").over(today)
+    if future_days:  # a day without a row of its own comes out by its first event
+        totals["_own"] = F.col("_own") | (~F.max("_own").over(today) & ~F.lag("_at").over(series).eqNullSafe(F.col("_at")))
+    framed = by_day.withColumns(totals).where(F.col("_own") & (F.col(f"_rows_{horizons[0]}") > 0))
     stats = {}
     for n in horizons:
         some = F.col(f"_count_{n}") > 0

@@ -31,6 +31,7 @@ from dishcast.operators.encoding import (
     update_vocabulary,
 )
 from dishcast.operators.history import next_day_features, sliding_totals, trailing_stats
+from dishcast.operators.point_in_time import point_in_time_stats
 from dishcast.operators.shaping import split_by_day, unpivot_pairs
 from dishcast.operators.upsert import latest_daily_rows, merge_latest
 
@@ -357,3 +358,18 @@ def test_window_totals_need_no_table_of_windows(spark):
     assert sorted((r["window_start"].isoformat()[5:], r["rows"], r["total"], r["mean"]) for r in out.collect()) == [
         ("02-27", 1, 2, 2.0), ("02-28", 1, 2, 2.0), ("03-01", 2, 2, 2.0), ("03-02", 1, None, None), ("03-03", 1, None, None),
         ("03-07", 1, 5, 5.0), ("03-08", 1, 5, 5.0), ("03-09", 1, 5, 5.0)]
+
+
+
+def test_late_exports_are_added_without_another_grouping(spark):
+    """Day 1 is corrected on day 4, so day 3 knows 2 and day 5 knows 8."""
+    rows = [(1, 1, 2, 1), (1, 1, 8, 4), (1, 3, 1, 3), (1, 5, 1, 5)]
+    table = spark.createDataFrame(
+        [(k, _march(day), amount, dt.datetime(2021, 3, at, 12)) for k, day, amount, at in rows],
+        "k int, day date, amount bigint, exported_at timestamp_ntz")
+    out = point_in_time_stats(table, ["k"], horizons=[3])
+    assert _aggregations(out) == 1
+    assert sorted((r["day"].day, r["amount"], r["sum_3d"]) for r in out.collect()) == [(3, 1.0, 2.0), (5, 1.0, 9.0)]
+    future = point_in_time_stats(table, ["k"], horizons=[3], future_days=True).collect()
+    assert sorted((r["day"].day, r["amount"], r["sum_3d"]) for r in future) == [
+        (3, 1.0, 2.0), (4, None, 2.0), (5, 1.0, 9.0), (6, None, 1.0), (7, None, 2.0), (8, None, 1.0), (9, None, 1.0)]

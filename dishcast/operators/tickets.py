@@ -78,15 +78,14 @@ def daily_units(tickets: DataFrame) -> DataFrame:
     """Units sold per (store, dish, day) from valid receipts, each ticket once.
 
     A receipt counts when its open time parses and every item piece is an id.
-    ``units`` counts item occurrences; ``tickets`` counts distinct receipts —
-    computed as a per-ticket count first, then a sum, instead of a distinct
-    aggregate.
+    ``units`` counts item occurrences; ``tickets`` counts distinct receipts: of
+    a receipt's sorted ids, each dish's first one stands for the receipt.
     """
     t = one_per_ticket(tickets.select("ticket_id", "store_id", "opened", "items", "exported_at")).select(
-        "ticket_id", "store_id", F.to_date(opened_at("opened")).alias("day"),
-        item_ids_strict("items").alias("_ids"),
+        "store_id", F.to_date(opened_at("opened")).alias("day"),
+        F.sort_array(item_ids_strict("items")).alias("_ids"),
     ).where(F.col("day").isNotNull() & F.col("_ids").isNotNull())
-    per_ticket = t.select("ticket_id", "store_id", "day", F.explode("_ids").alias("dish_id")).groupBy(
-        "store_id", "dish_id", "day", "ticket_id").agg(F.count(F.lit(1)).alias("_u"))
-    return per_ticket.groupBy("store_id", "dish_id", "day").agg(
-        F.sum("_u").alias("units"), F.count(F.lit(1)).alias("tickets"))
+    lines = t.select("store_id", "day", "_ids", F.posexplode("_ids").alias("_at", "dish_id"))
+    first = (F.col("_at") == 0) | (F.get("_ids", F.col("_at") - 1) != F.col("dish_id"))
+    return lines.select("store_id", "dish_id", "day", first.cast("bigint").alias("_first")).groupBy(
+        "store_id", "dish_id", "day").agg(F.count(F.lit(1)).alias("units"), F.sum("_first").alias("tickets"))

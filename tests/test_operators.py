@@ -33,6 +33,7 @@ from dishcast.operators.encoding import (
 from dishcast.operators.history import next_day_features, sliding_totals, trailing_stats
 from dishcast.operators.point_in_time import point_in_time_stats
 from dishcast.operators.shaping import split_by_day, unpivot_pairs
+from dishcast.operators.tickets import daily_units
 from dishcast.operators.upsert import latest_daily_rows, merge_latest
 
 D = dt.date
@@ -360,6 +361,14 @@ def test_window_totals_need_no_table_of_windows(spark):
         ("03-07", 1, 5, 5.0), ("03-08", 1, 5, 5.0), ("03-09", 1, 5, 5.0)]
 
 
+def test_daily_units_count_receipts_without_grouping_by_receipt(spark):
+    rows = [(1, 7, "2019/03/01 10:00", "5;6;5"), (1, 7, "2019/03/01 10:00", "5;6;5"), (2, 7, "2019/03/01 11:00", "5"), (3, 7, "2019/03/01 11:00", "x")]
+    tickets = spark.createDataFrame(rows, "ticket_id bigint, store_id bigint, opened string, items string").withColumn(
+        "exported_at", F.lit("2019-03-02").cast("timestamp_ntz"))
+    out = daily_units(tickets)
+    assert _aggregations(out) == 2
+    assert sorted((r["dish_id"], r["units"], r["tickets"]) for r in out.collect()) == [(5, 3, 2), (6, 1, 1)]
+
 
 def test_late_exports_are_added_without_another_grouping(spark):
     """Day 1 is corrected on day 4, so day 3 knows 2 and day 5 knows 8."""

@@ -138,7 +138,7 @@ def per_dish_models(spark: SparkSession, folder: str) -> DataFrame:
     days = _dish_rows(spark, folder).withColumns({f"weekday_{k}": (F.col("weekday0") == k).cast("int") for k in range(1, 7)})
     rows = label_split(materialize(days), CUTOFF)
     path = fresh_dir(spark, "dish-models")
-    save_series_models(fit_series_models(rows.where("split = 'train'"), SERIES, SERIES_FEATURES), path, SERIES)
+    save_series_models(materialize(fit_series_models(rows.where("split = 'train'"), SERIES, SERIES_FEATURES)), path, SERIES)
     scored = predict_by_series(rows, spark.read.parquet(path), SERIES, SERIES_FEATURES)
     return scored.select(*SERIES, "day", "split", "amount", "prediction")
 

@@ -107,6 +107,23 @@ def test_series_models_learn_from_their_own_series(spark, tmp_path):
     assert alone.head()["weights"] == pytest.approx(own["weights"]) and alone.head()["intercept"] == pytest.approx(own["intercept"])
 
 
+def test_series_models_do_not_depend_on_batches(spark):
+    draw = random.Random(4)
+    rows = [(s, f"d{s % 3}", float(x), float(x % 7), x * 2 + draw.random()) for s in range(9) for x in range(3 + 4 * s)]
+    table = spark.createDataFrame(rows * 2, "s bigint, d string, a double, b double, amount double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = fit_series_models(table, ["s", "d"], ["a", "b"]).orderBy("s").collect()
+    old = spark.conf.get(size)
+    spark.conf.set(size, 5)
+    try:
+        cut = fit_series_models(table, ["s", "d"], ["a", "b"]).orderBy("s").collect()
+    finally:
+        spark.conf.set(size, old)
+    assert [r["rows"] for r in whole] == [r["rows"] for r in cut] == [2 * (3 + 4 * s) for s in range(9)]
+    for x, y in zip(whole, cut):
+        assert [x["intercept"], *x["weights"]] == pytest.approx([y["intercept"], *y["weights"]])
+
+
 def test_dish_models_beat_each_dish_mean(spark, mid_dir):
     rows = forecasts.per_dish_models(spark, mid_dir).where("split = 'train'")
     mean = rows.groupBy(*SERIES).agg(F.avg("amount").alias("mean"))

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from dishcast.model.demand import fit_demand_model
+from dishcast.model.demand import feature_bins, fit_demand_model, predict
 from dishcast.model.series import fit_series_models, load_series_model, predict_by_series, save_series_models
 from dishcast.operators.order_statistics import order_statistics, share_rank
 from dishcast.operators.point_in_time import point_in_time_stats
@@ -124,6 +124,24 @@ def test_series_models_do_not_depend_on_batches(spark):
         assert [x["intercept"], *x["weights"]] == pytest.approx([y["intercept"], *y["weights"]])
 
 
+def test_merged_rows_give_the_same_trees(spark):
+    draw = random.Random(5)
+    rows = [(a, b / 4, a * 3 + b * b + draw.random()) for _ in range(3000) for a, b in [(draw.randrange(12), draw.randrange(-9, 20))]]
+    table = spark.createDataFrame(rows, "a int, b double, amount double")
+    plain, merged = (predict(fit_demand_model(table, ["a", "b"], merged_from=n), table, ["a", "b"]) for n in (len(rows), 0))
+    assert merged.columns == plain.columns == ["a", "b", "amount", "prediction"]
+    assert [r["prediction"] for r in merged.collect()] == pytest.approx([r["prediction"] for r in plain.collect()])
+
+
+def test_bins_follow_the_values(spark):
+    table = spark.range(100_000).select(
+        F.greatest(F.col("id") - 50_000, F.lit(0)).alias("half"), (F.col("id") % 5).alias("few"), F.lit(7).alias("one"))
+    half, few, one = feature_bins(table, ["half", "few", "one"]).getSplitsArray()
+    assert len(half) == 33 and few[1:-1] == [0.5, 1.5, 2.5, 3.5] and one[1:-1] == [7.0]
+    counts = feature_bins(table, ["half", "few", "one"]).transform(table.where("half > 0")).groupBy("_bin_half").count().collect()
+    assert max(r["count"] for r in counts) < 2000
+
+
 def test_dish_models_beat_each_dish_mean(spark, mid_dir):
     rows = forecasts.per_dish_models(spark, mid_dir).where("split = 'train'")
     mean = rows.groupBy(*SERIES).agg(F.avg("amount").alias("mean"))

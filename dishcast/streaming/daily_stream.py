@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 
 from dishcast.functions.parsing import parse_cn_date
 from dishcast.operators.cleaning import trimmed_labels, typed_temperatures, valid_dish_rows, with_series_key
-from dishcast.operators.history import DEFAULT_HORIZONS, stat_columns
+from dishcast.operators.history import DAILY_NONNULL, DAILY_ROWS, DAILY_SUM, DEFAULT_HORIZONS, daily_totals, stat_columns
 from dishcast.operators.tickets import item_ids_strict, opened_at
 from dishcast.streaming.batch_sums import add_sums, read_sums
 
 SERIES = ("store_id", "dish_id")
-FRAME = (*SERIES, "n_days", "feature_day")
+FRAME = (*SERIES, "feature_day")
 # Receipts count only when exported before the end of the second day after opening.
 TICKET_LATENESS_DAYS = 3
 
@@ -91,14 +91,21 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 
 # Lagged features kept up to date ---------------------------------------------
 
-def _feature_contributions(rows: DataFrame, keys: Sequence[str], horizons: Sequence[int], gap_days: int) -> DataFrame:
-    """Fan each row out to the feature days whose frames contain it: D+gap+1 … D+gap+N."""
-    pairs = F.array(*[
-        F.struct(F.lit(n).alias("n_days"), F.lit(k).alias("_offset"))
-        for n in sorted(horizons) for k in range(1 + gap_days, n + gap_days + 1)
-    ])
-    fanned = rows.select(*keys, "day", "amount", F.inline(pairs))
-    return fanned.select(*keys, "n_days", "amount", F.date_add("day", F.col("_offset")).alias("feature_day"))
+def frame_sums(rows: DataFrame, keys: Sequence[str], horizons: Sequence[int], gap_days: int) -> DataFrame:
+    """What ``rows`` add to the frames of each feature day: one row per (keys, feature_day), all horizons side by side.
+
+    A row of day D belongs to the frames of D+gap+1 … D+gap+N. Only daily
+    totals are moved, each series to one task, and fanned out there.
+    """
+    daily = daily_totals(rows, keys, "day", "amount").repartition(*keys)
+    offsets = F.sequence(F.lit(1 + gap_days), F.lit(max(horizons) + gap_days))
+    fanned = daily.select("*", F.explode(offsets).alias("_offset")).withColumn("feature_day", F.date_add("day", F.col("_offset")))
+    sums = []
+    for n in sorted(horizons):
+        inside = F.col("_offset") <= n + gap_days
+        sums += [F.sum(F.when(inside, F.col(DAILY_SUM))).alias(f"total_{n}"), F.sum(F.when(inside, F.col(DAILY_NONNULL))).alias(f"nonnull_{n}")]
+    in_shortest = F.when(F.col("_offset") <= min(horizons) + gap_days, F.col(DAILY_ROWS))
+    return fanned.groupBy(*keys, "feature_day").agg(*sums, F.sum(in_shortest).alias("rows"))
 
 
 def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructType, output: str,
@@ -108,7 +115,7 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
 
     Each valid row adds to the frames of the feature days D+2 … D+N+1 it
     belongs to. Every micro-batch is read once: its valid rows go to
-    ``output/rows`` and their sums by series, horizon and feature day to
+    ``output/rows`` and their sums by series and feature day to
     ``output/frames``, both under its batch id, so a replayed batch replaces
     itself and a row never shows without its frames for longer than a batch
     takes. The sums add up to the frames whatever the order of days: no state
@@ -121,10 +128,7 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
         path = os.path.join(output, "rows", f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(path)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
-        contrib = _feature_contributions(stored, SERIES, horizons, gap_days)
-        sums = contrib.groupBy(*FRAME).agg(
-            F.sum("amount").alias("total"), F.count("amount").alias("nonnull"), F.count(F.lit(1)).alias("rows"))
-        add_sums(sums, os.path.join(output, "frames"), batch_id, FRAME)
+        add_sums(frame_sums(stored, SERIES, horizons, gap_days), os.path.join(output, "frames"), batch_id, FRAME)
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
 
@@ -132,20 +136,16 @@ def stream_lagged_features(spark: SparkSession, landing: str, schema: T.StructTy
 def current_lagged_features(spark: SparkSession, output: str, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """The feature table as of the last completed micro-batch.
 
-    Each (series, horizon, feature day) adds up the latest fold and the batches since; rows
+    Each (series, feature day) adds up the latest fold and the batches since; rows
     get the features of their day, and rows whose shortest frame is empty
     are left out, as in the batch computation.
     """
-    summed = read_sums(spark, os.path.join(output, "frames"), FRAME)
-    shortest = min(horizons)
-    wide = summed.groupBy(*SERIES, F.col("feature_day").alias("day")).agg(*[
-        agg for n in sorted(horizons) for agg in (
-            F.max(F.when(F.col("n_days") == n, F.col("total"))).alias(f"sum_{n}d"),
-            F.max(F.when(F.col("n_days") == n, F.try_divide(F.col("total"), F.col("nonnull")))).alias(f"mean_{n}d"),
-        )
-    ], F.max(F.when(F.col("n_days") == shortest, F.col("rows"))).alias("_in_frame"))
+    summed = read_sums(spark, os.path.join(output, "frames"), FRAME).where(F.col("rows") > 0)
+    features = summed.select(*SERIES, F.col("feature_day").alias("day"), *[
+        c for n in sorted(horizons) for c in (
+            F.col(f"total_{n}").alias(f"sum_{n}d"), F.try_divide(f"total_{n}", f"nonnull_{n}").alias(f"mean_{n}d"))])
     rows = spark.read.parquet(os.path.join(output, "rows"))
-    out = rows.join(wide.where(F.col("_in_frame") > 0), [*SERIES, "day"])
+    out = rows.join(features, [*SERIES, "day"])
     return out.select(*SERIES, "day", "amount", *stat_columns(horizons))
 
 

@@ -61,6 +61,8 @@ def test_feature_stream_equals_batch_after_restarts(spark, tmp_path):
     valid = valid_dish_rows(spark.createDataFrame(seen, DISH_SCHEMA)).select("store_id", "dish_id", "day", "amount")
     expect = trailing_stats(valid, ["store_id", "dish_id"])
     assert normalized_rows(got.collect()) == normalized_rows(expect.collect())
+    frames = spark.read.parquet(os.path.join(out, "frames", "batches"))
+    assert frames.count() == frames.select("batch_id", "store_id", "dish_id", "feature_day").distinct().count()
     late_day = dt.date(2021, 3, 13)
     affected = got.where(F.col("day") == late_day + dt.timedelta(days=2)).first()
     assert affected.sum_3d is not None

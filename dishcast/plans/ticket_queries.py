@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishcast.functions.parsing import day_list, parse_decimal
-from dishcast.operators.history import trailing_stats as add_trailing_stats
+from dishcast.operators.history import lagged_unique_days
 from dishcast.operators.sizing import broadcast_if_small
 from dishcast.operators.tickets import (
     daily_units,
@@ -185,7 +185,7 @@ TICKET_DAILY_DEMAND_SQL = f"""WITH {DAILY_UNITS} SELECT * FROM daily"""
 def ticket_demand_features(spark: SparkSession, folder: str) -> DataFrame:
     """Lagged 3-, 7- and 15-day unit sums and means of receipt-derived daily demand."""
     daily = daily_units(read_table(spark, folder, "tickets")).select("store_id", "dish_id", "day", "units")
-    out = add_trailing_stats(daily, ("store_id", "dish_id"), "day", "units")
+    out = lagged_unique_days(daily, ("store_id", "dish_id"), "day", "units")
     return out.select("store_id", "dish_id", "day", "units", *STATS)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from dishcast.operators.reconcile import reconcile
 from dishcast.plans.planning import bucketed_feature_join, reconciled_forecasts, with_spikes
+from dishcast.plans.ticket_queries import export_vs_receipt_reconciliation, ticket_demand_features
 from dishcast.sources.delimited import WIDE_FILE_SCHEMA, unparsed_lines
 from helpers import plan_text
 
@@ -61,6 +62,22 @@ def test_stored_features_join_without_a_shuffle(spark, small_dir):
     assert joined.count() > 0
 
 
+def test_receipt_features_and_comparison_move_only_what_they_need(spark, tmp_path):
+    at = dt.datetime(2020, 1, 9)
+    receipts = [(k, 1, f"2020/01/0{k} 12:00", "5;5", at) for k in (1, 2, 3, 5)]  # made up for the test
+    spark.createDataFrame(receipts, "ticket_id bigint, store_id bigint, opened string, items string, exported_at timestamp_ntz").write.parquet(
+        str(tmp_path / "tickets.parquet"))
+    labels = ("day_weather", "night_weather", "day_temp", "night_temp", "wind", "is_workday", "is_holiday")
+    line = ("dishes/store_id=1/dish_5.csv", 1, at, "2020年1月5日", *["x"] * 7, 3.0)
+    spark.createDataFrame([line], "file_name string, store_id bigint, exported_at timestamp_ntz, date_text string, "
+                          + "".join(f"{c} string, " for c in labels) + "amount double").write.parquet(str(tmp_path / "dish_days.parquet"))
+    features = ticket_demand_features(spark, str(tmp_path))
+    assert "Join" not in plan_text(features)  # one row a day needs no way back to the single rows
+    assert [(r["day"].day, r["sum_3d"], r["mean_7d"]) for r in features.orderBy("day").collect()] == [(3, 2, 2.0), (5, 6, 2.0)]
+    compared = export_vs_receipt_reconciliation(spark, str(tmp_path))
+    assert [r["difference"] for r in compared.orderBy("day").collect()] == [None, None, None, 1.0]
+
+
 def test_unparsed_lines_are_returned_unchanged(spark, tmp_path):
     fits = ["d,a,b,1,2,w,y,n,x,5,y,6,z,7", 'd,"a,b,1,2,w,y,n,x,5,y,,z,', ",,,,,,,,,,,,,"]
     bad = ["d,a,b,1,2,w,y,n,x,1,234,y,6,z,7", "short", "d,a,b,1,2,w,y,n,x,5,y,six,z,7", ' d,"a,b",1,2,w,y,n,x,5,y,6,z,7.5 ', "short"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dishcast.model.demand import fit_demand_model, non_null_rows, predict
 from dishcast.operators.cleaning import valid_dish_rows
-from dishcast.operators.history import daily_totals, lagged_from_daily, lagged_unique_days, trailing_stats
+from dishcast.operators.history import daily_totals, lagged_from_daily, lagged_unique_days
 from dishcast.operators.reconcile import reconcile
 from dishcast.operators.shaping import with_calendar
 from dishcast.operators.sizing import materialize
@@ -231,7 +231,7 @@ def bucketed_feature_join(spark: SparkSession, folder: str) -> DataFrame:
     spread over all of them; within a bucket each series lies together.
     """
     exported = dish_feature_rows(read_table(spark, folder, "dish_days")).select(*FEATURE_KEYS, "amount", *STATS)
-    received = trailing_stats(daily_units(read_table(spark, folder, "tickets")), SERIES, "day", "units")
+    received = lagged_unique_days(daily_units(read_table(spark, folder, "tickets")), SERIES, "day", "units")
     received = received.select(*FEATURE_KEYS, "units", *STATS).withColumnsRenamed(RECEIPT_NAMES)
     namespace = create_namespace(spark, fresh_dir(spark, "bucketed-features"))
     tables = {f"{namespace}.exported": exported, f"{namespace}.received": received}

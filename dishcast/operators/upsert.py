@@ -19,15 +19,22 @@ from dishcast.operators.cleaning import LABEL_COLUMNS, TEMP_COLUMNS, trimmed_lab
 
 DAILY_KEY = ("store_id", "dish_id", "day")
 DAILY_VALUES = (*LABEL_COLUMNS[:2], *TEMP_COLUMNS, *LABEL_COLUMNS[2:], "amount", "exported_at")
+# Values that decide which row of a key is current.
+PREFERRED_BY = ("exported_at", "amount")
 
 
-def _preference(amount: str = "amount", exported_at: str = "exported_at"):
+def _preference():
     """Ordering struct: later export first, then non-null amount, then larger amount."""
-    return F.struct(
-        F.col(exported_at),
-        F.col(amount).isNotNull(),
-        F.col(amount),
-    )
+    return F.struct("exported_at", F.col("amount").isNotNull().alias("_known"), "amount")
+
+
+def _row(values: Sequence[str]):
+    """A whole row in order of preference, each value once."""
+    return F.struct(_preference().alias("_preference"), *[F.col(c) for c in values if c not in PREFERRED_BY])
+
+
+def _values(values: Sequence[str]) -> list:
+    return [F.col(f"_row._preference.{c}" if c in PREFERRED_BY else f"_row.{c}") for c in values]
 
 
 def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
@@ -45,13 +52,13 @@ def latest_daily_rows(valid_rows: DataFrame, keys: Sequence[str] = DAILY_KEY,
     """
     typed = typed_temperatures(trimmed_labels(valid_rows))
     values = list(values or [c for c in DAILY_VALUES if c in typed.columns])
-    row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
+    row = _row(values)
     if not count_exports:
         agg = typed.groupBy(*keys).agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("versions"))
-        return agg.select(*keys, *[f"_row.{c}" for c in values], "versions")
+        return agg.select(*keys, *_values(values), "versions")
     # A day is exported a few times at most, so the times of a key stay a short list.
     agg = typed.groupBy(*keys).agg(F.max(row).alias("_row"), F.array_sort(F.collect_set("exported_at")).alias("exports"))
-    return agg.select(*keys, *[f"_row.{c}" for c in values], F.size("exports").cast("bigint").alias("versions"), "exports")
+    return agg.select(*keys, *_values(values), F.size("exports").cast("bigint").alias("versions"), "exports")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAILY_KEY) -> DataFrame:
@@ -66,7 +73,7 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAI
     listed = "exports" in current.columns
     values = [c for c in current.columns if c not in (*keys, "versions", "exports")]
     both = current.unionByName(batch.select(*current.columns))
-    row = F.struct(_preference().alias("_preference"), *[F.col(c) for c in values])
+    row = _row(values)
     agg = both.groupBy(*keys).agg(
         F.max(row).alias("_row"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("exports")))).alias("exports") if listed
@@ -74,4 +81,4 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: Sequence[str] = DAI
     )
     if listed:
         agg = agg.withColumn("versions", F.size("exports").cast("bigint"))
-    return agg.select(*keys, *[f"_row.{c}" for c in values], "versions", *(["exports"] if listed else []))
+    return agg.select(*keys, *_values(values), "versions", *(["exports"] if listed else []))

@@ -13,6 +13,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishcast.tables import hadoop_path
 
@@ -62,6 +63,23 @@ def read_change(spark: SparkSession, path: str, number: int) -> DataFrame:
     return spark.read.parquet(_version(path, number, "rows"))
 
 
+def read_compared(spark: SparkSession, path: str, keys: Sequence[str], number: int) -> DataFrame:
+    """The whole table as of version ``number`` > 0; ``changed`` tells rows that are new or differ from the version before.
+
+    Only keys that the version replaced can have changed, so the earlier table
+    is joined once, with what the version brought. Keys are unique.
+    """
+    before = read_version(spark, path, keys, number - 1)
+    values = F.struct(*[F.col(c) for c in before.columns if c not in keys])
+    replaced = spark.read.parquet(_version(path, number, "replaced")).select(*keys)
+    brought = replaced.join(read_change(spark, path, number).select(*keys, values.alias("_new")), list(keys), "full_outer")
+    both = before.select(*keys, values.alias("_old")).join(brought.withColumn("_replaced", F.lit(True)), list(keys), "full_outer")
+    kept = F.col("_replaced").isNull()
+    return both.where(kept | F.col("_new").isNotNull()).select(
+        *keys, F.when(kept, F.col("_old")).otherwise(F.col("_new")).alias("_row"),
+        (~kept & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed")).select(*keys, "_row.*", "changed")
+
+
 def fold(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
     """Write the latest state to ``target`` as the first version of a new table."""
     write_version(read_version(spark, path, keys), target)

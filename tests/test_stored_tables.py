@@ -17,7 +17,7 @@ from dishcast.plans import exports, scoring, training
 from dishcast.sinks import day_table
 from dishcast.sinks.daily_table import current_daily_table, merge_batch
 from dishcast.sinks.day_table import live_ranges, merge_writes, read_days, replace_days
-from dishcast.sinks.keyed_versions import fold, read_change, read_version
+from dishcast.sinks.keyed_versions import fold, read_change, read_compared, read_version, write_version
 from dishcast.tables import read_table
 from helpers import normalized_rows, plan_text
 
@@ -144,6 +144,16 @@ def test_refresh_writes_only_what_a_batch_can_change(spark, tmp_path):
     assert normalized_rows(read_version(spark, str(tmp_path / "folded"), key).collect()) == normalized_rows(whole.collect())
 
 
+def test_a_version_is_compared_with_the_one_before(spark, tmp_path):
+    path, rows = str(tmp_path), lambda own: spark.createDataFrame(own, "k int, a double, b string")
+    write_version(rows([(1, 1.0, "x"), (2, 2.0, None), (3, 3.0, "z"), (4, None, None)]), path)
+    # 1 stays as it was, 2 differs, 3 goes, 5 is new; 4 is not touched.
+    write_version(rows([(1, 1.0, "x"), (2, 2.0, "y"), (5, None, None)]), path, spark.createDataFrame([(k,) for k in (1, 2, 3, 5, 6)], "k int"))
+    compared = read_compared(spark, path, ["k"], 1)
+    assert normalized_rows(compared.drop("changed").collect()) == normalized_rows(read_version(spark, path, ["k"]).collect())
+    assert {r["k"]: r["changed"] for r in compared.collect()} == {1: False, 2: True, 4: False, 5: True}
+
+
 def test_no_exported_table_holds_two_series(spark, tmp_path):
     layout = ", ".join(f"{c} double" for c in training.PER_DISH_LAYOUT)
     own = [(s, d, split, *[float(s)] * 16) for s, d in ((1, 7), (2, 7), (2, 8)) for split in ("train", "eval") for _ in range(s)]

@@ -339,7 +339,7 @@ def export_vs_receipt_reconciliation(spark: SparkSession, folder: str) -> DataFr
     keeps days present on one side only; ``difference`` is export minus
     receipts when both are known.
     """
-    exported = latest_daily_rows(valid_dish_rows(read_table(spark, folder, "dish_days"))).select(
+    exported = latest_daily_rows(valid_dish_rows(read_table(spark, folder, "dish_days")), values=["amount"]).select(
         "store_id", "dish_id", "day", F.col("amount").alias("export_amount"))
     counted = daily_units(read_table(spark, folder, "tickets")).select(
         "store_id", "dish_id", "day", F.col("units").alias("receipt_units"))

@@ -75,6 +75,7 @@ def test_receipt_features_and_comparison_move_only_what_they_need(spark, tmp_pat
     assert "Join" not in plan_text(features)  # one row a day needs no way back to the single rows
     assert [(r["day"].day, r["sum_3d"], r["mean_7d"]) for r in features.orderBy("day").collect()] == [(3, 2, 2.0), (5, 6, 2.0)]
     compared = export_vs_receipt_reconciliation(spark, str(tmp_path))
+    assert not any(c in plan_text(compared) for c in labels)
     assert [r["difference"] for r in compared.orderBy("day").collect()] == [None, None, None, 1.0]
 
 
